@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from roost.operators import insights, marts
 from roost.operators.rules import profile_for
 from roost.plans.models import WarehouseModels
-from roost.sources import publish_table, publish_view, read_availability
+from roost.plans.warehouse_build import build_warehouse
+from roost.sources import publish_table, read_availability
 from roost.operators.staging import stage_availability as classify_calendar
 
 
@@ -139,29 +140,7 @@ def room_type_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.room_type_price_stats(_models(spark, data_dir).stage_listings)
 
 
-def gold_refresh(spark: SparkSession, data_dir: str, market: str = "new_york", profile: str = "base") -> DataFrame:
-    """Whole warehouse build; returns the published host summary.
-
-    Staging models are published as views; dimension, fact, approval and
-    summary models are stored as tables, each after the models it reads, and
-    later models read the stored tables rather than recomputing them.
-    """
-    from roost.operators.approval import listing_approval, scores_as_review_stats
-
-    m = WarehouseModels(spark, data_dir, profile=profile)
-    publish_view(m.stage_hosts, "stage_hosts")
-    publish_view(m.stage_listings, "stage_listings")
-    publish_view(m.stage_reviews, "stage_reviews")
-    publish_view(m.stage_availability, "stage_availability")
-    hosts_dim = publish_table(m.host_dimension, "host_dimension")
-    listings_dim = publish_table(
-        marts.listing_dimension(m.stage_listings, hosts_dim, m.as_of), "listing_dimension"
-    )
-    facts = publish_table(marts.review_facts(m.stage_reviews, listings_dim), "review_facts")
-    publish_table(
-        listing_approval(listings_dim, scores_as_review_stats(m.listing_scores), market),
-        f"listing_approval_{market}",
-    )
-    summary = marts.host_summary(hosts_dim, marts.host_listing_metrics(listings_dim), marts.host_review_metrics(facts))
-    stored = publish_table(summary, "host_summary")
-    return stored.orderBy(F.col("host_id").asc_nulls_last())
+def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole warehouse build (market new_york, base calendar rules); returns the published host summary."""
+    built = build_warehouse(spark, data_dir)
+    return built["host_summary"].orderBy(F.col("host_id").asc_nulls_last())
