@@ -124,11 +124,13 @@ def host_summary(
     review_metrics: DataFrame,
     *,
     sort: bool = True,
+    keep: list[str] | None = None,
 ) -> DataFrame:
     """One row per host dimension row with its listing and review metrics.
 
     Hosts without activity get zero counts and NULL means and dates.  Rows are
-    sorted by host id (string order, NULL last) unless ``sort`` is false.
+    sorted by host id (string order, NULL last) unless ``sort`` is false;
+    ``keep`` names extra host columns to carry through.
     """
     lm = listing_metrics.withColumnRenamed("host_id", "_lm_host_id")
     rm = review_metrics.withColumnRenamed("host_id", "_rm_host_id")
@@ -139,7 +141,7 @@ def host_summary(
         F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) if c in ZERO_FILLED else F.col(c)
         for c in HOST_LISTING_METRICS + HOST_REVIEW_METRICS
     ]
-    out = joined.select("host_id", "host_name", "is_superhost", "host_tenure_days", *metric_cols)
+    out = joined.select("host_id", "host_name", "is_superhost", "host_tenure_days", *metric_cols, *(keep or []))
     return out.orderBy(F.col("host_id").asc_nulls_last()) if sort else out
 
 

@@ -1,0 +1,14 @@
+"""Reading tables that a stream may not have created yet."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from roost.sources.keyed import read_keyed
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """The table at ``path``, or an empty table of ``schema`` when nothing was written yet."""
+    table = read_keyed(spark, path)
+    return table if table is not None else spark.createDataFrame([], schema)
