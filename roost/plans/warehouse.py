@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from roost.operators import insights, marts
 from roost.operators.rules import profile_for
-from roost.plans.models import WarehouseModels
+from roost.plans.models import WAREHOUSE_CTES_SQL, WarehouseModels, exact_decimal_mean_sql
 from roost.plans.warehouse_build import build_warehouse
-from roost.sources import publish_table, read_availability
 from roost.operators.staging import stage_availability as classify_calendar
+from roost.sources import publish_table, read_availability
 
 
 def _models(spark: SparkSession, data_dir: str) -> WarehouseModels:
@@ -144,3 +144,47 @@ def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole warehouse build (market new_york, base calendar rules); returns the published host summary."""
     built = build_warehouse(spark, data_dir)
     return built["host_summary"].orderBy(F.col("host_id").asc_nulls_last())
+
+
+# -- reference SQL (DuckDB) -----------------------------------------------------
+
+_W = f"WITH {WAREHOUSE_CTES_SQL}\n"
+
+STAGE_HOSTS_SQL = _W + "SELECT * FROM stage_hosts"
+STAGE_LISTINGS_SQL = _W + "SELECT * FROM stage_listings"
+STAGE_REVIEWS_SQL = _W + "SELECT * FROM stage_reviews"
+HOST_DIMENSION_SQL = _W + "SELECT * FROM host_dimension"
+LISTING_DIMENSION_SQL = _W + "SELECT * FROM listing_dimension"
+REVIEW_FACTS_SQL = _W + "SELECT * FROM review_facts"
+HOST_LISTING_METRICS_SQL = _W + "SELECT * FROM host_listing_metrics"
+HOST_REVIEW_METRICS_SQL = _W + "SELECT * FROM host_review_metrics"
+HOST_SUMMARY_SQL = _W + "SELECT * FROM host_summary ORDER BY host_id NULLS LAST"
+LISTING_REVIEW_STATS_SQL = _W + """
+SELECT listing_id, CAST(count(DISTINCT review_id) AS BIGINT) AS review_count,
+       avg(3 + 2 * sentiment_score) AS review_score
+FROM review_facts WHERE listing_id IS NOT NULL GROUP BY listing_id"""
+LISTING_SENTIMENT_SUMMARY_SQL = _W + """
+SELECT listing_id, CAST(count(DISTINCT review_id) AS BIGINT) AS total_reviews,
+       avg(sentiment_score) AS avg_sentiment_score,
+       CAST(count_if(coalesce(review_sentiment = 'positive', false)) AS BIGINT) AS positive_rows,
+       CAST(count_if(coalesce(review_sentiment = 'negative', false)) AS BIGINT) AS negative_rows,
+       CAST(count_if(coalesce(review_sentiment = 'neutral', false)) AS BIGINT) AS neutral_rows
+FROM review_facts GROUP BY listing_id"""
+MONTHLY_REVIEW_SENTIMENT_SQL = _W + """
+SELECT CAST(date_trunc('month', review_date) AS DATE) AS month, CAST(count(*) AS BIGINT) AS review_rows,
+       avg(sentiment_score) AS avg_sentiment_score,
+       CAST(count_if(coalesce(review_sentiment = 'positive', false)) AS BIGINT) AS positive_rows,
+       CAST(count_if(coalesce(review_sentiment = 'negative', false)) AS BIGINT) AS negative_rows,
+       CAST(count_if(coalesce(review_sentiment = 'neutral', false)) AS BIGINT) AS neutral_rows
+FROM review_facts GROUP BY 1"""
+SUPERHOST_PERFORMANCE_SQL = _W + """
+SELECT is_superhost, CAST(count(*) AS BIGINT) AS host_rows, CAST(sum(total_listings) AS BIGINT) AS total_listings,
+       CAST(sum(total_reviews_on_listings) AS BIGINT) AS total_reviews,
+       avg(avg_review_sentiment_score) AS avg_host_sentiment
+FROM host_summary GROUP BY is_superhost"""
+ROOM_TYPE_PRICE_STATS_SQL = _W + f"""
+SELECT room_type, CAST(count(*) AS BIGINT) AS listing_rows, CAST(count(price_usd) AS BIGINT) AS priced_rows,
+       {exact_decimal_mean_sql('price_usd')} AS avg_price_usd,
+       min(price_usd) AS min_price_usd, max(price_usd) AS max_price_usd
+FROM stage_listings GROUP BY room_type"""
+GOLD_REFRESH_SQL = HOST_SUMMARY_SQL
