@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roost.operators import approval
-from roost.plans.models import WarehouseModels
+from roost.operators.rules import MARKETS, POLICIES, ApprovalPolicy
+from roost.plans.models import WAREHOUSE_CTES_SQL, WarehouseModels
 from roost.sources import publish_table
 
 
@@ -23,7 +24,7 @@ def listing_approval_for(spark: SparkSession, data_dir: str, market: str) -> Dat
     result = approval.listing_approval(
         m.listing_dimension, approval.scores_as_review_stats(m.listing_scores), market
     )
-    table = f"listing_approval_{market}" if market in approval.MARKETS else "listing_approval_default"
+    table = f"listing_approval_{market}" if market in MARKETS else "listing_approval_default"
     return publish_table(result, table)
 
 
@@ -68,3 +69,70 @@ def market_approval_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many listing rows each market policy approves, and the rate."""
     m = WarehouseModels(spark, data_dir)
     return approval.market_approval_rates(m.listing_dimension, approval.scores_as_review_stats(m.listing_scores))
+
+
+# -- reference SQL (DuckDB) -----------------------------------------------------
+
+
+def _sql_list(values) -> str:
+    return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
+
+
+def approval_sql(policy: ApprovalPolicy) -> str:
+    """A policy as a SQL boolean over listing_name, room_type, price_usd, minimum_nights, n and s."""
+    r = policy.reviews
+    met = [f"n >= {r.min_reviews}"] if r.min_reviews is not None else []
+    met += [f"s >= {r.min_score}"] if r.min_score is not None else []
+    reviews = " AND ".join(met) or "TRUE"
+    if r.allow_unreviewed:
+        reviews = f"({reviews}) OR n = 0"
+    denied = " OR ".join(f"listing_name ILIKE '{p}'" for p in policy.denied_name_patterns)
+    return (
+        f"coalesce(listing_name IS NOT NULL AND room_type IN ({_sql_list(policy.room_types)}) "
+        f"AND price_usd BETWEEN {policy.min_price} AND {policy.max_price} "
+        f"AND minimum_nights <= {policy.max_minimum_nights} AND ({reviews}) AND NOT ({denied}), false)"
+    )
+
+
+SCORED_LISTINGS_SQL = f"""WITH {WAREHOUSE_CTES_SQL},
+scored AS (
+  SELECT d.*, CASE WHEN sc.listing_id IS NULL THEN 0 ELSE sc.number_of_reviews END AS n,
+         sc.review_scores_rating AS s
+  FROM listing_dimension d LEFT JOIN listing_scores sc ON d.listing_id = sc.listing_id)
+"""
+
+LISTING_APPROVAL_NEW_YORK_SQL = (
+    SCORED_LISTINGS_SQL + f"SELECT listing_id, listing_name, {approval_sql(POLICIES['new_york'])} AS is_quality_approved FROM scored"
+)
+LISTING_APPROVAL_SAN_FRANCISCO_SQL = (
+    SCORED_LISTINGS_SQL
+    + f"SELECT listing_id, listing_name, {approval_sql(POLICIES['san_francisco'])} AS is_quality_approved FROM scored"
+)
+LISTING_APPROVAL_TOKYO_SQL = (
+    SCORED_LISTINGS_SQL + f"SELECT listing_id, listing_name, {approval_sql(POLICIES['tokyo'])} AS is_quality_approved FROM scored"
+)
+LISTING_APPROVAL_LONDON_SQL = (
+    SCORED_LISTINGS_SQL + f"SELECT listing_id, listing_name, {approval_sql(POLICIES['london'])} AS is_quality_approved FROM scored"
+)
+LISTING_APPROVAL_DEFAULT_SQL = (
+    SCORED_LISTINGS_SQL + f"SELECT listing_id, listing_name, {approval_sql(POLICIES['default'])} AS is_quality_approved FROM scored"
+)
+LISTING_APPROVAL_ALL_MARKETS_SQL = SCORED_LISTINGS_SQL + "SELECT listing_id, listing_name, " + ", ".join(
+    f"{approval_sql(POLICIES[m])} AS approved_{m}" for m in MARKETS
+) + " FROM scored"
+LISTING_APPROVAL_REVIEW_PROXY_SQL = f"""WITH {WAREHOUSE_CTES_SQL},
+stats AS (
+  SELECT listing_id, count(DISTINCT review_id) AS review_count, avg(3 + 2 * sentiment_score) AS review_score
+  FROM review_facts WHERE listing_id IS NOT NULL GROUP BY listing_id),
+scored AS (
+  SELECT d.*, CASE WHEN st.listing_id IS NULL THEN 0 ELSE st.review_count END AS n, st.review_score AS s
+  FROM listing_dimension d LEFT JOIN stats st ON d.listing_id = st.listing_id)
+SELECT listing_id, listing_name, {approval_sql(POLICIES['new_york'])} AS is_quality_approved FROM scored"""
+MARKET_APPROVAL_RATES_SQL = SCORED_LISTINGS_SQL + ", flags AS (SELECT " + ", ".join(
+    f"{approval_sql(POLICIES[m])} AS approved_{m}" for m in MARKETS
+) + " FROM scored)\n" + "\nUNION ALL\n".join(
+    f"SELECT '{m}' AS market, CAST(count(*) AS BIGINT) AS listing_rows, "
+    f"CAST(count_if(approved_{m}) AS BIGINT) AS approved_rows, "
+    f"CASE WHEN count(*) > 0 THEN count_if(approved_{m}) / count(*) END AS approval_rate FROM flags"
+    for m in MARKETS
+)

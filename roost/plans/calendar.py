@@ -5,20 +5,55 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roost.operators import calendar
-from roost.operators.rules import BASE_PROFILE
-from roost.operators.staging import stage_availability
+from roost.operators.rules import BASE_PROFILE, CLIENT_PROFILES, UnavailabilityProfile, profile_for
+from roost.operators.staging import stage_availability as classify_calendar
 from roost.sources import read_availability, read_listings
 
 
+def stage_availability_with(spark: SparkSession, data_dir: str, profile: str = "base") -> DataFrame:
+    """Calendar rows with every note classified under a rule profile."""
+    return classify_calendar(read_availability(spark, data_dir), profile_for(profile))
+
+
+def stage_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar classified with the base rules."""
+    return stage_availability_with(spark, data_dir, "base")
+
+
+def stage_availability_corporate_client(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar classified with holiday names matched only at the start of the note."""
+    return stage_availability_with(spark, data_dir, "corporate_client")
+
+
+def stage_availability_managed_properties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar classified with the managed-properties personal-use patterns."""
+    return stage_availability_with(spark, data_dir, "managed_properties")
+
+
+def stage_availability_boutique_hotels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar classified with an extra no-more-bookings suspension rule."""
+    return stage_availability_with(spark, data_dir, "boutique_hotels")
+
+
+def stage_availability_vacation_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar classified with an extra owner-out-of-town personal-use rule."""
+    return stage_availability_with(spark, data_dir, "vacation_rentals")
+
+
+def stage_availability_special_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar classified with an extra event-block rule."""
+    return stage_availability_with(spark, data_dir, "special_events")
+
+
 def availability_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct blocked days per listing and base-rule reason."""
-    return calendar.availability_reason_counts(stage_availability(read_availability(spark, data_dir), BASE_PROFILE))
+    return calendar.availability_reason_counts(classify_calendar(read_availability(spark, data_dir), BASE_PROFILE))
 
 
 def monthly_unavailability_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blocked listing-days per month and base-rule reason."""
     return calendar.monthly_unavailability_by_reason(
-        stage_availability(read_availability(spark, data_dir), BASE_PROFILE)
+        classify_calendar(read_availability(spark, data_dir), BASE_PROFILE)
     )
 
 
@@ -41,3 +76,84 @@ def availability_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_reason_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reason changes of each client profile against the base rules."""
     return calendar.profile_reason_shift(read_availability(spark, data_dir))
+
+
+# -- reference SQL (DuckDB) -----------------------------------------------------
+
+
+def reason_sql(profile: UnavailabilityProfile, notes: str = "notes") -> str:
+    """A rule profile as a SQL CASE over the note column (first matching rule wins)."""
+    branches = " ".join(
+        "WHEN " + " OR ".join(f"{notes} ILIKE '{p}'" for p in rule.patterns) + f" THEN '{rule.reason}'"
+        for rule in profile.rules
+    )
+    return f"CASE {branches} ELSE '{profile.fallback}' END"
+
+
+def stage_availability_sql(profile: str) -> str:
+    """Classified calendar rows under a named profile."""
+    return (
+        "SELECT listing_id, available_date, is_available, notes AS listing_notes_column, "
+        f"{reason_sql(profile_for(profile))} AS unavailability_reason FROM availability"
+    )
+
+
+STAGE_AVAILABILITY_SQL = stage_availability_sql("base")
+STAGE_AVAILABILITY_CORPORATE_CLIENT_SQL = stage_availability_sql("corporate_client")
+STAGE_AVAILABILITY_MANAGED_PROPERTIES_SQL = stage_availability_sql("managed_properties")
+STAGE_AVAILABILITY_BOUTIQUE_HOTELS_SQL = stage_availability_sql("boutique_hotels")
+STAGE_AVAILABILITY_VACATION_RENTALS_SQL = stage_availability_sql("vacation_rentals")
+STAGE_AVAILABILITY_SPECIAL_EVENTS_SQL = stage_availability_sql("special_events")
+
+AVAILABILITY_REASON_COUNTS_SQL = f"""
+WITH staged AS ({STAGE_AVAILABILITY_SQL})
+SELECT listing_id, unavailability_reason, CAST(count(DISTINCT available_date) AS BIGINT) AS blocked_days
+FROM staged WHERE is_available = false GROUP BY listing_id, unavailability_reason"""
+
+MONTHLY_UNAVAILABILITY_BY_REASON_SQL = f"""
+WITH staged AS ({STAGE_AVAILABILITY_SQL})
+SELECT CAST(date_trunc('month', available_date) AS DATE) AS month, unavailability_reason,
+       CAST(count(DISTINCT (listing_id, available_date)) AS BIGINT) AS listing_days
+FROM staged WHERE is_available = false GROUP BY 1, 2"""
+
+LISTING_OCCUPANCY_SQL = """
+WITH days AS (
+  SELECT listing_id, available_date,
+         CASE WHEN bool_or(is_available = false) THEN 'blocked'
+              WHEN bool_or(is_available = true) THEN 'open' ELSE 'unknown' END AS status
+  FROM availability GROUP BY listing_id, available_date),
+per_listing AS (
+  SELECT listing_id, CAST(count(*) AS BIGINT) AS calendar_days,
+         CAST(sum(CASE WHEN status = 'open' THEN 1 ELSE 0 END) AS BIGINT) AS open_days,
+         CAST(sum(CASE WHEN status = 'blocked' THEN 1 ELSE 0 END) AS BIGINT) AS blocked_days,
+         CAST(sum(CASE WHEN status = 'unknown' THEN 1 ELSE 0 END) AS BIGINT) AS unknown_days
+  FROM days GROUP BY listing_id)
+SELECT *, CASE WHEN open_days + blocked_days > 0 THEN blocked_days / (open_days + blocked_days) END AS blocked_share
+FROM per_listing"""
+
+HOST_AVAILABILITY_SUMMARY_SQL = f"""
+WITH occupancy AS ({LISTING_OCCUPANCY_SQL}),
+owners AS (SELECT DISTINCT id, host_id FROM listings WHERE id IS NOT NULL AND host_id IS NOT NULL),
+per_host AS (
+  SELECT o.host_id, CAST(count(*) AS BIGINT) AS listings_with_calendar,
+         CAST(sum(c.open_days) AS BIGINT) AS open_days, CAST(sum(c.blocked_days) AS BIGINT) AS blocked_days
+  FROM occupancy c JOIN owners o ON c.listing_id = o.id GROUP BY o.host_id)
+SELECT *, CASE WHEN open_days + blocked_days > 0 THEN blocked_days / (open_days + blocked_days) END AS blocked_share
+FROM per_host"""
+
+AVAILABILITY_CONFLICTS_SQL = """
+SELECT listing_id, available_date,
+       CAST(sum(CASE WHEN is_available = true THEN 1 ELSE 0 END) AS BIGINT) AS true_rows,
+       CAST(sum(CASE WHEN is_available = false THEN 1 ELSE 0 END) AS BIGINT) AS false_rows,
+       CAST(sum(CASE WHEN is_available IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS null_rows
+FROM availability GROUP BY listing_id, available_date
+HAVING sum(CASE WHEN is_available = true THEN 1 ELSE 0 END) > 0
+   AND sum(CASE WHEN is_available = false THEN 1 ELSE 0 END) > 0"""
+
+PROFILE_REASON_SHIFT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{p}' AS profile, base_reason, profile_reason, CAST(count(*) AS BIGINT) AS row_count
+FROM (SELECT {reason_sql(profile_for('base'))} AS base_reason, {reason_sql(profile_for(p))} AS profile_reason
+      FROM availability)
+WHERE base_reason <> profile_reason GROUP BY base_reason, profile_reason"""
+    for p in CLIENT_PROFILES
+)

@@ -14,7 +14,7 @@ from roost.operators.quality import NOT_NULL as NN
 from roost.operators.quality import RELATIONSHIPS as REL
 from roost.operators.quality import UNIQUE as UQ
 from roost.operators.quality import Check
-from roost.plans.models import SNAPSHOT_AS_OF, WarehouseModels
+from roost.plans.models import SNAPSHOT_AS_OF, WAREHOUSE_CTES_SQL, WarehouseModels
 from roost.plans.warehouse_build import build_warehouse
 from roost.sources import read_hosts, read_listings, read_rated_reviews
 
@@ -152,3 +152,91 @@ def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = {"hosts": read_hosts(spark, data_dir), "listings": read_listings(spark, data_dir)}
     as_of = dt.datetime.fromisoformat(SNAPSHOT_AS_OF).replace(tzinfo=dt.timezone.utc)
     return quality.source_freshness(tables, LOADED_AT, as_of)
+
+
+# -- reference SQL (DuckDB) -----------------------------------------------------
+
+_LABELS_SQL = "'positive', 'negative', 'neutral'"
+
+DUPLICATE_HOST_IDS_SQL = """
+SELECT id, CAST(count(*) AS BIGINT) AS row_count FROM hosts WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1"""
+DUPLICATE_LISTING_IDS_SQL = """
+SELECT id, CAST(count(*) AS BIGINT) AS row_count FROM listings WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1"""
+DUPLICATE_REVIEW_IDS_SQL = f"""WITH {WAREHOUSE_CTES_SQL}
+SELECT review_id, CAST(count(*) AS BIGINT) AS row_count FROM stage_reviews GROUP BY review_id HAVING count(*) > 1"""
+NULL_KEY_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST(count_if({c} IS NULL) AS BIGINT) AS null_rows, "
+    f"CASE WHEN count_if({c} IS NULL) = 0 THEN 'pass' ELSE 'fail' END AS status FROM {t}"
+    for t, c in SOURCE_KEY_CHECKS
+)
+ORPHAN_LISTINGS_SQL = """
+SELECT l.id, l.host_id FROM listings l
+WHERE l.host_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM hosts h WHERE h.id = l.host_id)"""
+ORPHAN_REVIEWS_SQL = """
+SELECT r.* FROM rated_reviews r
+WHERE r.listing_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM listings l WHERE l.id = r.listing_id)"""
+UNEXPECTED_SENTIMENTS_SQL = f"""
+SELECT sentiment, CAST(count(*) AS BIGINT) AS row_count FROM rated_reviews
+WHERE sentiment IS NOT NULL AND sentiment NOT IN ({_LABELS_SQL}) GROUP BY sentiment"""
+NEGATIVE_PRICES_SQL = f"""WITH {WAREHOUSE_CTES_SQL}
+SELECT listing_id, host_id, price_usd FROM listing_dimension WHERE price_usd < 0"""
+REVIEW_DROPOUT_AUDIT_SQL = """
+WITH staged AS (
+  SELECT CASE WHEN r."date" IS NULL THEN 'no_date'
+              WHEN NOT EXISTS (SELECT 1 FROM listings l WHERE l.id = r.listing_id) THEN 'unknown_listing'
+              WHEN NOT EXISTS (SELECT 1 FROM listings l JOIN hosts h ON l.host_id = h.id
+                               WHERE l.id = r.listing_id) THEN 'unknown_host'
+              ELSE 'kept' END AS stage
+  FROM rated_reviews r),
+stages AS (SELECT * FROM (VALUES ('no_date'), ('unknown_listing'), ('unknown_host'), ('kept')) AS s(stage))
+SELECT s.stage, CAST(count(st.stage) AS BIGINT) AS review_rows
+FROM stages s LEFT JOIN staged st ON s.stage = st.stage GROUP BY s.stage"""
+SUPERHOST_FLAG_DISAGREEMENT_SQL = """
+WITH flags AS (
+  SELECT is_superhost,
+         coalesce(lower(trim(is_superhost, ' ')) IN ('t', 'true'), false) AS lenient,
+         coalesce(lower(trim(is_superhost, ' ')) = 't', false) AS strict
+  FROM hosts)
+SELECT is_superhost, lenient, strict, CAST(count(*) AS BIGINT) AS row_count
+FROM flags WHERE lenient <> strict GROUP BY is_superhost, lenient, strict"""
+KEYWORD_LABEL_AGREEMENT_SQL = """
+SELECT CASE WHEN contains(lower(comments), 'great') THEN 'positive'
+            WHEN contains(lower(comments), 'bad') THEN 'negative' ELSE 'neutral' END AS keyword_label,
+       lower(trim(sentiment, ' ')) AS source_label, CAST(count(*) AS BIGINT) AS row_count
+FROM rated_reviews GROUP BY 1, 2"""
+SOURCE_FRESHNESS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, timezone('UTC', max({c})) AS max_loaded_at,
+       CAST(sign(epoch_us(TIMESTAMPTZ '{SNAPSHOT_AS_OF} 00:00:00+00') - epoch_us(max({c})))
+            * (abs(epoch_us(TIMESTAMPTZ '{SNAPSHOT_AS_OF} 00:00:00+00') - epoch_us(max({c}))) // 1000000)
+            AS BIGINT) AS age_seconds
+FROM {t}"""
+    for t, c in LOADED_AT.items()
+)
+
+
+def _check_sql(check: Check) -> str:
+    head = f"SELECT '{check.table}' AS table_name, '{check.column}' AS column_name, '{check.kind}' AS check_kind"
+    c, t = check.column, check.table
+    if check.kind == UQ:
+        body = f"(SELECT count(*) FROM (SELECT {c} FROM {t} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1))"
+    elif check.kind == NN:
+        body = f"(SELECT count(*) FROM {t} WHERE {c} IS NULL)"
+    elif check.kind == GE0:
+        body = f"(SELECT count(*) FROM {t} WHERE {c} < 0)"
+    elif check.kind == AV:
+        values = ", ".join(f"'{v}'" if isinstance(v, str) else str(v) for v in check.values)
+        body = f"(SELECT count(DISTINCT {c}) FROM {t} WHERE {c} IS NOT NULL AND {c} NOT IN ({values}))"
+    else:
+        body = (
+            f"(SELECT count(*) FROM {t} ch WHERE ch.{c} IS NOT NULL AND NOT EXISTS "
+            f"(SELECT 1 FROM {check.parent} p WHERE p.{check.parent_column} = ch.{c}))"
+        )
+    return f"{head}, CAST({body} AS BIGINT) AS failures"
+
+
+QUALITY_REPORT_SQL = f"""WITH {WAREHOUSE_CTES_SQL},
+literal_union AS (SELECT 1 AS id UNION ALL SELECT CAST(NULL AS INTEGER) AS id),
+literal_filter AS (SELECT * FROM literal_union WHERE id = 1),
+report AS (
+{chr(10).join(('UNION ALL ' if i else '') + _check_sql(c) for i, c in enumerate(DECLARED_CHECKS))})
+SELECT *, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM report"""

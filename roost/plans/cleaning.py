@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from roost.operators import adapters, cleaning, marts, quarantine, versions
 from roost.operators.staging import stage_listings
-from roost.plans.models import SNAPSHOT_AS_OF, models_from_tables
+from roost.plans.models import SNAPSHOT_AS_OF, models_from_tables, warehouse_ctes_sql
 from roost.sources import fresh_work_path, publish_table, publish_view, read_hosts, read_listings, read_reviews
 from roost.sources.keyed import BUCKET, merge_keyed
 
@@ -158,3 +158,141 @@ def listings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def host_history_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a host history table with validity intervals from all landing host rows."""
     return merge_host_history(spark, fresh_work_path(spark, "host-history"), read_hosts(spark, data_dir))
+
+
+# -- reference SQL (DuckDB) -----------------------------------------------------
+
+_WS = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
+_PLAIN_DECIMAL = r"'^\s*[+-]?(\d+\.?\d*|\.\d+)\s*$'"
+_DECIMAL_WITH_EXPONENT = r"'^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$'"
+_ISO_DATE = r"'^\s*\d{4}(-\d{1,2}(-\d{1,2}([ T].*)?)?)?\s*$'"
+
+
+def _date_sql(c: str) -> str:
+    def part(pattern: str) -> str:
+        return f"regexp_extract({c}, '{pattern}', 1)"
+
+    month = f"CAST(coalesce(nullif({part(r'^\s*\d{4}-(\d{1,2})')}, ''), '1') AS INTEGER)"
+    day = f"CAST(coalesce(nullif({part(r'^\s*\d{4}-\d{1,2}-(\d{1,2})')}, ''), '1') AS INTEGER)"
+    year = part(r"^\s*(\d{4})")
+    return (
+        f"CASE WHEN regexp_matches({c}, {_ISO_DATE}) "
+        f"THEN TRY_CAST(printf('%s-%02d-%02d', {year}, {month}, {day}) AS DATE) END"
+    )
+
+
+def _keyword_sql(c: str) -> str:
+    return (
+        f"CASE WHEN contains(lower({c}), 'great') THEN 'positive' "
+        f"WHEN contains(lower({c}), 'bad') THEN 'negative' ELSE 'neutral' END"
+    )
+
+
+def _truncated_int_sql(c: str) -> str:
+    return (
+        f"CASE WHEN regexp_matches({c}, {_PLAIN_DECIMAL}) "
+        f"THEN TRY_CAST(trunc(TRY_CAST(trim({c}, {_WS}) AS DECIMAL(38,18))) AS INTEGER) END"
+    )
+
+
+def _money_double_sql(c: str) -> str:
+    stripped = f"replace(replace({c}, '$', ''), ',', '')"
+    return (
+        f"CASE WHEN regexp_matches({stripped}, {_DECIMAL_WITH_EXPONENT}) "
+        f"THEN TRY_CAST(trim({stripped}, {_WS}) AS DOUBLE) END"
+    )
+
+
+def clean_hosts_sql(source: str = "hosts") -> str:
+    return f"""SELECT id AS host_id, coalesce(name, 'Unknown') AS host_name,
+       coalesce(lower(trim(is_superhost, ' ')) IN ('t', 'true'), false) AS is_superhost,
+       timezone('UTC', created_at) AS host_created_at, timezone('UTC', updated_at) AS host_updated_at
+FROM {source}"""
+
+
+def clean_listings_sql(source: str = "listings") -> str:
+    return f"""SELECT id AS listing_id, listing_url, name AS listing_name, coalesce(room_type, 'Unknown') AS room_type,
+       coalesce({_truncated_int_sql('minimum_nights')}, 1) AS minimum_nights,
+       coalesce({_money_double_sql('price')}, 0.0) AS price_usd, host_id,
+       timezone('UTC', created_at) AS listing_created_at, timezone('UTC', updated_at) AS listing_updated_at
+FROM {source}"""
+
+
+def clean_reviews_sql(source: str = "reviews") -> str:
+    return f"""SELECT id AS review_id, listing_id, {_date_sql('"date"')} AS review_date,
+       coalesce(reviewer_name, 'Anonymous') AS reviewer_name, coalesce(comments, 'No comment') AS review_comment,
+       lower(comments) AS review_comment_lower, {_keyword_sql('comments')} AS review_sentiment
+FROM {source}"""
+
+
+CLEAN_HOSTS_SQL = clean_hosts_sql()
+CLEAN_LISTINGS_SQL = clean_listings_sql()
+CLEAN_REVIEWS_SQL = clean_reviews_sql()
+SILVER_REFRESH_SQL = """
+SELECT 'hosts' AS table_name, CAST(count(*) AS BIGINT) AS rows_written FROM hosts
+UNION ALL SELECT 'listings', CAST(count(*) AS BIGINT) FROM listings
+UNION ALL SELECT 'reviews', CAST(count(*) AS BIGINT) FROM reviews"""
+ADAPT_HOSTS_TO_SOURCE_SQL = f"""
+SELECT host_id AS id, host_name AS name, CASE WHEN is_superhost THEN 't' ELSE 'f' END AS is_superhost,
+       host_created_at AS created_at, host_updated_at AS updated_at
+FROM ({CLEAN_HOSTS_SQL})"""
+ADAPT_REVIEWS_TO_SOURCE_SQL = f"""
+SELECT listing_id, review_date AS "date", reviewer_name, review_comment AS comments, review_sentiment AS sentiment
+FROM ({CLEAN_REVIEWS_SQL})"""
+_ADAPTED_LISTINGS_SQL = f"""
+SELECT listing_id AS id, listing_url, listing_name AS name, room_type,
+       CAST(minimum_nights AS VARCHAR) AS minimum_nights, CAST(price_usd AS VARCHAR) AS price, host_id,
+       listing_created_at AS created_at, listing_updated_at AS updated_at
+FROM ({CLEAN_LISTINGS_SQL})"""
+CHAINED_HOST_SUMMARY_SQL = f"""WITH
+adapted_hosts AS ({ADAPT_HOSTS_TO_SOURCE_SQL}),
+adapted_listings AS ({_ADAPTED_LISTINGS_SQL}),
+adapted_reviews AS ({ADAPT_REVIEWS_TO_SOURCE_SQL}),
+{warehouse_ctes_sql('adapted_hosts', 'adapted_listings', 'adapted_reviews').replace("timezone('UTC', created_at)", "created_at").replace("timezone('UTC', updated_at)", "updated_at")}
+SELECT * FROM host_summary ORDER BY host_id NULLS LAST"""
+
+
+def _latest_sql(source: str, order: list[str]) -> str:
+    keys = ", ".join(f"{c} DESC NULLS LAST" for c in order)
+    return (
+        f"SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY {keys}) AS _rn "
+        f"FROM {source} WHERE id IS NOT NULL) WHERE _rn = 1"
+    )
+
+
+HOSTS_UPSERT_SQL = clean_hosts_sql(f"({_latest_sql('hosts', ['updated_at', 'created_at', 'name', 'is_superhost'])})")
+LISTINGS_UPSERT_SQL = clean_listings_sql(
+    "("
+    + _latest_sql(
+        "listings",
+        ["updated_at", "created_at", "listing_url", "name", "room_type", "minimum_nights", "price", "host_id"],
+    )
+    + ")"
+)
+HOST_HISTORY_SNAPSHOT_SQL = """
+WITH versions AS (
+  SELECT * EXCLUDE (_rn) FROM (
+    SELECT id, name, is_superhost, created_at, updated_at,
+           row_number() OVER (PARTITION BY id, updated_at
+                              ORDER BY created_at DESC NULLS LAST, name DESC NULLS LAST,
+                                       is_superhost DESC NULLS LAST) AS _rn
+    FROM hosts WHERE id IS NOT NULL AND updated_at IS NOT NULL) WHERE _rn = 1),
+chained AS (SELECT *, lead(updated_at) OVER (PARTITION BY id ORDER BY updated_at) AS next_from FROM versions)
+SELECT id AS host_id, name, is_superhost, timezone('UTC', created_at) AS created_at,
+       timezone('UTC', updated_at) AS valid_from, timezone('UTC', next_from) AS valid_to,
+       next_from IS NULL AS is_current
+FROM chained"""
+LISTING_QUARANTINE_SQL = """
+SELECT id, price, minimum_nights, reason FROM (
+  SELECT *, CASE WHEN id IS NULL THEN 'null_id'
+                 WHEN price IS NOT NULL AND TRY_CAST(round(TRY_CAST(trim(replace(replace(price, '$', ''), ',', ''))
+                      AS DECIMAL(38,10)), 2) AS DECIMAL(10,2)) IS NULL THEN 'bad_price'
+                 WHEN minimum_nights IS NOT NULL AND TRY_CAST(round(TRY_CAST(trim(minimum_nights) AS DECIMAL(38,10)))
+                      AS BIGINT) IS NULL THEN 'bad_nights' END AS reason
+  FROM listings) WHERE reason IS NOT NULL"""
+REVIEW_DATE_QUARANTINE_SQL = f"""
+SELECT id, listing_id, "date", reason FROM (
+  SELECT *, CASE WHEN ({_date_sql('"date"')}) IS NULL THEN
+              CASE WHEN "date" IS NULL OR regexp_matches("date", '^\\s*$') THEN 'missing_date' ELSE 'bad_date' END
+            END AS reason
+  FROM reviews) WHERE reason IS NOT NULL"""

@@ -10,6 +10,7 @@ from roost.operators.staging import stage_availability
 from roost.sources.keyed import BUCKET, merge_keyed
 from roost.streaming.runner import landing_stream, run_available_now, stream_location
 from roost.streaming.tables import read_or_empty
+from roost.plans.calendar import AVAILABILITY_REASON_COUNTS_SQL, STAGE_AVAILABILITY_SQL
 
 REASON_COUNT_KEY = ["listing_id", "unavailability_reason"]
 REASON_COUNT_SCHEMA = "listing_id string, unavailability_reason string, blocked_days bigint"
@@ -67,3 +68,9 @@ def availability_stream_reason_counts(
     writer = blocked_day_counts(stream, profile).writeStream.outputMode("update").foreachBatch(merge)
     run_available_now(writer, location.checkpoint)
     return read_or_empty(spark, location.table, REASON_COUNT_SCHEMA).drop(BUCKET)
+
+
+# -- reference SQL (DuckDB): a stream's final table equals the batch result -------
+
+AVAILABILITY_STREAM_CLASSIFICATION_SQL = STAGE_AVAILABILITY_SQL
+AVAILABILITY_STREAM_REASON_COUNTS_SQL = AVAILABILITY_REASON_COUNTS_SQL

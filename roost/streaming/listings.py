@@ -10,6 +10,7 @@ from roost.sources.keyed import BUCKET, merge_keyed
 from roost.streaming.runner import landing_stream, run_available_now, stream_location
 from roost.streaming.tables import read_or_empty
 from roost.schemas import LANDING_LISTINGS
+from roost.plans.cleaning import LISTINGS_UPSERT_SQL
 
 
 def listings_upsert_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -31,3 +32,8 @@ def listings_upsert_stream(spark: SparkSession, data_dir: str, max_files_per_tri
     run_available_now(stream.writeStream.foreachBatch(merge), location.checkpoint)
     current = read_or_empty(spark, location.table, LANDING_LISTINGS)
     return clean_listings(current.drop(BUCKET))
+
+
+# -- reference SQL (DuckDB): the stream's final table equals the batch merge ------
+
+LISTINGS_UPSERT_STREAM_SQL = LISTINGS_UPSERT_SQL

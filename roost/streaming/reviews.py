@@ -9,6 +9,7 @@ from roost.operators.cleaning import clean_reviews
 from roost.sources.keyed import BUCKET, merge_keyed
 from roost.streaming.runner import StreamLocation, landing_stream, run_available_now, stream_location
 from roost.streaming.tables import read_or_empty
+from roost.plans.cleaning import CLEAN_REVIEWS_SQL
 
 DEFAULT_LATENESS = "30 days"
 DAILY_SCHEMA = "review_day date, review_sentiment string, review_rows bigint"
@@ -104,3 +105,9 @@ def daily_sentiment_stream_watermark(
     writer = daily_sentiment_counts(stream, lateness).writeStream.outputMode("update").foreachBatch(merge)
     run_available_now(writer, location.checkpoint)
     return read_or_empty(spark, location.table, DAILY_SCHEMA).drop(BUCKET)
+
+
+# -- reference SQL (DuckDB): a stream's final table equals the batch result -------
+
+REVIEW_STREAM_CLEANING_SQL = CLEAN_REVIEWS_SQL
+REVIEW_STREAM_DEDUP_SQL = "SELECT DISTINCT * FROM reviews"

@@ -29,6 +29,7 @@ from roost.operators.staging import stage_reviews
 from roost.plans.models import SNAPSHOT_AS_OF, WarehouseModels
 from roost.sources.keyed import BUCKET, merge_keyed, read_keyed
 from roost.streaming.runner import landing_stream, run_available_now, stream_location
+from roost.plans.warehouse import HOST_SUMMARY_SQL
 
 KEY_GROUP = ["host_id", "review_id"]
 SUMMARY_KEY = ["host_id", "_dim_row"]
@@ -155,3 +156,8 @@ def host_summary_stream(
     run_available_now(writer, location.checkpoint)
     current = spark.read.parquet(summary_path).select(*SUMMARY_COLUMNS)
     return current.orderBy(F.col("host_id").asc_nulls_last())
+
+
+# -- reference SQL (DuckDB): the maintained table equals the batch summary --------
+
+HOST_SUMMARY_STREAM_SQL = HOST_SUMMARY_SQL

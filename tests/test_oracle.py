@@ -5,7 +5,11 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows, data_dir, duck_for
-from roost.plans import warehouse
+from roost.plans import approval, calendar, checks, cleaning, warehouse
+from roost.streaming import availability as availability_stream
+from roost.streaming import listings as listings_stream
+from roost.streaming import reviews as reviews_stream
+from roost.streaming import summary as summary_stream
 
 CASES = {
     "stage_hosts": (warehouse.stage_hosts, warehouse.STAGE_HOSTS_SQL),
@@ -23,9 +27,90 @@ CASES = {
     "superhost_performance": (warehouse.superhost_performance, warehouse.SUPERHOST_PERFORMANCE_SQL),
     "room_type_price_stats": (warehouse.room_type_price_stats, warehouse.ROOM_TYPE_PRICE_STATS_SQL),
     "gold_refresh": (warehouse.gold_refresh, warehouse.GOLD_REFRESH_SQL),
+    "listing_approval_new_york": (approval.listing_approval_new_york, approval.LISTING_APPROVAL_NEW_YORK_SQL),
+    "listing_approval_san_francisco": (
+        approval.listing_approval_san_francisco,
+        approval.LISTING_APPROVAL_SAN_FRANCISCO_SQL,
+    ),
+    "listing_approval_tokyo": (approval.listing_approval_tokyo, approval.LISTING_APPROVAL_TOKYO_SQL),
+    "listing_approval_london": (approval.listing_approval_london, approval.LISTING_APPROVAL_LONDON_SQL),
+    "listing_approval_default": (approval.listing_approval_default, approval.LISTING_APPROVAL_DEFAULT_SQL),
+    "listing_approval_all_markets": (approval.listing_approval_all_markets, approval.LISTING_APPROVAL_ALL_MARKETS_SQL),
+    "listing_approval_review_proxy": (
+        approval.listing_approval_review_proxy,
+        approval.LISTING_APPROVAL_REVIEW_PROXY_SQL,
+    ),
+    "market_approval_rates": (approval.market_approval_rates, approval.MARKET_APPROVAL_RATES_SQL),
+    "stage_availability": (calendar.stage_availability, calendar.STAGE_AVAILABILITY_SQL),
+    "stage_availability_corporate_client": (
+        calendar.stage_availability_corporate_client,
+        calendar.STAGE_AVAILABILITY_CORPORATE_CLIENT_SQL,
+    ),
+    "stage_availability_managed_properties": (
+        calendar.stage_availability_managed_properties,
+        calendar.STAGE_AVAILABILITY_MANAGED_PROPERTIES_SQL,
+    ),
+    "stage_availability_boutique_hotels": (
+        calendar.stage_availability_boutique_hotels,
+        calendar.STAGE_AVAILABILITY_BOUTIQUE_HOTELS_SQL,
+    ),
+    "stage_availability_vacation_rentals": (
+        calendar.stage_availability_vacation_rentals,
+        calendar.STAGE_AVAILABILITY_VACATION_RENTALS_SQL,
+    ),
+    "stage_availability_special_events": (
+        calendar.stage_availability_special_events,
+        calendar.STAGE_AVAILABILITY_SPECIAL_EVENTS_SQL,
+    ),
+    "availability_reason_counts": (calendar.availability_reason_counts, calendar.AVAILABILITY_REASON_COUNTS_SQL),
+    "monthly_unavailability_by_reason": (
+        calendar.monthly_unavailability_by_reason,
+        calendar.MONTHLY_UNAVAILABILITY_BY_REASON_SQL,
+    ),
+    "listing_occupancy": (calendar.listing_occupancy, calendar.LISTING_OCCUPANCY_SQL),
+    "host_availability_summary": (calendar.host_availability_summary, calendar.HOST_AVAILABILITY_SUMMARY_SQL),
+    "availability_conflicts": (calendar.availability_conflicts, calendar.AVAILABILITY_CONFLICTS_SQL),
+    "profile_reason_shift": (calendar.profile_reason_shift, calendar.PROFILE_REASON_SHIFT_SQL),
+    "duplicate_host_ids": (checks.duplicate_host_ids, checks.DUPLICATE_HOST_IDS_SQL),
+    "duplicate_listing_ids": (checks.duplicate_listing_ids, checks.DUPLICATE_LISTING_IDS_SQL),
+    "duplicate_review_ids": (checks.duplicate_review_ids, checks.DUPLICATE_REVIEW_IDS_SQL),
+    "null_key_counts": (checks.null_key_counts, checks.NULL_KEY_COUNTS_SQL),
+    "orphan_listings": (checks.orphan_listings, checks.ORPHAN_LISTINGS_SQL),
+    "orphan_reviews": (checks.orphan_reviews, checks.ORPHAN_REVIEWS_SQL),
+    "unexpected_sentiments": (checks.unexpected_sentiments, checks.UNEXPECTED_SENTIMENTS_SQL),
+    "negative_prices": (checks.negative_prices, checks.NEGATIVE_PRICES_SQL),
+    "review_dropout_audit": (checks.review_dropout_audit, checks.REVIEW_DROPOUT_AUDIT_SQL),
+    "superhost_flag_disagreement": (checks.superhost_flag_disagreement, checks.SUPERHOST_FLAG_DISAGREEMENT_SQL),
+    "keyword_label_agreement": (checks.keyword_label_agreement, checks.KEYWORD_LABEL_AGREEMENT_SQL),
+    "source_freshness": (checks.source_freshness, checks.SOURCE_FRESHNESS_SQL),
+    "quality_report": (checks.quality_report, checks.QUALITY_REPORT_SQL),
+    "clean_hosts": (cleaning.clean_hosts, cleaning.CLEAN_HOSTS_SQL),
+    "clean_listings": (cleaning.clean_listings, cleaning.CLEAN_LISTINGS_SQL),
+    "clean_reviews": (cleaning.clean_reviews, cleaning.CLEAN_REVIEWS_SQL),
+    "silver_refresh": (cleaning.silver_refresh, cleaning.SILVER_REFRESH_SQL),
+    "adapt_hosts_to_source": (cleaning.adapt_hosts_to_source, cleaning.ADAPT_HOSTS_TO_SOURCE_SQL),
+    "adapt_reviews_to_source": (cleaning.adapt_reviews_to_source, cleaning.ADAPT_REVIEWS_TO_SOURCE_SQL),
+    "chained_host_summary": (cleaning.chained_host_summary, cleaning.CHAINED_HOST_SUMMARY_SQL),
+    "hosts_upsert": (cleaning.hosts_upsert, cleaning.HOSTS_UPSERT_SQL),
+    "listings_upsert": (cleaning.listings_upsert, cleaning.LISTINGS_UPSERT_SQL),
+    "host_history_snapshot": (cleaning.host_history_snapshot, cleaning.HOST_HISTORY_SNAPSHOT_SQL),
+    "listing_quarantine": (cleaning.listing_quarantine, cleaning.LISTING_QUARANTINE_SQL),
+    "review_date_quarantine": (cleaning.review_date_quarantine, cleaning.REVIEW_DATE_QUARANTINE_SQL),
+    "review_stream_cleaning": (reviews_stream.review_stream_cleaning, reviews_stream.REVIEW_STREAM_CLEANING_SQL),
+    "review_stream_dedup": (reviews_stream.review_stream_dedup, reviews_stream.REVIEW_STREAM_DEDUP_SQL),
+    "availability_stream_classification": (
+        availability_stream.availability_stream_classification,
+        availability_stream.AVAILABILITY_STREAM_CLASSIFICATION_SQL,
+    ),
+    "availability_stream_reason_counts": (
+        availability_stream.availability_stream_reason_counts,
+        availability_stream.AVAILABILITY_STREAM_REASON_COUNTS_SQL,
+    ),
+    "listings_upsert_stream": (listings_stream.listings_upsert_stream, listings_stream.LISTINGS_UPSERT_STREAM_SQL),
+    "host_summary_stream": (summary_stream.host_summary_stream, summary_stream.HOST_SUMMARY_STREAM_SQL),
 }
 
-ORDERED = {"host_summary", "gold_refresh"}
+ORDERED = {"host_summary", "gold_refresh", "chained_host_summary", "host_summary_stream"}
 FOLDERS = ("sf0.001", "odd")
 
 
