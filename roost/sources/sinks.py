@@ -15,17 +15,21 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+# Optional per-session override of the work folder (a runtime setting, so a
+# session can point separate runs at separate folders).
+WORK_DIR_CONF = "roost.work.dir"
 WAREHOUSE_CONF = "spark.sql.warehouse.dir"
 
 
 def work_root(spark: SparkSession) -> str:
     """Shared folder for job state: the session's checkpoint folder.
 
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder); when
-    neither is configured it falls back to a folder inside the warehouse
-    location, which a cluster also keeps on shared storage.
+    Reads ``roost.work.dir`` if set, else ``spark.checkpoint.dir`` (or the
+    context's checkpoint folder); when none is configured it falls back to a
+    folder inside the warehouse location, which a cluster also keeps on
+    shared storage.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    root = spark.conf.get(WORK_DIR_CONF, None) or spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
