@@ -2,15 +2,16 @@
 
 The model is a Spark ML pipeline: normalised comment text, word and word-pair
 tokens hashed into a fixed-width vector, TF-IDF weighting and a multinomial
-logistic regression.  Training and scoring run as distributed Spark jobs;
-the hashed feature space keeps the model size fixed however large the
-vocabulary grows.
+naive Bayes classifier.  Training is two aggregation passes over the data (the
+document frequencies, then per-label feature sums), so it scales like a
+grouped count; the hashed feature space keeps the model size fixed however
+large the vocabulary grows.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import IDF, HashingTF, IndexToString, NGram, RegexTokenizer, SQLTransformer, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,7 +61,7 @@ def _features() -> list:
     ]
 
 
-def train(labelled: DataFrame, reg_param: float = 0.01, max_iter: int = 60) -> PipelineModel:
+def train(labelled: DataFrame, smoothing: float = 1.0) -> PipelineModel:
     """Fit on the rows not held out; the model maps ``comments`` to ``predicted_sentiment``.
 
     Labels are indexed first, so the stored model needs no label column to
@@ -68,13 +69,12 @@ def train(labelled: DataFrame, reg_param: float = 0.01, max_iter: int = 60) -> P
     """
     training = labelled.where(~F.col("_held_out"))
     indexer = StringIndexer(inputCol=LABEL, outputCol="_label_index").fit(training)
-    classifier = LogisticRegression(
+    classifier = NaiveBayes(
         featuresCol="_features",
         labelCol="_label_index",
         predictionCol="_prediction",
-        family="multinomial",
-        regParam=reg_param,
-        maxIter=max_iter,
+        modelType="multinomial",
+        smoothing=smoothing,
     )
     fitted = Pipeline(stages=[*_features(), classifier]).fit(indexer.transform(training))
     to_label = IndexToString(inputCol="_prediction", outputCol="predicted_sentiment", labels=indexer.labels)

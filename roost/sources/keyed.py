@@ -29,8 +29,17 @@ def bucket_of(key: Sequence[str], buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int")
 
 
+def _filesystem(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def read_keyed(spark: SparkSession, path: str) -> DataFrame | None:
     """The current rows of a keyed table, or None when it does not exist yet."""
+    hadoop_path, fs = _filesystem(spark, path)
+    if not fs.exists(hadoop_path):
+        return None
     try:
         return spark.read.parquet(path)
     except AnalysisException:
@@ -38,9 +47,7 @@ def read_keyed(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def _delete(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hadoop_path, fs = _filesystem(spark, path)
     fs.delete(hadoop_path, True)
 
 
