@@ -80,7 +80,7 @@ def merge_keyed(
     try:
         (
             spark.read.parquet(staging)
-            .repartition(BUCKET)
+            .sortWithinPartitions(BUCKET)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BUCKET)
