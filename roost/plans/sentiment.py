@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roost.operators import sentiment_model as sm
-from roost.sources import publish_table, read_rated_reviews, read_reviews, work_path
+from roost.sources import fresh_work_path, publish_table, read_rated_reviews, read_reviews
 
 MODEL_NAME = "review_sentiment_model"
 
 
 def train_and_store(spark: SparkSession, data_dir: str, model_path: str) -> DataFrame:
-    """Train on the labelled source reviews, store the model, and return held-out accuracy.
+    """Train on the labelled source reviews, store the model at a new ``model_path``, return held-out accuracy.
 
     The accuracy table (model beside keyword rule) is also stored as
     ``sentiment_model_accuracy``.
@@ -21,7 +21,7 @@ def train_and_store(spark: SparkSession, data_dir: str, model_path: str) -> Data
     labelled = sm.labelled_reviews(read_rated_reviews(spark, data_dir)).persist()
     try:
         model = sm.train(labelled)
-        model.write().overwrite().save(model_path)
+        model.write().save(model_path)
         return publish_table(sm.held_out_accuracy(PipelineModel.load(model_path), labelled), "sentiment_model_accuracy")
     finally:
         labelled.unpersist()
@@ -37,6 +37,6 @@ def score_reviews(spark: SparkSession, data_dir: str, model_path: str) -> DataFr
 
 def sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn review sentiment from upstream labels, store the model, report accuracy, score reviews."""
-    model_path = work_path(spark, "models", MODEL_NAME)
+    model_path = fresh_work_path(spark, f"models/{MODEL_NAME}")
     train_and_store(spark, data_dir, model_path)
     return score_reviews(spark, data_dir, model_path)

@@ -51,6 +51,11 @@ def _delete(spark: SparkSession, path: str) -> None:
     fs.delete(hadoop_path, True)
 
 
+def touched_buckets(batch: DataFrame, key: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> list[int]:
+    """Ids of the buckets a batch's keys fall in: at most ``buckets`` integers."""
+    return [r[0] for r in batch.select(bucket_of(key, buckets).alias(BUCKET)).distinct().collect()]
+
+
 def merge_keyed(
     spark: SparkSession,
     path: str,
@@ -58,29 +63,33 @@ def merge_keyed(
     key: Sequence[str],
     combine: Callable[[DataFrame], DataFrame],
     buckets: int = DEFAULT_BUCKETS,
+    bucket_key: Sequence[str] | None = None,
 ) -> DataFrame:
     """Merge a batch into the keyed table at ``path`` and return the table.
 
     ``combine`` receives the touched buckets' current rows united with the
     batch (without the bucket column) and returns the new rows of those keys.
+    Rows are bucketed by ``bucket_key`` (a prefix of the key, default the
+    whole key), so readers can prune to the buckets of the keys they need.
     Only the ids of touched buckets reach the driver: at most ``buckets``
     integers, whatever the data size.
     """
+    bucket_key = list(bucket_key or key)
     current = read_keyed(spark, path)
-    touched = [r[0] for r in batch.select(bucket_of(key, buckets).alias(BUCKET)).distinct().collect()]
+    touched = touched_buckets(batch, bucket_key, buckets)
     if not touched:
         return current if current is not None else batch.limit(0)
     rows = batch
     if current is not None:
         existing = current.where(F.col(BUCKET).isin(touched)).drop(BUCKET)
         rows = existing.unionByName(batch, allowMissingColumns=False)
-    merged = combine(rows).withColumn(BUCKET, bucket_of(key, buckets))
+    merged = combine(rows).withColumn(BUCKET, bucket_of(bucket_key, buckets))
     staging = fresh_work_path(spark, "merge-staging")
     merged.write.mode("overwrite").parquet(staging)
     try:
         (
             spark.read.parquet(staging)
-            .sortWithinPartitions(BUCKET)
+            .repartition(BUCKET)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BUCKET)

@@ -75,9 +75,11 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
-def write_parquet(df: DataFrame, path: str, *, partitions: int | None = None) -> DataFrame:
-    """Replace a Parquet dataset at ``path``; return it read back."""
-    _writer(df, partitions).parquet(path)
+def write_parquet(df: DataFrame, path: str, *, partitions: int | None = None, mode: str = "errorifexists") -> DataFrame:
+    """Write a Parquet dataset at ``path`` (a new location unless ``mode`` says otherwise); return it read back."""
+    if partitions:
+        df = df.repartition(partitions)
+    df.write.mode(mode).parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

@@ -27,12 +27,13 @@ from roost.functions.text import NEGATIVE, NEUTRAL, POSITIVE
 from roost.operators import marts
 from roost.operators.staging import stage_reviews
 from roost.plans.models import SNAPSHOT_AS_OF, WarehouseModels
-from roost.sources.keyed import BUCKET, merge_keyed, read_keyed
+from roost.sources.keyed import BUCKET, merge_keyed, read_keyed, touched_buckets
 from roost.streaming.runner import landing_stream, run_available_now, stream_location
 from roost.plans.warehouse import HOST_SUMMARY_SQL
 
 KEY_GROUP = ["host_id", "review_id"]
 SUMMARY_KEY = ["host_id", "_dim_row"]
+HOST = ["host_id"]
 VERSION = "_rows_seen"
 SUMMARY_COLUMNS = (
     "host_id",
@@ -132,16 +133,30 @@ def host_summary_stream(
             spark.createDataFrame([], "host_id string, review_id string, _rows_seen bigint, score_sum bigint, "
                                   "score_rows bigint, positive_rows bigint, negative_rows bigint, neutral_rows bigint")
         )
-        merge_keyed(spark, summary_path, _summary_rows(hosts_dim, listing_metrics, empty), SUMMARY_KEY, _keep_latest(SUMMARY_KEY))
+        merge_keyed(
+            spark,
+            summary_path,
+            _summary_rows(hosts_dim, listing_metrics, empty),
+            SUMMARY_KEY,
+            _keep_latest(SUMMARY_KEY),
+            bucket_key=HOST,
+        )
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
         batch = batch.persist()
         session = batch.sparkSession
-        keys = merge_keyed(session, keys_path, batch, KEY_GROUP, _keep_latest(KEY_GROUP)).drop(BUCKET)
+        # Every table is bucketed by host, so the touched hosts' rows sit in the
+        # touched buckets and the reads below prune to them.
+        buckets = touched_buckets(batch, HOST)
         touched = batch.select("host_id").distinct()
-        totals = host_review_totals(keys.join(touched, "host_id", "left_semi"))
-        stored_totals = merge_keyed(session, totals_path, totals, ["host_id"], _keep_latest(["host_id"])).drop(BUCKET)
-        touched_totals = stored_totals.join(touched, "host_id", "left_semi")
+        keys = merge_keyed(session, keys_path, batch, KEY_GROUP, _keep_latest(KEY_GROUP), bucket_key=HOST)
+        touched_keys = keys.where(F.col(BUCKET).isin(buckets)).drop(BUCKET).join(touched, "host_id", "left_semi")
+        stored_totals = merge_keyed(
+            session, totals_path, host_review_totals(touched_keys), HOST, _keep_latest(HOST), bucket_key=HOST
+        )
+        touched_totals = stored_totals.where(F.col(BUCKET).isin(buckets)).drop(BUCKET).join(
+            touched, "host_id", "left_semi"
+        )
         touched_hosts = hosts_dim.join(touched, "host_id", "left_semi")
         merge_keyed(
             session,
@@ -149,6 +164,7 @@ def host_summary_stream(
             _summary_rows(touched_hosts, listing_metrics, touched_totals),
             SUMMARY_KEY,
             _keep_latest(SUMMARY_KEY),
+            bucket_key=HOST,
         )
         batch.unpersist()
 

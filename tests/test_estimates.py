@@ -75,7 +75,7 @@ def test_sentiment_model_beats_keyword_rule_on_held_out_rows(spark):
     path = data_dir("sf0.01")
     labelled = sm.labelled_reviews(read_rated_reviews(spark, path)).persist()
     model_path = fresh_work_path(spark, "test-model")
-    sm.train(labelled).write().overwrite().save(model_path)
+    sm.train(labelled).write().save(model_path)
     model = PipelineModel.load(model_path)
     acc = sm.held_out_accuracy(model, labelled).collect()[0]
     assert acc.held_out_rows > 0
