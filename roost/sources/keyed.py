@@ -8,6 +8,14 @@ folder (which cuts lineage and frees the target for overwriting), and then
 swapped in with a dynamic partition overwrite.  Re-merging a batch, or
 merging batches in another order, gives the same table when the reduction is
 order-independent, which is what makes streaming redelivery harmless.
+
+``replace_keyed`` is the cheaper variant for streams whose micro-batches carry
+the complete new rows of every key they touch: the batch's keys replace the
+stored rows of those keys.  Micro-batches are applied in order and a replayed
+batch carries the same rows, so replacement is idempotent too.
+
+The bucket count is a parameter: pick it so a bucket stays a comfortable task
+size, since one task writes each bucket.
 """
 
 from __future__ import annotations
@@ -21,7 +29,7 @@ from pyspark.sql import functions as F
 from roost.sources.sinks import fresh_work_path
 
 BUCKET = "_bucket"
-DEFAULT_BUCKETS = 64
+DEFAULT_BUCKETS = 16
 
 
 def bucket_of(key: Sequence[str], buckets: int) -> F.Column:
@@ -56,6 +64,17 @@ def touched_buckets(batch: DataFrame, key: Sequence[str], buckets: int = DEFAULT
     return [r[0] for r in batch.select(bucket_of(key, buckets).alias(BUCKET)).distinct().collect()]
 
 
+def _write_buckets(rows: DataFrame, path: str) -> None:
+    """Replace the buckets present in ``rows`` (one writer per bucket)."""
+    (
+        rows.repartition(BUCKET)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET)
+        .parquet(path)
+    )
+
+
 def merge_keyed(
     spark: SparkSession,
     path: str,
@@ -64,6 +83,7 @@ def merge_keyed(
     combine: Callable[[DataFrame], DataFrame],
     buckets: int = DEFAULT_BUCKETS,
     bucket_key: Sequence[str] | None = None,
+    existing_marker: str | None = None,
 ) -> DataFrame:
     """Merge a batch into the keyed table at ``path`` and return the table.
 
@@ -76,25 +96,66 @@ def merge_keyed(
     """
     bucket_key = list(bucket_key or key)
     current = read_keyed(spark, path)
-    touched = touched_buckets(batch, bucket_key, buckets)
-    if not touched:
-        return current if current is not None else batch.limit(0)
-    rows = batch
-    if current is not None:
-        existing = current.where(F.col(BUCKET).isin(touched)).drop(BUCKET)
-        rows = existing.unionByName(batch, allowMissingColumns=False)
-    merged = combine(rows).withColumn(BUCKET, bucket_of(bucket_key, buckets))
-    staging = fresh_work_path(spark, "merge-staging")
-    merged.write.mode("overwrite").parquet(staging)
+    # The batch is read twice (bucket ids, then rows); keep it for the merge
+    # unless the caller already does.
+    cached_here = not batch.is_cached
+    if cached_here:
+        batch = batch.persist()
     try:
-        (
-            spark.read.parquet(staging)
-            .repartition(BUCKET)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(path)
-        )
+        touched = touched_buckets(batch, bucket_key, buckets)
+        if not touched:
+            return current if current is not None else batch.limit(0)
+        if current is None:
+            _write_buckets(combine(batch).withColumn(BUCKET, bucket_of(bucket_key, buckets)), path)
+            return spark.read.parquet(path)
+        existing = current.where(F.col(BUCKET).isin(touched)).drop(BUCKET)
+        if existing_marker:
+            existing = existing.withColumn(existing_marker, F.lit(False))
+        merged = combine(existing.unionByName(batch)).withColumn(BUCKET, bucket_of(bucket_key, buckets))
+        staging = fresh_work_path(spark, "merge-staging")
+        merged.write.mode("overwrite").parquet(staging)
+        try:
+            _write_buckets(spark.read.parquet(staging), path)
+        finally:
+            _delete(spark, staging)
     finally:
-        _delete(spark, staging)
+        if cached_here:
+            batch.unpersist()
     return spark.read.parquet(path)
+
+
+def replace_keyed(
+    spark: SparkSession,
+    path: str,
+    batch: DataFrame,
+    key: Sequence[str],
+    buckets: int = DEFAULT_BUCKETS,
+    bucket_key: Sequence[str] | None = None,
+) -> DataFrame:
+    """Replace the stored rows of every key in ``batch`` with the batch's rows.
+
+    Keys compare NULL-safely.  All rows of a key are replaced, so a key may
+    own several rows (for example repeated host rows of a summary).
+    """
+    key = list(key)
+
+    def combine(rows: DataFrame) -> DataFrame:
+        fresh = rows.where(F.col("_from_batch"))
+        keys = fresh.select(*[F.col(k).alias(f"_k_{k}") for k in key]).distinct()
+        cond = None
+        for k in key:
+            c = F.col(k).eqNullSafe(F.col(f"_k_{k}"))
+            cond = c if cond is None else cond & c
+        kept = rows.where(~F.col("_from_batch")).join(keys, cond, "left_anti")
+        return kept.unionByName(fresh).drop("_from_batch")
+
+    return merge_keyed(
+        spark,
+        path,
+        batch.withColumn("_from_batch", F.lit(True)),
+        key,
+        combine,
+        buckets,
+        bucket_key,
+        existing_marker="_from_batch",
+    )

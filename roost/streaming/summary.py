@@ -11,14 +11,16 @@ stream.  The job:
    the review metrics of the touched hosts only from that table, and replaces
    those hosts' rows in the summary table.
 
-Every merged value is a running total that only grows with the number of
-rows seen, and each merge keeps the largest, so a micro-batch replayed after a
-restart changes nothing.  Distinct review keys are counted exactly.
+Micro-batches are applied in order, each carries the complete new rows of the
+keys it touches, and a micro-batch replayed after a restart carries the same
+rows, so replacing those keys' rows is idempotent.  Distinct review keys are
+counted exactly.  All three tables are bucketed by host, so a micro-batch reads
+and rewrites only the buckets of the hosts it touches.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roost.functions import sentiment_score
@@ -27,12 +29,15 @@ from roost.functions.text import NEGATIVE, NEUTRAL, POSITIVE
 from roost.operators import marts
 from roost.operators.staging import stage_reviews
 from roost.plans.models import SNAPSHOT_AS_OF, WarehouseModels
-from roost.sources.keyed import BUCKET, merge_keyed, read_keyed, touched_buckets
+from roost.sources.keyed import BUCKET, read_keyed, replace_keyed, touched_buckets
 from roost.streaming.runner import landing_stream, run_available_now, stream_location
 from roost.plans.warehouse import HOST_SUMMARY_SQL
 
 KEY_GROUP = ["host_id", "review_id"]
-SUMMARY_KEY = ["host_id", "_dim_row"]
+KEY_TOTALS_SCHEMA = (
+    "host_id string, review_id string, _rows_seen bigint, score_sum bigint, score_rows bigint, "
+    "positive_rows bigint, negative_rows bigint, neutral_rows bigint"
+)
 HOST = ["host_id"]
 VERSION = "_rows_seen"
 SUMMARY_COLUMNS = (
@@ -60,21 +65,6 @@ def review_key_totals(review_stream: DataFrame, listings_dim: DataFrame) -> Data
     )
 
 
-def _keep_latest(key: list[str]):
-    """Keep, per key, the row carrying the largest rows-seen version.
-
-    Rows of one key with the same version are recomputed from the same data
-    and therefore equal, so one of them stands for all.
-    """
-
-    def combine(rows: DataFrame) -> DataFrame:
-        w = Window.partitionBy(*key)
-        latest = rows.withColumn("_latest", F.max(VERSION).over(w)).where(F.col(VERSION) == F.col("_latest"))
-        return latest.drop("_latest").dropDuplicates(key)
-
-    return combine
-
-
 def host_review_totals(key_totals: DataFrame) -> DataFrame:
     """Per host review metrics (with a rows-seen version) from per-key totals."""
     per_host = key_totals.groupBy("host_id").agg(
@@ -100,18 +90,7 @@ def host_review_totals(key_totals: DataFrame) -> DataFrame:
 
 
 def _summary_rows(hosts_dim: DataFrame, listing_metrics: DataFrame, review_metrics: DataFrame) -> DataFrame:
-    versions = review_metrics.select(F.col("host_id").alias("_v_host_id"), VERSION)
-    summary = marts.host_summary(hosts_dim, listing_metrics, review_metrics.drop(VERSION), sort=False, keep=["_dim_row"])
-    joined = summary.join(versions, F.col("host_id") == F.col("_v_host_id"), "left")
-    return joined.select(
-        *SUMMARY_COLUMNS, "_dim_row", F.coalesce(F.col(VERSION), F.lit(0)).cast("bigint").alias(VERSION)
-    )
-
-
-def numbered_hosts(hosts_dim: DataFrame) -> DataFrame:
-    """Host dimension rows with a per-host row number, so repeated host ids stay separate rows."""
-    w = Window.partitionBy("host_id").orderBy(*[F.col(c).asc_nulls_first() for c in hosts_dim.columns])
-    return hosts_dim.withColumn("_dim_row", F.row_number().over(w))
+    return marts.host_summary(hosts_dim, listing_metrics, review_metrics.drop(VERSION), sort=False)
 
 
 def host_summary_stream(
@@ -124,52 +103,33 @@ def host_summary_stream(
     models = WarehouseModels(spark, data_dir, as_of)
     source, stream = landing_stream(spark, data_dir, "rated_reviews", max_files_per_trigger)
     location = stream_location(spark, "host_summary_stream", source)
-    keys_path, totals_path, summary_path = (location.child(n) for n in ("review_keys", "host_totals", "summary"))
+    keys_path, summary_path = location.child("review_keys"), location.child("summary")
 
-    hosts_dim = numbered_hosts(models.host_dimension)
-    listing_metrics = models.host_listing_metrics
+    # Hosts and listings are read once when the job starts and kept for its run.
+    hosts_dim = models.host_dimension.persist()
+    listing_metrics = models.host_listing_metrics.persist()
     if read_keyed(spark, summary_path) is None:
-        empty = host_review_totals(
-            spark.createDataFrame([], "host_id string, review_id string, _rows_seen bigint, score_sum bigint, "
-                                  "score_rows bigint, positive_rows bigint, negative_rows bigint, neutral_rows bigint")
-        )
-        merge_keyed(
-            spark,
-            summary_path,
-            _summary_rows(hosts_dim, listing_metrics, empty),
-            SUMMARY_KEY,
-            _keep_latest(SUMMARY_KEY),
-            bucket_key=HOST,
-        )
+        no_reviews = host_review_totals(spark.createDataFrame([], KEY_TOTALS_SCHEMA))
+        replace_keyed(spark, summary_path, _summary_rows(hosts_dim, listing_metrics, no_reviews), HOST)
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
         batch = batch.persist()
         session = batch.sparkSession
-        # Every table is bucketed by host, so the touched hosts' rows sit in the
-        # touched buckets and the reads below prune to them.
         buckets = touched_buckets(batch, HOST)
         touched = batch.select("host_id").distinct()
-        keys = merge_keyed(session, keys_path, batch, KEY_GROUP, _keep_latest(KEY_GROUP), bucket_key=HOST)
+        keys = replace_keyed(session, keys_path, batch, KEY_GROUP, bucket_key=HOST)
         touched_keys = keys.where(F.col(BUCKET).isin(buckets)).drop(BUCKET).join(touched, "host_id", "left_semi")
-        stored_totals = merge_keyed(
-            session, totals_path, host_review_totals(touched_keys), HOST, _keep_latest(HOST), bucket_key=HOST
-        )
-        touched_totals = stored_totals.where(F.col(BUCKET).isin(buckets)).drop(BUCKET).join(
-            touched, "host_id", "left_semi"
-        )
+        totals = host_review_totals(touched_keys)
         touched_hosts = hosts_dim.join(touched, "host_id", "left_semi")
-        merge_keyed(
-            session,
-            summary_path,
-            _summary_rows(touched_hosts, listing_metrics, touched_totals),
-            SUMMARY_KEY,
-            _keep_latest(SUMMARY_KEY),
-            bucket_key=HOST,
-        )
+        replace_keyed(session, summary_path, _summary_rows(touched_hosts, listing_metrics, totals), HOST)
         batch.unpersist()
 
     writer = review_key_totals(stream, models.listing_dimension).writeStream.outputMode("update").foreachBatch(merge)
-    run_available_now(writer, location.checkpoint)
+    try:
+        run_available_now(writer, location.checkpoint)
+    finally:
+        hosts_dim.unpersist()
+        listing_metrics.unpersist()
     current = spark.read.parquet(summary_path).select(*SUMMARY_COLUMNS)
     return current.orderBy(F.col("host_id").asc_nulls_last())
 
