@@ -36,6 +36,34 @@ def latest_versions(df: DataFrame, key: str = "id", order: Sequence[str] = ("upd
     return chosen.select(*[F.col(key) if c == key else F.col(f"_v.{c}").alias(c) for c in df.columns])
 
 
+def next_in_key(df: DataFrame, key: str, order: str, out: str, slice_unit: str = "day") -> DataFrame:
+    """Add ``out`` = the next greater ``order`` value of the same key (NULL for the last).
+
+    ``order`` must be unique within a key.  A plain window partitioned by key
+    would send every row of a hot key to one task, so the rows are sliced by
+    ``slice_unit`` of the timestamp: the next value is looked up inside each
+    (key, slice) window, and the last row of a slice takes the first value of
+    the key's next non-empty slice from a small per-slice table (one row per
+    key and slice).
+    """
+    sliced = df.withColumn("_slice", F.date_trunc(slice_unit, F.col(order)))
+    inside = Window.partitionBy(key, "_slice").orderBy(F.col(order))
+    local = sliced.withColumn("_local_next", F.lead(order).over(inside))
+    slices = sliced.groupBy(key, "_slice").agg(F.min(order).alias("_slice_first"))
+    across = Window.partitionBy(key).orderBy(F.col("_slice"))
+    following = slices.select(
+        F.col(key).alias("_s_key"),
+        F.col("_slice").alias("_s_slice"),
+        F.lead("_slice_first").over(across).alias("_next_slice_first"),
+    )
+    joined = local.join(
+        following, (F.col(key) == F.col("_s_key")) & (F.col("_slice") == F.col("_s_slice")), "left"
+    )
+    return joined.withColumn(out, F.coalesce(F.col("_local_next"), F.col("_next_slice_first"))).drop(
+        "_slice", "_local_next", "_s_key", "_s_slice", "_next_slice_first"
+    )
+
+
 def version_history(
     hosts: DataFrame,
     key: str = "id",
@@ -47,7 +75,6 @@ def version_history(
     Rows need a key and a ``valid_from`` time; rows sharing both collapse to
     one version chosen as the merge does.  ``valid_to`` is the next later
     version's start (NULL for the latest), and ``is_current`` marks the latest.
-    The window is partitioned by host, whose version count stays small.
     """
     usable = hosts.where(F.col(key).isNotNull() & F.col(valid_from).isNotNull())
     ranked = [c for c in version_order(usable, key, (valid_from, *tie_order)) if c != valid_from]
@@ -56,8 +83,7 @@ def version_history(
         .agg(F.max(F.struct(*[F.col(c) for c in ranked])).alias("_v"))
         .select(key, valid_from, *[F.col(f"_v.{c}").alias(c) for c in ranked])
     )
-    w = Window.partitionBy(key).orderBy(F.col(valid_from))
-    with_next = collapsed.withColumn("valid_to", F.lead(valid_from).over(w))
+    with_next = next_in_key(collapsed, key, valid_from, "valid_to")
     return with_next.select(
         F.col(key).alias("host_id"),
         "name",

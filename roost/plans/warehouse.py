@@ -103,9 +103,12 @@ def room_type_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.room_type_price_stats(_models(spark, data_dir).stage_listings)
 
 
-def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole warehouse build (market new_york, base calendar rules); returns the published host summary."""
-    built = build_warehouse(spark, data_dir)
+def gold_refresh(spark: SparkSession, data_dir: str, market: str = "new_york", profile: str = "base") -> DataFrame:
+    """Whole warehouse build; returns the published host summary.
+
+    ``market`` picks the approval policy and ``profile`` the calendar rules.
+    """
+    built = build_warehouse(spark, data_dir, market=market, profile=profile)
     return built["host_summary"].orderBy(F.col("host_id").asc_nulls_last())
 
 

@@ -65,9 +65,14 @@ def touched_buckets(batch: DataFrame, key: Sequence[str], buckets: int = DEFAULT
 
 
 def _write_buckets(rows: DataFrame, path: str) -> None:
-    """Replace the buckets present in ``rows`` (one writer per bucket)."""
+    """Replace the buckets present in ``rows``.
+
+    Rows are rebalanced by bucket: adaptive execution groups each bucket in
+    as few tasks as possible but splits a bucket that a hot key makes too
+    large, and coalesces small ones.
+    """
     (
-        rows.repartition(BUCKET)
+        rows.hint("rebalance", BUCKET)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)

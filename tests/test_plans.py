@@ -114,3 +114,19 @@ def test_quality_report_has_every_declared_check(spark):
     assert len(report) == 43
     failing = {(r.table_name, r.column_name, r.check_kind) for r in report if r.status == "fail"}
     assert ("literal_union", "id", "not_null") in failing
+
+
+def test_next_in_key_across_slices_matches_a_plain_window(spark):
+    import datetime as dt
+
+    from pyspark.sql import Window
+
+    from roost.operators.versions import next_in_key
+
+    # Made-up versions: one busy key with several per day over many days, one quiet key.
+    rows = [("hot", dt.datetime(2024, 1, 1) + dt.timedelta(hours=7 * i)) for i in range(300)]
+    rows += [("quiet", dt.datetime(2023, 5, 1)), ("quiet", dt.datetime(2025, 5, 1))]
+    df = spark.createDataFrame(rows, "id string, t timestamp")
+    got = next_in_key(df, "id", "t", "nxt").select("id", "t", "nxt").collect()
+    expected = df.withColumn("nxt", F.lead("t").over(Window.partitionBy("id").orderBy("t"))).collect()
+    assert_same_rows(got, expected)
