@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roost.functions import money_to_decimal
+
 
 def version_order(df: DataFrame, key: str, order: Sequence[str]) -> list[str]:
     """Ordering columns then every further column in table order (key excluded)."""
@@ -64,34 +66,66 @@ def next_in_key(df: DataFrame, key: str, order: str, out: str, slice_unit: str =
     )
 
 
-def version_history(
-    hosts: DataFrame,
+def version_intervals(
+    rows: DataFrame,
     key: str = "id",
     valid_from: str = "updated_at",
     tie_order: Sequence[str] = ("created_at",),
 ) -> DataFrame:
-    """Host versions with validity intervals.
+    """One row per (key, valid_from) version with ``valid_to`` and ``is_current``.
 
     Rows need a key and a ``valid_from`` time; rows sharing both collapse to
-    one version chosen as the merge does.  ``valid_to`` is the next later
-    version's start (NULL for the latest), and ``is_current`` marks the latest.
+    one version, chosen by ``tie_order`` and then the other columns in table
+    order (NULL lowest), as the newest-version merge chooses.  ``valid_to`` is
+    the next later version's start (NULL for the latest).  Output columns:
+    the input's columns with ``valid_from`` kept under its own name, then
+    ``valid_to`` and ``is_current``.
     """
-    usable = hosts.where(F.col(key).isNotNull() & F.col(valid_from).isNotNull())
+    usable = rows.where(F.col(key).isNotNull() & F.col(valid_from).isNotNull())
     ranked = [c for c in version_order(usable, key, (valid_from, *tie_order)) if c != valid_from]
     collapsed = (
         usable.groupBy(key, valid_from)
         .agg(F.max(F.struct(*[F.col(c) for c in ranked])).alias("_v"))
-        .select(key, valid_from, *[F.col(f"_v.{c}").alias(c) for c in ranked])
+        .select(*[F.col(c) if c in (key, valid_from) else F.col(f"_v.{c}").alias(c) for c in rows.columns])
     )
     with_next = next_in_key(collapsed, key, valid_from, "valid_to")
-    return with_next.select(
+    return with_next.withColumn("is_current", F.col("valid_to").isNull())
+
+
+def version_history(
+    hosts: DataFrame,
+    key: str = "id",
+    valid_from: str = "updated_at",
+    tie_order: Sequence[str] = ("created_at",),
+) -> DataFrame:
+    """Host versions with validity intervals: raw name and flag, creation time, valid_from/valid_to."""
+    intervals = version_intervals(hosts, key, valid_from, tie_order)
+    return intervals.select(
         F.col(key).alias("host_id"),
         "name",
         "is_superhost",
         "created_at",
         F.col(valid_from).alias("valid_from"),
         "valid_to",
-        F.col("valid_to").isNull().alias("is_current"),
+        "is_current",
+    )
+
+
+def listing_price_history(listings: DataFrame) -> DataFrame:
+    """Listing price versions with validity intervals.
+
+    One row per listing id and ``updated_at``: the raw price text, the staged
+    two-place price, the version's start and end and whether it is current,
+    so "what did this listing cost on a date" is a range lookup.
+    """
+    intervals = version_intervals(listings, "id", "updated_at", ("created_at",))
+    return intervals.select(
+        F.col("id").alias("listing_id"),
+        "price",
+        money_to_decimal("price").alias("price_usd"),
+        F.col("updated_at").alias("valid_from"),
+        "valid_to",
+        "is_current",
     )
 
 

@@ -155,6 +155,11 @@ def listings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_listings(spark, fresh_work_path(spark, "current-listings"), read_listings(spark, data_dir))
 
 
+def listing_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price versions of every listing with validity intervals, from all landing listing rows."""
+    return versions.listing_price_history(read_listings(spark, data_dir))
+
+
 def host_history_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a host history table with validity intervals from all landing host rows."""
     return merge_host_history(spark, fresh_work_path(spark, "host-history"), read_hosts(spark, data_dir))
@@ -296,3 +301,20 @@ SELECT id, listing_id, "date", reason FROM (
               CASE WHEN "date" IS NULL OR regexp_matches("date", '^\\s*$') THEN 'missing_date' ELSE 'bad_date' END
             END AS reason
   FROM reviews) WHERE reason IS NOT NULL"""
+LISTING_PRICE_HISTORY_SQL = """
+WITH versions AS (
+  SELECT * EXCLUDE (_rn) FROM (
+    SELECT id, price, updated_at,
+           row_number() OVER (PARTITION BY id, updated_at
+                              ORDER BY created_at DESC NULLS LAST, listing_url DESC NULLS LAST,
+                                       name DESC NULLS LAST, room_type DESC NULLS LAST,
+                                       minimum_nights DESC NULLS LAST, price DESC NULLS LAST,
+                                       host_id DESC NULLS LAST) AS _rn
+    FROM listings WHERE id IS NOT NULL AND updated_at IS NOT NULL) WHERE _rn = 1),
+chained AS (SELECT *, lead(updated_at) OVER (PARTITION BY id ORDER BY updated_at) AS next_from FROM versions)
+SELECT id AS listing_id, price,
+       TRY_CAST(round(TRY_CAST(trim(replace(replace(price, '$', ''), ',', '')) AS DECIMAL(38,10)), 2)
+                AS DECIMAL(10,2)) AS price_usd,
+       timezone('UTC', updated_at) AS valid_from, timezone('UTC', next_from) AS valid_to,
+       next_from IS NULL AS is_current
+FROM chained"""
