@@ -8,7 +8,7 @@ Catalyst plan, and Spark reuses identical exchanges across its branches.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,31 +25,38 @@ SNAPSHOT_AS_OF = "2026-07-01"
 
 @dataclass
 class WarehouseModels:
+    """Models over the tables of ``data_dir``, or over given source DataFrames."""
+
     spark: SparkSession
     data_dir: str
     as_of: AsOf = SNAPSHOT_AS_OF
     profile: str | UnavailabilityProfile = "base"
+    sources: dict[str, DataFrame] = field(default_factory=dict)
+
+    def _source(self, table: str) -> DataFrame:
+        given = self.sources.get(table)
+        return given if given is not None else landing.read_table(self.spark, self.data_dir, table)
 
     # -- sources -----------------------------------------------------------
     @cached_property
     def hosts(self) -> DataFrame:
-        return landing.read_hosts(self.spark, self.data_dir)
+        return self._source("hosts")
 
     @cached_property
     def listings(self) -> DataFrame:
-        return landing.read_listings(self.spark, self.data_dir)
+        return self._source("listings")
 
     @cached_property
     def rated_reviews(self) -> DataFrame:
-        return landing.read_rated_reviews(self.spark, self.data_dir)
+        return self._source("rated_reviews")
 
     @cached_property
     def availability(self) -> DataFrame:
-        return landing.read_availability(self.spark, self.data_dir)
+        return self._source("availability")
 
     @cached_property
     def listing_scores(self) -> DataFrame:
-        return landing.read_listing_scores(self.spark, self.data_dir)
+        return self._source("listing_scores")
 
     # -- staging -----------------------------------------------------------
     @cached_property
@@ -107,9 +114,8 @@ def models_from_tables(
     as_of: AsOf = SNAPSHOT_AS_OF,
 ) -> WarehouseModels:
     """Models over given source DataFrames instead of a data folder."""
-    models = WarehouseModels(spark, "", as_of)
-    models.__dict__.update(hosts=hosts, listings=listings, rated_reviews=rated_reviews)
-    return models
+    sources = {"hosts": hosts, "listings": listings, "rated_reviews": rated_reviews}
+    return WarehouseModels(spark, "", as_of, sources=sources)
 
 
 # ---------------------------------------------------------------------------

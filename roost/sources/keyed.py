@@ -26,6 +26,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roost.sources.paths import delete_own_path, path_exists
 from roost.sources.sinks import fresh_work_path
 
 BUCKET = "_bucket"
@@ -37,16 +38,9 @@ def bucket_of(key: Sequence[str], buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int")
 
 
-def _filesystem(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
 def read_keyed(spark: SparkSession, path: str) -> DataFrame | None:
     """The current rows of a keyed table, or None when it does not exist yet."""
-    hadoop_path, fs = _filesystem(spark, path)
-    if not fs.exists(hadoop_path):
+    if not path_exists(spark, path):
         return None
     try:
         return spark.read.parquet(path)
@@ -54,11 +48,6 @@ def read_keyed(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def _delete(spark: SparkSession, path: str) -> None:
-    hadoop_path, fs = _filesystem(spark, path)
-    fs.delete(hadoop_path, True)
-
-
 def touched_buckets(batch: DataFrame, key: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> list[int]:
     """Ids of the buckets a batch's keys fall in: at most ``buckets`` integers."""
     return [r[0] for r in batch.select(bucket_of(key, buckets).alias(BUCKET)).distinct().collect()]
@@ -122,7 +111,7 @@ def merge_keyed(
         try:
             _write_buckets(spark.read.parquet(staging), path)
         finally:
-            _delete(spark, staging)
+            delete_own_path(spark, staging)
     finally:
         if cached_here:
             batch.unpersist()

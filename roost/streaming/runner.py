@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from roost.schemas import SCHEMAS
 from roost.sources.landing import table_path
+from roost.sources.paths import is_directory
 from roost.sources.sinks import work_path
 
 
@@ -48,15 +49,6 @@ def stream_location(spark: SparkSession, job: str, source: str) -> StreamLocatio
     return StreamLocation(work_path(spark, "streams", job, digest))
 
 
-def _is_directory(spark: SparkSession, path: str) -> bool:
-    if "://" not in path and not path.startswith("file:"):
-        return os.path.isdir(path)
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
-
-
 def read_table_stream(
     spark: SparkSession,
     source: str,
@@ -71,7 +63,7 @@ def read_table_stream(
     reader = spark.readStream.schema(schema).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if _is_directory(spark, source):
+    if is_directory(spark, source):
         return reader.load(source)
     folder, name = os.path.split(source.rstrip("/"))
     return reader.option("pathGlobFilter", name).load(folder)
