@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roost.functions import month_start
-from roost.operators.rules import BASE_PROFILE, CLIENT_PROFILES, profile_for, unavailability_reason
+from roost.operators.rules import BASE_PROFILE, CLIENT_PROFILES, reason_from_matches, shared_rule_matches
 
 
 def _blocked(staged: DataFrame) -> DataFrame:
@@ -98,14 +98,17 @@ def availability_conflicts(availability: DataFrame) -> DataFrame:
 def profile_reason_shift(availability: DataFrame, profiles: Iterable[str] = CLIENT_PROFILES) -> DataFrame:
     """How each client profile changes reasons against the base rules, per reason pair.
 
-    Every profile's reason is computed in one projection of one scan, then
-    unpivoted; only rows whose reasons differ are grouped and counted.
+    Each distinct rule is matched once per row (profiles share most rules),
+    every profile's reason is derived from those matches in one projection of
+    one scan, then unpivoted; only rows whose reasons differ are grouped and
+    counted.
     """
     profiles = tuple(profiles)
-    notes = F.col("notes")
-    reasons = availability.select(
-        unavailability_reason(notes, BASE_PROFILE).alias("base_reason"),
-        *[unavailability_reason(notes, profile_for(p)).alias(f"_r_{p}") for p in profiles],
+    match_columns, names = shared_rule_matches(F.col("notes"), (BASE_PROFILE, *profiles))
+    matched = availability.select(*match_columns)
+    reasons = matched.select(
+        reason_from_matches(BASE_PROFILE, names).alias("base_reason"),
+        *[reason_from_matches(p, names).alias(f"_r_{p}") for p in profiles],
     )
     pairs = reasons.select(
         "base_reason",

@@ -278,3 +278,31 @@ def unavailability_reason(notes: Column, profile: str | UnavailabilityProfile =
     if chain is None:
         return F.lit(rules.fallback)
     return chain.otherwise(F.lit(rules.fallback))
+
+
+def shared_rule_matches(notes: Column, profiles) -> tuple[list[Column], dict[ReasonRule, str]]:
+    """One boolean column per distinct rule of the given profiles, and each rule's column name.
+
+    Profiles share most rules, so when several profiles classify the same
+    notes, each distinct rule's patterns are matched once and every profile
+    reads the shared results (see ``reason_from_matches``).
+    """
+    lowered = F.lower(notes)
+    names: dict[ReasonRule, str] = {}
+    columns = []
+    for profile in profiles:
+        for rule in profile_for(profile).rules:
+            if rule not in names:
+                names[rule] = f"_rule_{len(names)}"
+                columns.append(F.coalesce(matches_any(lowered, rule.patterns), F.lit(False)).alias(names[rule]))
+    return columns, names
+
+
+def reason_from_matches(profile: str | UnavailabilityProfile, names: dict[ReasonRule, str]) -> Column:
+    """A profile's reason from precomputed rule-match columns (first true rule wins)."""
+    rules = profile_for(profile)
+    chain = None
+    for rule in rules.rules:
+        test = F.col(names[rule])
+        chain = F.when(test, F.lit(rule.reason)) if chain is None else chain.when(test, F.lit(rule.reason))
+    return F.lit(rules.fallback) if chain is None else chain.otherwise(F.lit(rules.fallback))

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from roost import STATE_VERSION
 from roost.schemas import SCHEMAS
 from roost.sources.landing import table_path
 from roost.sources.paths import is_directory
@@ -44,8 +45,8 @@ class StreamLocation:
 
 
 def stream_location(spark: SparkSession, job: str, source: str) -> StreamLocation:
-    """Stable location of a job's state for a given source path."""
-    digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
+    """Stable location of a job's state for a given source path and state version."""
+    digest = hashlib.sha1(f"{STATE_VERSION}:{source}".encode("utf-8")).hexdigest()[:16]
     return StreamLocation(work_path(spark, "streams", job, digest))
 
 
