@@ -43,7 +43,7 @@ def lenient_flag(c: Column | str) -> Column:
 def strict_flag(c: Column | str) -> Column:
     """True only for 't' after trimming spaces and lower-casing; else false.
 
-    'true' gives false on purpose: the warehouse contract stores flags as t/f.
+    'true' gives false on purpose: the warehouse layout stores flags as t/f.
     """
     return F.coalesce(F.lower(F.trim(_col(c))) == F.lit("t"), F.lit(False))
 

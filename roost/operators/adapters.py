@@ -1,4 +1,4 @@
-"""Adapters from cleaned tables back to the warehouse source contract.
+"""Adapters from cleaned tables back to the warehouse source layout.
 
 The cleaning job renames columns and types flags, prices and dates; the
 warehouse models read the raw source names and text.  These projections let

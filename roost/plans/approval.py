@@ -71,7 +71,7 @@ def market_approval_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return approval.market_approval_rates(m.listing_dimension, approval.scores_as_review_stats(m.listing_scores))
 
 
-# -- reference SQL (DuckDB) -----------------------------------------------------
+# -- expected-result SQL (DuckDB) -----------------------------------------------------
 
 
 def _sql_list(values) -> str:

@@ -78,7 +78,7 @@ def profile_reason_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     return calendar.profile_reason_shift(read_availability(spark, data_dir))
 
 
-# -- reference SQL (DuckDB) -----------------------------------------------------
+# -- expected-result SQL (DuckDB) -----------------------------------------------------
 
 
 def reason_sql(profile: UnavailabilityProfile, notes: str = "notes") -> str:

@@ -154,7 +154,7 @@ def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.source_freshness(tables, LOADED_AT, as_of)
 
 
-# -- reference SQL (DuckDB) -----------------------------------------------------
+# -- expected-result SQL (DuckDB) -----------------------------------------------------
 
 _LABELS_SQL = "'positive', 'negative', 'neutral'"
 

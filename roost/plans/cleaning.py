@@ -58,22 +58,22 @@ def silver_refresh(spark: SparkSession, data_dir: str, writers: int | None = DEF
 
 
 def adapt_hosts_to_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned hosts turned back into the source hosts contract."""
+    """Cleaned hosts turned back into the source hosts layout."""
     return adapters.adapt_hosts(cleaning.clean_hosts(read_hosts(spark, data_dir)))
 
 
 def adapt_listings_to_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned listings turned back into the source listings contract."""
+    """Cleaned listings turned back into the source listings layout."""
     return adapters.adapt_listings(cleaning.clean_listings(read_listings(spark, data_dir)))
 
 
 def adapt_reviews_to_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned reviews turned into the source reviews contract."""
+    """Cleaned reviews turned into the source reviews layout."""
     return adapters.adapt_reviews(cleaning.clean_reviews(read_reviews(spark, data_dir)))
 
 
 def chained_host_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean, write the cleaned tables, adapt them to the source contract and build the host summary.
+    """Clean, write the cleaned tables, adapt them to the source layout and build the host summary.
 
     The warehouse models over the adapted tables are published with a
     ``chained_`` prefix so they never overwrite the warehouse's own models.
@@ -165,7 +165,7 @@ def host_history_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_host_history(spark, fresh_work_path(spark, "host-history"), read_hosts(spark, data_dir))
 
 
-# -- reference SQL (DuckDB) -----------------------------------------------------
+# -- expected-result SQL (DuckDB) -----------------------------------------------------
 
 _WS = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
 _PLAIN_DECIMAL = r"'^\s*[+-]?(\d+\.?\d*|\.\d+)\s*$'"

@@ -119,7 +119,7 @@ def models_from_tables(
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the warehouse models, used by the tests as an
+# Expected-result SQL (DuckDB) for the warehouse models, used by the tests as an
 # independent statement of what each model returns.  Tables are views named
 # after the source tables; timestamps are compared as UTC wall-clock times.
 # ---------------------------------------------------------------------------

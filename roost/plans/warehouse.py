@@ -112,7 +112,7 @@ def gold_refresh(spark: SparkSession, data_dir: str, market: str = "new_york", p
     return built["host_summary"].orderBy(F.col("host_id").asc_nulls_last())
 
 
-# -- reference SQL (DuckDB) -----------------------------------------------------
+# -- expected-result SQL (DuckDB) -----------------------------------------------------
 
 _W = f"WITH {WAREHOUSE_CTES_SQL}\n"
 

@@ -1,4 +1,4 @@
-"""Fixed schemas of the landing and source contracts.
+"""Fixed schemas of the landing and source layouts.
 
 Landing tables are read under these schemas, never inferred: a missing column
 reads as NULL and a physical type mismatch fails fast instead of silently
@@ -41,7 +41,7 @@ LANDING_REVIEWS = T.StructType(
     ]
 )
 
-# Source (warehouse) contracts.  Hosts and listings share the landing layout.
+# Source (warehouse) layouts.  Hosts and listings share the landing layout.
 SOURCE_HOSTS = LANDING_HOSTS
 SOURCE_LISTINGS = LANDING_LISTINGS
 

@@ -70,7 +70,7 @@ def availability_stream_reason_counts(
     return read_or_empty(spark, location.table, REASON_COUNT_SCHEMA).drop(BUCKET)
 
 
-# -- reference SQL (DuckDB): a stream's final table equals the batch result -------
+# -- expected-result SQL (DuckDB): a stream's final table equals the batch result -------
 
 AVAILABILITY_STREAM_CLASSIFICATION_SQL = STAGE_AVAILABILITY_SQL
 AVAILABILITY_STREAM_REASON_COUNTS_SQL = AVAILABILITY_REASON_COUNTS_SQL

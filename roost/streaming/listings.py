@@ -34,6 +34,6 @@ def listings_upsert_stream(spark: SparkSession, data_dir: str, max_files_per_tri
     return clean_listings(current.drop(BUCKET))
 
 
-# -- reference SQL (DuckDB): the stream's final table equals the batch merge ------
+# -- expected-result SQL (DuckDB): the stream's final table equals the batch merge ------
 
 LISTINGS_UPSERT_STREAM_SQL = LISTINGS_UPSERT_SQL

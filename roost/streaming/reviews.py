@@ -107,7 +107,7 @@ def daily_sentiment_stream_watermark(
     return read_or_empty(spark, location.table, DAILY_SCHEMA).drop(BUCKET)
 
 
-# -- reference SQL (DuckDB): a stream's final table equals the batch result -------
+# -- expected-result SQL (DuckDB): a stream's final table equals the batch result -------
 
 REVIEW_STREAM_CLEANING_SQL = CLEAN_REVIEWS_SQL
 REVIEW_STREAM_DEDUP_SQL = "SELECT DISTINCT * FROM reviews"

@@ -134,6 +134,6 @@ def host_summary_stream(
     return current.orderBy(F.col("host_id").asc_nulls_last())
 
 
-# -- reference SQL (DuckDB): the maintained table equals the batch summary --------
+# -- expected-result SQL (DuckDB): the maintained table equals the batch summary --------
 
 HOST_SUMMARY_STREAM_SQL = HOST_SUMMARY_SQL

@@ -1,4 +1,4 @@
-"""Each query against its reference SQL, on the small and the odd data folders."""
+"""Each query against its expected-result SQL, on the small and the odd data folders."""
 
 from __future__ import annotations
 
@@ -117,7 +117,7 @@ FOLDERS = ("sf0.001", "odd")
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(spark, name, folder):
+def test_query_matches_expected_sql(spark, name, folder):
     job, sql = CASES[name]
     path = data_dir(folder)
     result = job(spark, path)
