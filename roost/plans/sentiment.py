@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from roost.operators import sentiment_model as sm
 from roost.sources import fresh_work_path, publish_table, read_rated_reviews, read_reviews
+from roost.sources.landing import spread_for_compute
 
 MODEL_NAME = "review_sentiment_model"
 
@@ -18,7 +19,7 @@ def train_and_store(spark: SparkSession, data_dir: str, model_path: str) -> Data
     The accuracy table (model beside keyword rule) is also stored as
     ``sentiment_model_accuracy``.
     """
-    labelled = sm.labelled_reviews(read_rated_reviews(spark, data_dir)).persist()
+    labelled = spread_for_compute(sm.labelled_reviews(read_rated_reviews(spark, data_dir))).persist()
     try:
         model = sm.train(labelled)
         model.write().save(model_path)
@@ -30,7 +31,7 @@ def train_and_store(spark: SparkSession, data_dir: str, model_path: str) -> Data
 def score_reviews(spark: SparkSession, data_dir: str, model_path: str) -> DataFrame:
     """Label every landing review that has a comment with the stored model."""
     model = PipelineModel.load(model_path)
-    reviews = read_reviews(spark, data_dir).where(F.col("comments").isNotNull())
+    reviews = spread_for_compute(read_reviews(spark, data_dir).where(F.col("comments").isNotNull()))
     scored = sm.predict(model, reviews)
     return scored.select(F.col("id").alias("review_id"), "listing_id", "predicted_sentiment")
 
