@@ -94,3 +94,60 @@ def review_dropout_audit(rated_reviews: DataFrame, listings: DataFrame, hosts: D
             F.array(*[F.struct(F.lit(s).alias("stage"), F.col(s).alias("review_rows")) for s in DROPOUT_STAGES])
         ).alias("r")
     ).select("r.stage", "r.review_rows")
+
+
+def listing_monthly_review_trend(facts: DataFrame) -> DataFrame:
+    """Per listing and month: review rows, the previous calendar month's rows and the change.
+
+    Rows are first counted per (listing, month) with map-side combination, so
+    even a listing holding a large share of reviews becomes one row per month;
+    the previous month is then attached by an equi-join on (listing, month - 1)
+    rather than a window, so no task ever holds a whole listing's history.  A
+    month with no reviews before it gets 0 as the previous count.
+    """
+    monthly = (
+        facts.where(F.col("listing_id").isNotNull())
+        .groupBy("listing_id", month_start("review_date").alias("month"))
+        .agg(F.count(F.lit(1)).alias("review_rows"))
+    )
+    previous = monthly.select(
+        F.col("listing_id").alias("_p_listing"),
+        F.add_months("month", 1).alias("_p_next_month"),
+        F.col("review_rows").alias("_p_rows"),
+    )
+    joined = monthly.join(
+        previous,
+        (F.col("listing_id") == F.col("_p_listing")) & (F.col("month") == F.col("_p_next_month")),
+        "left",
+    )
+    prev_rows = F.coalesce(F.col("_p_rows"), F.lit(0)).cast("bigint")
+    return joined.select(
+        "listing_id",
+        "month",
+        "review_rows",
+        prev_rows.alias("previous_month_rows"),
+        (F.col("review_rows") - prev_rows).alias("change"),
+    )
+
+
+def superhost_changes_by_month(history: DataFrame) -> DataFrame:
+    """Per month: hosts whose new version gained or lost superhost status.
+
+    ``history`` is the host version history (raw flags, valid_from/valid_to).
+    Each version is paired with the version that replaced it by an equi-join
+    on (host, valid_to = valid_from), and flags are read as the cleaning job
+    reads them ('t' or 'true').  A change counts in the month its new version
+    starts.
+    """
+    flagged = history.select("host_id", "valid_from", "valid_to", lenient_flag("is_superhost").alias("_flag"))
+    after = flagged.select(
+        F.col("host_id").alias("_n_host"), F.col("valid_from").alias("_n_from"), F.col("_flag").alias("_n_flag")
+    )
+    pairs = flagged.join(
+        after, (F.col("host_id") == F.col("_n_host")) & (F.col("valid_to") == F.col("_n_from")), "inner"
+    )
+    changes = pairs.where(F.col("_flag") != F.col("_n_flag"))
+    return changes.groupBy(F.to_date(F.date_trunc("month", F.col("_n_from"))).alias("month")).agg(
+        F.count_if(F.col("_n_flag")).alias("became_superhost"),
+        F.count_if(~F.col("_n_flag")).alias("lost_superhost"),
+    )

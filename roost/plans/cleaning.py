@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from roost.operators import adapters, cleaning, marts, quarantine, versions
+from roost.operators import adapters, cleaning, insights, marts, quarantine, versions
 from roost.operators.staging import stage_listings
 from roost.plans.models import SNAPSHOT_AS_OF, models_from_tables, warehouse_ctes_sql
 from roost.sources import fresh_work_path, publish_table, publish_view, read_hosts, read_listings, read_reviews
@@ -160,6 +160,12 @@ def listing_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.listing_price_history(read_listings(spark, data_dir))
 
 
+def superhost_changes_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hosts gaining or losing superhost status per month, from the host version history."""
+    history = versions.version_history(read_hosts(spark, data_dir))
+    return insights.superhost_changes_by_month(history)
+
+
 def host_history_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a host history table with validity intervals from all landing host rows."""
     return merge_host_history(spark, fresh_work_path(spark, "host-history"), read_hosts(spark, data_dir))
@@ -318,3 +324,15 @@ SELECT id AS listing_id, price,
        timezone('UTC', updated_at) AS valid_from, timezone('UTC', next_from) AS valid_to,
        next_from IS NULL AS is_current
 FROM chained"""
+SUPERHOST_CHANGES_BY_MONTH_SQL = f"""
+WITH history AS ({HOST_HISTORY_SNAPSHOT_SQL}),
+flagged AS (
+  SELECT host_id, valid_from, valid_to,
+         coalesce(lower(trim(is_superhost, ' ')) IN ('t', 'true'), false) AS flag
+  FROM history)
+SELECT CAST(date_trunc('month', n.valid_from) AS DATE) AS month,
+       CAST(count_if(n.flag) AS BIGINT) AS became_superhost,
+       CAST(count_if(NOT n.flag) AS BIGINT) AS lost_superhost
+FROM flagged v JOIN flagged n ON n.host_id = v.host_id AND n.valid_from = v.valid_to
+WHERE v.flag <> n.flag
+GROUP BY 1"""

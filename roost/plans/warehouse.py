@@ -98,6 +98,11 @@ def superhost_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def listing_monthly_review_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review rows per listing and month with the change from the month before."""
+    return insights.listing_monthly_review_trend(_models(spark, data_dir).review_facts)
+
+
 def room_type_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price profile per staged room type."""
     return insights.room_type_price_stats(_models(spark, data_dir).stage_listings)
@@ -154,3 +159,11 @@ SELECT room_type, CAST(count(*) AS BIGINT) AS listing_rows, CAST(count(price_usd
        min(price_usd) AS min_price_usd, max(price_usd) AS max_price_usd
 FROM stage_listings GROUP BY room_type"""
 GOLD_REFRESH_SQL = HOST_SUMMARY_SQL
+LISTING_MONTHLY_REVIEW_TREND_SQL = _W + """,
+monthly AS (
+  SELECT listing_id, CAST(date_trunc('month', review_date) AS DATE) AS month, CAST(count(*) AS BIGINT) AS review_rows
+  FROM review_facts WHERE listing_id IS NOT NULL GROUP BY 1, 2)
+SELECT m.listing_id, m.month, m.review_rows, CAST(coalesce(p.review_rows, 0) AS BIGINT) AS previous_month_rows,
+       m.review_rows - coalesce(p.review_rows, 0) AS change
+FROM monthly m LEFT JOIN monthly p
+  ON p.listing_id = m.listing_id AND CAST(p.month + INTERVAL 1 MONTH AS DATE) = m.month"""

@@ -95,6 +95,11 @@ CASES = {
     "listings_upsert": (cleaning.listings_upsert, cleaning.LISTINGS_UPSERT_SQL),
     "host_history_snapshot": (cleaning.host_history_snapshot, cleaning.HOST_HISTORY_SNAPSHOT_SQL),
     "listing_price_history": (cleaning.listing_price_history, cleaning.LISTING_PRICE_HISTORY_SQL),
+    "superhost_changes_by_month": (cleaning.superhost_changes_by_month, cleaning.SUPERHOST_CHANGES_BY_MONTH_SQL),
+    "listing_monthly_review_trend": (
+        warehouse.listing_monthly_review_trend,
+        warehouse.LISTING_MONTHLY_REVIEW_TREND_SQL,
+    ),
     "listing_quarantine": (cleaning.listing_quarantine, cleaning.LISTING_QUARANTINE_SQL),
     "review_date_quarantine": (cleaning.review_date_quarantine, cleaning.REVIEW_DATE_QUARANTINE_SQL),
     "review_stream_cleaning": (reviews_stream.review_stream_cleaning, reviews_stream.REVIEW_STREAM_CLEANING_SQL),
