@@ -8,7 +8,6 @@ through a fixed number of tasks.
 
 from __future__ import annotations
 
-import os
 import uuid
 from collections.abc import Mapping
 
@@ -96,12 +95,3 @@ def write_connector(
     nothing here hard-codes an endpoint or a credential.
     """
     _writer(df, partitions).format(fmt).options(**dict(options)).save()
-
-
-def local_path(path: str) -> str | None:
-    """The local file-system path of a plain or ``file:`` location, else None."""
-    if path.startswith("file:"):
-        return path[len("file:") :].replace("///", "/", 1) if path.startswith("file:///") else path[5:]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)
