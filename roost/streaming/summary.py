@@ -5,17 +5,18 @@ stream.  The job:
 
 1. stages each review and joins it to the (static) listing dimension, giving
    fact rows exactly as the batch review facts;
-2. aggregates fact rows per (host, review key) in the state store and emits
-   the running totals of every group that changed (update mode);
-3. after each micro-batch, merges those groups into a keyed table, recomputes
-   the review metrics of the touched hosts only from that table, and replaces
-   those hosts' rows in the summary table.
-
-Micro-batches are applied in order, each carries the complete new rows of the
-keys it touches, and a micro-batch replayed after a restart carries the same
-rows, so replacing those keys' rows is idempotent.  Distinct review keys are
-counted exactly.  All three tables are bucketed by host, so a micro-batch reads
-and rewrites only the buckets of the hosts it touches.
+2. emits, per micro-batch, every fact row plus the first occurrence of each
+   (host, review key) ever seen -- the state store's deduplication remembers
+   the keys, so a key is "new" exactly once however late a repeat arrives;
+3. folds the micro-batch's per-host deltas (rows, score sums, label counts,
+   new distinct keys) into a per-host totals table and replaces the touched
+   hosts' rows in the summary table.
+
+Exactly once: each host's totals carry the id of the last micro-batch folded
+into them, and a micro-batch replayed after a restart (which re-emits the same
+rows, since the state store rolls back with it) is skipped for hosts that
+already carry its id.  Work per micro-batch grows with the micro-batch and the
+hosts it touches, not with the history: no per-review table is rewritten.
 """
 
 from __future__ import annotations
@@ -29,17 +30,20 @@ from roost.functions.text import NEGATIVE, NEUTRAL, POSITIVE
 from roost.operators import marts
 from roost.operators.staging import stage_reviews
 from roost.plans.models import SNAPSHOT_AS_OF, WarehouseModels
-from roost.sources.keyed import BUCKET, read_keyed, replace_keyed, touched_buckets
+from roost.sources.keyed import BUCKET, merge_keyed, read_keyed, replace_keyed, touched_buckets
 from roost.streaming.runner import landing_stream, run_available_now, stream_location
 from roost.plans.warehouse import HOST_SUMMARY_SQL
 
 KEY_GROUP = ["host_id", "review_id"]
-KEY_TOTALS_SCHEMA = (
-    "host_id string, review_id string, _rows_seen bigint, score_sum bigint, score_rows bigint, "
+HOST = ["host_id"]
+NEW_KEY = "_new_key"
+LAST_BATCH = "_last_batch"
+FROM_BATCH = "_from_batch"
+TOTALS = ("total_reviews_on_listings", "score_sum", "score_rows", "positive_rows", "negative_rows", "neutral_rows")
+TOTALS_SCHEMA = (
+    "host_id string, total_reviews_on_listings bigint, score_sum bigint, score_rows bigint, "
     "positive_rows bigint, negative_rows bigint, neutral_rows bigint"
 )
-HOST = ["host_id"]
-VERSION = "_rows_seen"
 SUMMARY_COLUMNS = (
     "host_id",
     "host_name",
@@ -50,49 +54,79 @@ SUMMARY_COLUMNS = (
 )
 
 
-def review_key_totals(review_stream: DataFrame, listings_dim: DataFrame) -> DataFrame:
-    """Streaming running totals per (host, review key) of the fact rows."""
+def fact_rows_and_new_keys(review_stream: DataFrame, listings_dim: DataFrame) -> DataFrame:
+    """Fact rows of a review stream, plus one extra row per (host, review key) seen for the first time.
+
+    ``_new_key`` marks the extra rows.  The first-occurrence branch keeps every
+    key it has seen in the state store, with no time limit, so distinct review
+    keys are counted exactly across micro-batches and restarts.
+    """
     staged = stage_reviews(review_stream)
     dims = listings_dim.select(F.col("listing_id").alias("_dim_listing_id"), "host_id")
     facts = staged.join(dims, F.col("listing_id") == F.col("_dim_listing_id"), "inner").select(
         "host_id", "review_id", "review_sentiment", sentiment_score("review_sentiment").alias("sentiment_score")
     )
-    return facts.groupBy(*KEY_GROUP).agg(
-        F.count(F.lit(1)).alias(VERSION),
-        F.sum("sentiment_score").cast("bigint").alias("score_sum"),
-        F.count("sentiment_score").alias("score_rows"),
-        *[F.count_if(F.col("review_sentiment") == F.lit(lbl)).alias(f"{lbl}_rows") for lbl in (POSITIVE, NEGATIVE, NEUTRAL)],
+    rows = facts.withColumn(NEW_KEY, F.lit(False))
+    first_seen = facts.dropDuplicates(KEY_GROUP).withColumn(NEW_KEY, F.lit(True))
+    return rows.unionByName(first_seen)
+
+
+def host_deltas(batch: DataFrame) -> DataFrame:
+    """Per host: what one micro-batch adds to the totals."""
+    row = ~F.col(NEW_KEY)
+    score = F.when(row, F.col("sentiment_score"))
+    labels = [
+        F.count_if(row & (F.col("review_sentiment") == F.lit(lbl))).alias(f"{lbl}_rows")
+        for lbl in (POSITIVE, NEGATIVE, NEUTRAL)
+    ]
+    return batch.groupBy("host_id").agg(
+        F.count_if(F.col(NEW_KEY)).alias("total_reviews_on_listings"),
+        F.coalesce(F.sum(score), F.lit(0)).cast("bigint").alias("score_sum"),
+        F.count(score).alias("score_rows"),
+        *labels,
     )
 
 
-def host_review_totals(key_totals: DataFrame) -> DataFrame:
-    """Per host review metrics (with a rows-seen version) from per-key totals."""
-    per_host = key_totals.groupBy("host_id").agg(
-        F.count("review_id").alias("total_reviews_on_listings"),
-        F.sum("score_sum").alias("_score_sum"),
-        F.sum("score_rows").alias("_score_rows"),
-        F.sum(f"{POSITIVE}_rows").alias("total_positive_reviews"),
-        F.sum(f"{NEGATIVE}_rows").alias("total_negative_reviews"),
-        F.sum(f"{NEUTRAL}_rows").alias("total_neutral_reviews"),
-        F.sum(VERSION).alias(VERSION),
-    )
-    return per_host.select(
+def fold_deltas(batch_id: int):
+    """Combine stored totals with one micro-batch's deltas, once per micro-batch."""
+
+    def combine(rows: DataFrame) -> DataFrame:
+        stored, fresh = ~F.col(FROM_BATCH), F.col(FROM_BATCH)
+        grouped = rows.groupBy("host_id").agg(
+            F.max(F.when(stored, F.col(LAST_BATCH))).alias("_applied"),
+            F.count_if(fresh).alias("_has_delta"),
+            *[F.sum(F.when(stored, F.col(c))).alias(f"_old_{c}") for c in TOTALS],
+            *[F.sum(F.when(fresh, F.col(c))).alias(f"_new_{c}") for c in TOTALS],
+        )
+        already = F.col("_applied").isNotNull() & (F.col("_applied") >= F.lit(batch_id))
+        add = (F.col("_has_delta") > 0) & ~already
+        folded = [
+            F.when(add, F.coalesce(F.col(f"_old_{c}"), F.lit(0)) + F.col(f"_new_{c}"))
+            .otherwise(F.col(f"_old_{c}"))
+            .cast("bigint")
+            .alias(c)
+            for c in TOTALS
+        ]
+        last = F.when(add, F.lit(batch_id)).otherwise(F.col("_applied")).cast("bigint").alias(LAST_BATCH)
+        return grouped.select("host_id", *folded, last)
+
+    return combine
+
+
+def review_metrics(totals: DataFrame) -> DataFrame:
+    """Host review metrics, as the batch summary reports them, from running totals."""
+    return totals.select(
         "host_id",
         "total_reviews_on_listings",
-        F.when(F.col("_score_rows") > 0, F.col("_score_sum").cast("double") / F.col("_score_rows")).alias(
+        F.when(F.col("score_rows") > 0, F.col("score_sum").cast("double") / F.col("score_rows")).alias(
             "avg_review_sentiment_score"
         ),
-        "total_positive_reviews",
-        "total_negative_reviews",
-        "total_neutral_reviews",
-        VERSION,
+        F.col("positive_rows").alias("total_positive_reviews"),
+        F.col("negative_rows").alias("total_negative_reviews"),
+        F.col("neutral_rows").alias("total_neutral_reviews"),
     )
 
 
-def _summary_rows(hosts_dim: DataFrame, listing_metrics: DataFrame, review_metrics: DataFrame) -> DataFrame:
-    return marts.host_summary(hosts_dim, listing_metrics, review_metrics.drop(VERSION), sort=False)
-
-
 def host_summary_stream(
     spark: SparkSession,
     data_dir: str,
@@ -103,28 +137,31 @@ def host_summary_stream(
     models = WarehouseModels(spark, data_dir, as_of)
     source, stream = landing_stream(spark, data_dir, "rated_reviews", max_files_per_trigger)
     location = stream_location(spark, "host_summary_stream", source)
-    keys_path, summary_path = location.child("review_keys"), location.child("summary")
+    totals_path, summary_path = location.child("host_totals"), location.child("summary")
 
     # Hosts and listings are read once when the job starts and kept for its run.
     hosts_dim = models.host_dimension.persist()
     listing_metrics = models.host_listing_metrics.persist()
     if read_keyed(spark, summary_path) is None:
-        no_reviews = host_review_totals(spark.createDataFrame([], KEY_TOTALS_SCHEMA))
-        replace_keyed(spark, summary_path, _summary_rows(hosts_dim, listing_metrics, no_reviews), HOST)
+        no_reviews = review_metrics(spark.createDataFrame([], TOTALS_SCHEMA))
+        replace_keyed(spark, summary_path, marts.host_summary(hosts_dim, listing_metrics, no_reviews, sort=False), HOST)
 
-    def merge(batch: DataFrame, _batch_id: int) -> None:
+    def merge(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         session = batch.sparkSession
-        buckets = touched_buckets(batch, HOST)
-        touched = batch.select("host_id").distinct()
-        keys = replace_keyed(session, keys_path, batch, KEY_GROUP, bucket_key=HOST)
-        touched_keys = keys.where(F.col(BUCKET).isin(buckets)).drop(BUCKET).join(touched, "host_id", "left_semi")
-        totals = host_review_totals(touched_keys)
+        deltas = host_deltas(batch).withColumn(LAST_BATCH, F.lit(batch_id).cast("bigint")).withColumn(
+            FROM_BATCH, F.lit(True)
+        )
+        touched = deltas.select("host_id")
+        buckets = touched_buckets(deltas, HOST)
+        totals = merge_keyed(session, totals_path, deltas, HOST, fold_deltas(batch_id), existing_marker=FROM_BATCH)
+        touched_totals = totals.where(F.col(BUCKET).isin(buckets)).drop(BUCKET).join(touched, "host_id", "left_semi")
         touched_hosts = hosts_dim.join(touched, "host_id", "left_semi")
-        replace_keyed(session, summary_path, _summary_rows(touched_hosts, listing_metrics, totals), HOST)
+        rows = marts.host_summary(touched_hosts, listing_metrics, review_metrics(touched_totals), sort=False)
+        replace_keyed(session, summary_path, rows, HOST)
         batch.unpersist()
 
-    writer = review_key_totals(stream, models.listing_dimension).writeStream.outputMode("update").foreachBatch(merge)
+    writer = fact_rows_and_new_keys(stream, models.listing_dimension).writeStream.foreachBatch(merge)
     try:
         run_available_now(writer, location.checkpoint)
     finally:

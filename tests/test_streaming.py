@@ -117,3 +117,27 @@ def test_daily_sentiment_drops_reviews_later_than_the_lateness_limit(spark):
         (dt.date(2024, 6, 29), "negative"): 1,
         (dt.date(2024, 6, 20), "positive"): 1,
     }
+
+
+def test_replayed_micro_batch_is_folded_into_host_totals_once(spark):
+    from roost.sources.keyed import BUCKET, merge_keyed
+    from roost.sources.sinks import fresh_work_path
+
+    # Made-up per-host deltas of two micro-batches.
+    schema = summary_stream.TOTALS_SCHEMA
+    first = spark.createDataFrame([("h1", 2, 3, 3, 3, 0, 0), ("h2", 1, -1, 1, 0, 1, 0)], schema)
+    second = spark.createDataFrame([("h1", 1, 1, 1, 1, 0, 0)], schema)
+    path = fresh_work_path(spark, "test-totals")
+
+    def fold(deltas, batch_id):
+        marked = deltas.withColumn("_last_batch", F.lit(batch_id).cast("bigint")).withColumn("_from_batch", F.lit(True))
+        return merge_keyed(
+            spark, path, marked, ["host_id"], summary_stream.fold_deltas(batch_id), existing_marker="_from_batch"
+        )
+
+    fold(first, 0)
+    fold(first, 0)
+    fold(second, 1)
+    result = fold(second, 1).drop(BUCKET)
+    got = {r.host_id: (r.total_reviews_on_listings, r.score_sum, r.positive_rows, r._last_batch) for r in result.collect()}
+    assert got == {"h1": (3, 4, 4, 1), "h2": (1, -1, 0, 0)}
