@@ -81,6 +81,32 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quality_report(tables, DECLARED_CHECKS)
 
 
+PUBLISHED_TABLES = ("host_dimension", "listing_dimension", "review_facts", "host_summary")
+
+
+def quality_report_published(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Evaluate every declared check on the warehouse as last published, without rebuilding it.
+
+    Dimension, fact and summary models are read from their stored tables (a
+    warehouse build must have published them); staging models are views, so
+    they are re-derived from the sources in ``data_dir``.
+    """
+    m = WarehouseModels(spark, data_dir)
+    union = quality.literal_union(spark)
+    tables = {
+        "hosts": m.hosts,
+        "listings": m.listings,
+        "rated_reviews": m.rated_reviews,
+        "stage_hosts": m.stage_hosts,
+        "stage_listings": m.stage_listings,
+        "stage_reviews": m.stage_reviews,
+        **{name: spark.table(name) for name in PUBLISHED_TABLES},
+        "literal_union": union,
+        "literal_filter": quality.literal_filter(union),
+    }
+    return quality.quality_report(tables, DECLARED_CHECKS)
+
+
 def duplicate_host_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Source host ids that occur in more than one row."""
     return quality.check_unique(read_hosts(spark, data_dir).select("id"), "id")

@@ -54,3 +54,10 @@ def test_adapted_hosts_keep_cleaned_superhost_flags_when_staged(spark):
 def test_sentiment_labels_of_adapted_reviews_are_always_known(spark):
     adapted = cleaning.adapt_reviews_to_source(spark, data_dir("odd"))
     assert adapted.where(~F.col("sentiment").isin("positive", "negative", "neutral")).count() == 0
+
+
+def test_checks_of_the_published_warehouse_equal_the_build_and_check_report(spark):
+    path = data_dir("odd")
+    built = checks.quality_report(spark, path).collect()
+    published = checks.quality_report_published(spark, path).collect()
+    assert_same_rows(published, built)
