@@ -61,3 +61,24 @@ def test_checks_of_the_published_warehouse_equal_the_build_and_check_report(spar
     built = checks.quality_report(spark, path).collect()
     published = checks.quality_report_published(spark, path).collect()
     assert_same_rows(published, built)
+
+
+def test_unknown_market_uses_the_default_policy(spark):
+    from roost.plans import approval
+
+    path = data_dir("sf0.001")
+    unknown = approval.listing_approval_for(spark, path, "paris").collect()
+    default = approval.listing_approval_default(spark, path).collect()
+    assert_same_rows(unknown, default)
+
+
+def test_warehouse_build_takes_market_and_profile_as_run_parameters(spark):
+    from roost.plans.warehouse_build import build_warehouse
+
+    built = build_warehouse(spark, data_dir("sf0.001"), market="tokyo", profile="special_events")
+    assert "listing_approval_tokyo" in built
+    reasons = {r[0] for r in spark.table("stage_availability").select("unavailability_reason").distinct().collect()}
+    assert reasons <= {
+        "HOLIDAY_CLOSURE", "HOST_PERSONAL_USE", "MAINTENANCE_OR_REPAIR", "CLEANING_OR_TURNOVER",
+        "LISTING_SUSPENDED", "EVENT_BLOCK", "OTHER_UNAVAILABILITY",
+    }
