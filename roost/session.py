@@ -3,8 +3,8 @@
 Jobs never create sessions or change their settings; scripts and tests call
 ``build_session`` once.  The settings below are the ones the jobs rely on:
 UTC session time, adaptive execution (runtime join choice, partition
-coalescing and skew splitting) and the RocksDB state store for streaming state
-that outgrows executor memory.
+coalescing and skew splitting) and the RocksDB state store, with changelog
+checkpointing, for streaming state that outgrows executor memory.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ DEFAULT_CONF = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # Commit only the state changes of each micro-batch instead of a full snapshot.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
