@@ -1,4 +1,4 @@
-"""Runnable warehouse jobs: staging views, dimensions, facts and marts.
+"""Runnable warehouse jobs: staging, dimensions, facts and marts.
 
 Each function takes a Spark session and the data folder holding the source
 tables and returns the job's result.  Jobs whose output is a published model
@@ -92,9 +92,9 @@ def monthly_review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def superhost_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Superhosts against other hosts, from the host summary."""
-    summary = _models(spark, data_dir)
+    m = _models(spark, data_dir)
     return insights.superhost_performance(
-        marts.host_summary(summary.host_dimension, summary.host_listing_metrics, summary.host_review_metrics, sort=False)
+        marts.host_summary(m.host_dimension, m.host_listing_metrics, m.host_review_metrics, sort=False)
     )
 
 
