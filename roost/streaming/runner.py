@@ -50,6 +50,11 @@ def stream_location(spark: SparkSession, job: str, source: str) -> StreamLocatio
     return StreamLocation(work_path(spark, "streams", job, digest))
 
 
+# Files per micro-batch when the caller sets no limit: a backlog of landing files is
+# processed in bounded micro-batches instead of one batch holding all of it.
+DEFAULT_MAX_FILES_PER_TRIGGER = 1000
+
+
 def read_table_stream(
     spark: SparkSession,
     source: str,
@@ -59,11 +64,13 @@ def read_table_stream(
     """Stream the Parquet files of a table as they arrive, under a fixed schema.
 
     ``source`` is either a directory of part files or a single file, whose
-    folder is then watched for that file name.
+    folder is then watched for that file name.  Each micro-batch takes at most
+    ``max_files_per_trigger`` new files (``DEFAULT_MAX_FILES_PER_TRIGGER`` when
+    unset).
     """
     reader = spark.readStream.schema(schema).format("parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    files = max_files_per_trigger or DEFAULT_MAX_FILES_PER_TRIGGER
+    reader = reader.option("maxFilesPerTrigger", str(files))
     if is_directory(spark, source):
         return reader.load(source)
     folder, name = os.path.split(source.rstrip("/"))
