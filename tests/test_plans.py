@@ -130,3 +130,15 @@ def test_next_in_key_across_slices_matches_a_plain_window(spark):
     got = next_in_key(df, "id", "t", "nxt").select("id", "t", "nxt").collect()
     expected = df.withColumn("nxt", F.lead("t").over(Window.partitionBy("id").orderBy("t"))).collect()
     assert_same_rows(got, expected)
+
+
+def test_id_check_reads_only_the_id_column(spark):
+    plan = _plan(checks.duplicate_host_ids(spark, data_dir("sf0.001")))
+    assert "ReadSchema: struct<id:string>" in plan
+
+
+def test_blocked_day_counts_push_the_availability_filter_to_the_scan(spark):
+    plan = _plan(calendar.availability_reason_counts(spark, data_dir("sf0.001")))
+    pushed = [line for line in plan.splitlines() if "PushedFilters" in line]
+    # The optimizer states "is_available = false" as "NOT (is_available = true)" with a NULL guard.
+    assert any("IsNotNull(is_available)" in p and "EqualTo(is_available,true)" in p for p in pushed)
