@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows, data_dir, duck_for
-from roost.plans import approval, calendar, checks, cleaning, warehouse
+from roost.plans import approval, calendar, checks, cleaning, landing, warehouse
 from roost.streaming import availability as availability_stream
 from roost.streaming import listings as listings_stream
 from roost.streaming import reviews as reviews_stream
@@ -95,6 +95,11 @@ CASES = {
     "listings_upsert": (cleaning.listings_upsert, cleaning.LISTINGS_UPSERT_SQL),
     "host_history_snapshot": (cleaning.host_history_snapshot, cleaning.HOST_HISTORY_SNAPSHOT_SQL),
     "listing_price_history": (cleaning.listing_price_history, cleaning.LISTING_PRICE_HISTORY_SQL),
+    "scan_hosts": (landing.scan_hosts, landing.SCAN_HOSTS_SQL),
+    "scan_listings": (landing.scan_listings, landing.SCAN_LISTINGS_SQL),
+    "scan_reviews": (landing.scan_reviews, landing.SCAN_REVIEWS_SQL),
+    "table_roundtrip": (landing.table_roundtrip, landing.TABLE_ROUNDTRIP_SQL),
+    "view_roundtrip": (landing.view_roundtrip, landing.VIEW_ROUNDTRIP_SQL),
     "superhost_changes_by_month": (cleaning.superhost_changes_by_month, cleaning.SUPERHOST_CHANGES_BY_MONTH_SQL),
     "listing_monthly_review_trend": (
         warehouse.listing_monthly_review_trend,
