@@ -14,8 +14,9 @@ the complete new rows of every key they touch: the batch's keys replace the
 stored rows of those keys.  Micro-batches are applied in order and a replayed
 batch carries the same rows, so replacement is idempotent too.
 
-The bucket count is a parameter: pick it so a bucket stays a comfortable task
-size, since one task writes each bucket.
+The bucket count is a parameter: the more buckets, the smaller the share of
+the table a merge rewrites.  Bucket writes are rebalanced by adaptive
+execution, so a bucket that a hot key makes large is written by several tasks.
 """
 
 from __future__ import annotations
