@@ -16,9 +16,10 @@ _DECIMAL_WITH_EXPONENT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 # Plain decimal text without exponent or digit grouping.
 _PLAIN_DECIMAL = r"^\s*[+-]?(\d+\.?\d*|\.\d+)\s*$"
 # Year-month-day with a four-digit year and one- or two-digit month and day,
-# optionally followed by a space or 'T' and a time; a bare year or year-month
-# is accepted as well.
-_LOOSE_ISO_DATE = r"^\s*\d{4}(-\d{1,2}(-\d{1,2}([ T].*)?)?)?\s*$"
+# optionally followed by a space or 'T' and a time with or without a zone; a bare
+# year or year-month is accepted as well.
+_TIME = r"\d{1,2}(:\d{1,2}(:\d{1,2}(\.\d+)?)?)?\s*(Z|UTC|[+-]\d{1,2}(:?\d{2})?)?"
+_LOOSE_ISO_DATE = rf"^\s*\d{{4}}(-\d{{1,2}}(-\d{{1,2}}([ T]\s*({_TIME})?)?)?)?\s*$"
 
 _CURRENCY_MARKS = "$,"
 
@@ -72,7 +73,8 @@ def truncated_int(c: Column | str) -> Column:
     exponents, words and values outside the 32-bit range give NULL.
     """
     text = _col(c)
-    return F.when(text.rlike(_PLAIN_DECIMAL), text.try_cast("decimal(38,18)").try_cast("int"))
+    whole = F.regexp_replace(text, r"^\s*([+-]?)(\d*).*$", "$10$2")
+    return F.when(text.rlike(_PLAIN_DECIMAL), whole.try_cast("decimal(38,0)").try_cast("int"))
 
 
 def rounded_bigint(c: Column | str) -> Column:

@@ -10,21 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketch.  1.5% keeps the
-# 5%/10% error bounds several standard deviations away while each per-group
-# sketch stays a few kilobytes.
-DISTINCT_RSD = 0.015
+# Log2 of the distinct-count sketch's buckets: about 1% relative error for large
+# groups and near-exact counts for small ones, in at most a few kilobytes per group.
+SKETCH_LOG2_BUCKETS = 13
 # Quantile sketch accuracy: a relative rank error of 1 / accuracy.
 QUANTILE_ACCURACY = 10_000
 QUANTILES = (0.5, 0.9, 0.99)
 TOP_LISTINGS = 100
 
 
-def approx_distinct_reviewers_per_host(facts: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_reviewers_per_host(facts: DataFrame, log2_buckets: int = SKETCH_LOG2_BUCKETS) -> DataFrame:
     """Per host: exact fact rows and an estimate of distinct non-NULL reviewer names."""
     return facts.groupBy("host_id").agg(
         F.count(F.lit(1)).alias("review_rows"),
-        F.approx_count_distinct("reviewer_name", rsd).alias("approx_reviewers"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("reviewer_name", F.lit(log2_buckets))).alias("approx_reviewers"),
     )
 
 

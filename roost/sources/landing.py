@@ -58,16 +58,3 @@ def read_availability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_listing_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "listing_scores")
-
-
-def spread_for_compute(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's cores when they arrive in fewer partitions.
-
-    For CPU-heavy per-row work (text features, model scoring).  A large input
-    already split into many partitions is returned unchanged, so no shuffle is
-    added at scale; a small input stored as one file is spread round-robin.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

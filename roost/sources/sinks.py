@@ -18,6 +18,8 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 # session can point separate runs at separate folders).
 WORK_DIR_CONF = "roost.work.dir"
 WAREHOUSE_CONF = "spark.sql.warehouse.dir"
+# Stands between a published table's name and the id of one of its versions.
+VERSION_MARK = "--"
 
 
 def work_root(spark: SparkSession) -> str:
@@ -53,19 +55,20 @@ def _writer(df: DataFrame, partitions: int | None):
     return df.write.mode("overwrite")
 
 
-def publish_table(
-    df: DataFrame,
-    name: str,
-    *,
-    partitions: int | None = None,
-    partition_by: list[str] | None = None,
-) -> DataFrame:
-    """Store a DataFrame as a catalog table by full replacement; return the stored table."""
-    writer = _writer(df, partitions).format("parquet")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
-    return df.sparkSession.table(name)
+def publish_table(df: DataFrame, name: str, *, partitions: int | None = None) -> DataFrame:
+    """Store a DataFrame as a catalog table by full replacement; return the stored table.
+
+    The rows go to a new folder of the warehouse first and the table name is then
+    pointed at it.  So any session can replace a table that another one left
+    behind, a failed write leaves the earlier table whole, and results read from
+    an earlier version stay readable.
+    """
+    spark = df.sparkSession
+    warehouse = spark.conf.get(WAREHOUSE_CONF).rstrip("/")
+    path = f"{warehouse}/{name}{VERSION_MARK}{uuid.uuid4().hex[:12]}"
+    write_parquet(df, path, partitions=partitions)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    return spark.catalog.createTable(name, path=path, source="parquet", schema=df.schema)
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:

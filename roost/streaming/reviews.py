@@ -37,10 +37,12 @@ def review_stream_cleaning(spark: SparkSession, data_dir: str, max_files_per_tri
 def dedup_review_stream(stream: DataFrame, location: StreamLocation) -> None:
     """Append each distinct landing-review row once (all five columns equal, NULL equal NULL).
 
-    The set of rows seen is kept in the checkpointed state store with no time
-    limit, so a repeat is dropped however late it arrives.
+    The digests of the rows seen are kept in the checkpointed state store with no
+    time limit, so a repeat is dropped however late it arrives.
     """
-    distinct = stream.dropDuplicates(stream.columns)
+    # JSON leaves NULL fields out, so NULL and any text give different digests.
+    digest = F.sha2(F.to_json(F.struct(*stream.columns)), 256)
+    distinct = stream.withColumn("_row_digest", digest).dropDuplicates(["_row_digest"]).drop("_row_digest")
     writer = distinct.writeStream.format("parquet").outputMode("append").option("path", location.table)
     run_available_now(writer, location.checkpoint)
 
@@ -53,6 +55,9 @@ def review_stream_dedup(spark: SparkSession, data_dir: str, max_files_per_trigge
     return spark.read.parquet(location.table)
 
 
+SECONDS_PER_DAY = 86_400
+
+
 def daily_sentiment_counts(stream: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
     """Streaming counts per review day and keyword label, with a lateness limit.
 
@@ -61,13 +66,13 @@ def daily_sentiment_counts(stream: DataFrame, lateness: str = DEFAULT_LATENESS)
     minus ``lateness``) passes a day, later reviews of that day are dropped.
     """
     cleaned = clean_reviews(stream).where(F.col("review_date").isNotNull())
-    timed = cleaned.withColumn("_event_time", F.col("review_date").cast("timestamp")).withWatermark(
-        "_event_time", lateness
-    )
+    # Days are counted from the epoch on the way in and out, so the session's zone plays no part.
+    midnight = F.timestamp_seconds(F.unix_date("review_date") * F.lit(SECONDS_PER_DAY))
+    timed = cleaned.withColumn("_event_time", midnight).withWatermark("_event_time", lateness)
     return timed.groupBy(F.window("_event_time", "1 day"), "review_sentiment").agg(
         F.count(F.lit(1)).alias("review_rows")
     ).select(
-        F.to_date(F.col("window.start")).alias("review_day"),
+        F.date_from_unix_date((F.unix_seconds("window.start") / SECONDS_PER_DAY).cast("int")).alias("review_day"),
         "review_sentiment",
         "review_rows",
     )

@@ -85,3 +85,15 @@ def test_surrogate_key_hashes_untrimmed_values_with_null_token(spark):
         hashlib.md5(b"10-Bo-2024-01-10-Great stay").hexdigest(),
         hashlib.md5(b"10-_null_-2024-01-11- x ").hexdigest(),
     ]
+
+
+def test_dates_allow_only_a_time_behind_the_day(spark):
+    texts = ["2024-01-05 hello", "2024-01-05 10:30", "2024-01-05T10:30:00Z", "2024-1-5", "2024-01-05 10:30:00.5+02:00"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(loose_date("t").alias("d")).collect()
+    assert [str(r.d) for r in rows] == ["None"] + ["2024-01-05"] * 4
+
+
+def test_nights_are_truncated_however_long_the_fraction(spark):
+    texts = ["2.9999999999999999999999", "-2.9", ".7", "3.", " 12 ", "99999999999", "1e3"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(truncated_int("t").alias("n")).collect()
+    assert [r.n for r in rows] == [2, -2, 0, 3, 12, None, None]

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import subprocess
+import sys
 import tempfile
 
 from pyspark.sql import functions as F
@@ -55,3 +57,28 @@ def test_jdbc_connector_round_trip_with_embedded_database(spark):
     write_connector(hosts, "jdbc", options)
     back = spark.read.format("jdbc").options(**options).load()
     assert_same_rows(back.collect(), hosts.collect())
+
+
+REPUBLISH = """
+import sys
+from roost.session import build_session
+from roost.sources import publish_table
+spark = build_session("local[1]", extra_conf={"spark.sql.warehouse.dir": sys.argv[1]})
+print("rows", publish_table(spark.range(int(sys.argv[2])), "shared_table").count())
+"""
+
+
+def test_another_session_replaces_a_published_table(tmp_path):
+    for rows in ("3", "5"):
+        done = subprocess.run(
+            [sys.executable, "-c", REPUBLISH, str(tmp_path / "warehouse"), rows],
+            capture_output=True, text=True, check=True, env=os.environ | {"PYTHONPATH": os.pathsep.join(sys.path)},
+        )
+        assert f"rows {rows}" in done.stdout
+
+
+def test_an_earlier_result_stays_readable_after_a_replacement(spark):
+    first = publish_table(spark.range(3), "replaced_table")
+    publish_table(spark.range(7), "replaced_table")
+    assert first.count() == 3
+    assert spark.table("replaced_table").count() == 7
