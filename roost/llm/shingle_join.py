@@ -2,9 +2,9 @@
 
 Two sets of shingles with similarity t or more share one of their first
 n - ceil(t n) + 1 elements in any order that is the same for all sets.  The order used
-here puts shingles of one set only first.  Most documents have enough of those to fill
-that prefix, and then cannot be similar to another.  Only the rest meet in groups, where a prefix
-tree of their sets finds the links.
+here puts rare shingles first.  Most documents have enough shingles of their own to
+fill that prefix, and then cannot be similar to another.  Only the rest meet in groups,
+where a prefix tree of their sets finds the links.
 """
 
 from __future__ import annotations
@@ -13,15 +13,15 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roost.llm.components import component_labels
 from roost.llm.tables import add_columns, stored
 from roost.llm.words import NOT_SPACE, WordHasher, chunks, mix, window_hashes
 
-# Shingles with a hash below this share of all hashes are counted over the corpus.
-# Of a set's shingles about that many must be its own to fill the prefix without more.
+# Shingles with a hash below this share of all hashes come first in the common order and
+# are counted over the corpus; the prefix of all but short sets lies among them.
 COUNTED_SHARE = 0.2
 # Sets compared in one task; larger groups are compared in pairs of blocks.
 BLOCK_SETS = 2000
@@ -176,27 +176,45 @@ def similar_documents(
     fields = "n_shingles long, set_id long, counted array<long>"
     summary = stored(add_columns(docs, "text", fields, _summarise(length), keep=["key"]), "shingle-summary")
 
-    # Shingles that one set alone has; equal sets count once, so copies do not matter.
+    # One table of two kinds of rows: how many counted shingles a set has to itself, and
+    # how often each counted shingle of several sets occurs.
     counted = summary.where("n_shingles > 0").select("set_id", F.explode("counted").alias("shingle"))
-    seen = counted.groupBy("shingle").agg(F.min("set_id").alias("set_id"), F.max("set_id").alias("other"))
-    own = seen.where("set_id = other").groupBy("set_id").agg(F.count(F.lit(1)).alias("own"))
+    seen = counted.groupBy("shingle").agg(
+        F.min("set_id").alias("first"), F.max("set_id").alias("last"), F.count(F.lit(1)).alias("uses")
+    )
+    seen = seen.select(
+        F.expr("CASE WHEN first = last THEN first END").alias("set_id"),
+        F.expr("CASE WHEN first < last THEN shingle END").alias("shingle"),
+        "uses",
+    )
+    seen = seen.groupBy("set_id", "shingle").agg(F.count(F.lit(1)).alias("own"), F.max("uses").alias("uses"))
+    seen = stored(seen, "shingle-uses")
+    own = seen.where("set_id IS NOT NULL").select("set_id", "own")
+    uses = seen.where("shingle IS NOT NULL").select("shingle", "uses")
+
     nodes = summary.where("n_shingles > 0").groupBy("set_id").agg(
         F.min("key").alias("key"), F.first("n_shingles").alias("n")
     )
     prefix = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
-    missing = (prefix - F.coalesce("own", F.lit(0))).cast("int")
-    waiting = nodes.join(own, "set_id", "left").select("key", F.col("set_id").alias("node"), missing.alias("missing"))
-    waiting = waiting.where("missing > 0")
-
-    texts = docs.join(waiting, "key")
-    sets = add_columns(texts, "text", "set_id long, low array<long>, high array<long>", _full_sets(length), ["node", "missing"])
-    sets = sets.where("set_id = node").dropDuplicates(["set_id"])
-    probes = F.when(F.size("high") >= F.col("missing"), F.slice("high", 1, F.col("missing"))).otherwise(
-        F.concat("high", "low")
+    own_count = F.coalesce("own", F.lit(0))
+    waiting = nodes.join(own, "set_id", "left").select(
+        "key", F.col("set_id").alias("node"), own_count.alias("own"), (prefix - own_count).cast("int").alias("missing")
     )
-    sets = stored(sets.select("set_id", F.concat("low", "high").alias("shingles"), probes.alias("probes")), "shingle-sets")
+    texts = docs.join(waiting.where("missing > 0"), "key")
+    fields = "set_id long, low array<long>, high array<long>"
+    sets = add_columns(texts, "text", fields, _full_sets(length), ["node", "own", "missing"])
+    sets = sets.where("set_id = node").dropDuplicates(["set_id"])
+    # Behind all counted shingles, which only short sets exhaust, the order is that of hashes.
+    beyond = F.greatest(F.lit(0), F.col("missing") - F.size("low") + F.col("own")).cast("int")
+    sets = sets.select("set_id", "missing", "low", F.slice("high", F.lit(1), beyond).alias("beyond"), F.concat("low", "high").alias("shingles"))
+    sets = stored(sets, "shingle-sets")
+
+    rarest = Window.partitionBy("set_id").orderBy("uses", "shingle")
+    probes = sets.select("set_id", "missing", F.explode("low").alias("shingle")).join(uses, "shingle")
+    probes = probes.withColumn("place", F.row_number().over(rarest)).where("place <= missing")
+    probes = probes.select("set_id", "shingle").union(sets.select("set_id", F.explode("beyond")))
+    probes = stored(probes, "shingle-probes")
 
-    probes = sets.select("set_id", F.explode("probes").alias("shingle"))
     leaders = probes.groupBy("shingle").agg(F.min("set_id").alias("leader"), F.max("set_id").alias("last"))
     met = probes.join(leaders.where("leader < last"), "shingle").select("leader", "set_id").distinct()
     blocks = met.groupBy("leader").agg(F.ceil(F.count(F.lit(1)) / block_sets).alias("blocks"))
