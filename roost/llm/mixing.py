@@ -147,3 +147,12 @@ def mix_sources(
     taken = (whole * F.col("size") + again).cast("long")
     copies = F.when(F.col("size") > 0, F.round(taken / F.col("size"))).otherwise(0).cast("int")
     return streamed.select(*docs.columns, "size", "source_size", "target", taken.alias("taken"), copies.alias("copies"))
+
+
+def mixed_documents(docs: DataFrame, source: str, text: str, key: str, *, seed: int = 0) -> DataFrame:
+    """The mix as whole documents, each repeated as often as it is taken, with its columns as they are."""
+    own = {c: unused_name(docs, "_own_" + c) for c in docs.columns}
+    renamed = docs.withColumnsRenamed(own)
+    mixed = mix_sources(renamed, own[source], word_count(own[text]), own[key], seed=seed)
+    repeated = mixed.withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
+    return repeated.select(*[F.col(new).alias(old) for old, new in own.items()])

@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roost.llm import mixing, sharding, shingle_join
+from roost.llm import (
+    decontamination,
+    inner_product,
+    language,
+    mixing,
+    quality,
+    sharding,
+    shingle_join,
+    site_lines,
+    toxicity,
+    web_archive,
+)
+from roost.llm.samples import held_out
 from roost.llm.tables import stored, table
 
 
@@ -33,3 +45,55 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents that share 90 % of their three-word shingles."""
     return shingle_join.similar_documents(table(spark, data_dir, "documents"), "doc_id", "text", length=3, percent=90)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find benchmark passages of ten words or more in every document."""
+    docs, benchmark = (table(spark, data_dir, t) for t in ("documents", "benchmark"))
+    return decontamination.contamination(docs, "doc_id", "text", benchmark, window=10)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five largest inner products of every fiftieth vector with all others, on a whole-number grid."""
+    vectors = table(spark, data_dir, "embeddings").select(
+        "vec_id", inner_product.whole_components("embedding").alias("vector")
+    )
+    return inner_product.largest_products(vectors, F.col("vec_id") % 50 == 0, 5)
+
+
+def site_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text lines of every page without those that its site repeats."""
+    lines, host = site_lines.page_lines("html"), site_lines.site("url")
+    return site_lines.drop_site_boilerplate(table(spark, data_dir, "pages"), "page_id", host, lines)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to web archives, copies as revisits, and read the records back."""
+    files = web_archive.write_archives(table(spark, data_dir, "pages"), "page_id", "url", "html")
+    page = lambda name: F.regexp_extract(name, r"^urn:page:(-?\d+)$", 1).try_cast("long")
+    return web_archive.read_archives(files, payloads=False).select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to")
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the language of every document; one in five is kept from training."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    found, name, score = language.identify_languages(docs, "doc_id", "text", "lang", ~held_out("doc_id"))
+    return found.select("doc_id", held_out("doc_id").alias("held_out"), F.col(name).alias("lang_pred"), F.col(score).alias("score"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the toxicity of every document; from 0.5 on it counts as toxic."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = table(spark, data_dir, "labels").where(~held_out("doc_id")).select("doc_id", F.col("toxic").alias("label"))
+    scored = toxicity.score_toxicity(docs, "doc_id", "text", labels)
+    return scored.select("doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the quality of every document; from 0.3 on it counts as good."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = table(spark, data_dir, "labels").where(~held_out("doc_id")).select("doc_id", F.col("quality").alias("label"))
+    scored = quality.score_quality(docs, "doc_id", "text", labels)
+    return scored.select("doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))

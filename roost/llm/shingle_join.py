@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roost.llm.components import component_labels
-from roost.llm.tables import add_columns, stored
+from roost.llm.tables import add_columns, stored, unused_name
 from roost.llm.words import NOT_SPACE, WordHasher, chunks, mix, window_hashes
 
 # Shingles with a hash below this share of all hashes come first in the common order and
@@ -231,3 +231,15 @@ def similar_documents(
     return summary.join(named, "set_id", "left").select(
         F.col("key").alias(key), "n_shingles", F.coalesce("component_id", "key").alias("component_id")
     )
+
+
+def one_per_group(docs: DataFrame, key: str, text: str, *, length: int = 5, percent: int = 80) -> DataFrame:
+    """Keep one document of each group of similar ones, the one with the smallest key, with its columns as they are.
+
+    Of rows that repeat both key and text one stays.  Rows without a key stay.
+    """
+    found = similar_documents(docs, key, text, length=length, percent=percent)
+    dropped = found.where(F.col(key) != F.col("component_id")).select(key).distinct()
+    digest = unused_name(docs, "_digest")
+    kept = docs.join(dropped, key, "left_anti").withColumn(digest, F.xxhash64(text))
+    return kept.dropDuplicates([key, digest]).select(*docs.columns)

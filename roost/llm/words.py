@@ -16,7 +16,7 @@ _STEP = np.uint64(0x9E3779B97F4A7C17)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C17, -1, 1 << 64))
 _BYTE_VALUES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 
 
 def byte_set(*ranges: tuple[int, int]) -> np.ndarray:
@@ -60,14 +60,18 @@ def mix(hashes: np.ndarray) -> np.ndarray:
 
 
 class WordHasher:
-    """Turns a column of texts into word hashes; reuse one per task, as it keeps its table of powers."""
+    """Turns a column of texts into word hashes; reuse one per task, as it keeps its table of powers.
+
+    ``word_bytes`` is a mask over byte values, or numbers of several kinds of bytes (0
+    between words): a word then ends where another kind begins.
+    """
 
     def __init__(self, word_bytes: np.ndarray, fold_case: bool = True):
-        self.word_bytes = word_bytes
+        self.kinds = word_bytes.astype(np.int8)
         values = _BYTE_VALUES.copy()
         if fold_case:
             values[0x41:0x5B] = values[0x61:0x7B]
-        self.values = np.where(word_bytes, values, np.uint64(0))
+        self.values = np.where(self.kinds > 0, values, np.uint64(0))
         self._grow(1 << 16)
 
     def _grow(self, size: int) -> None:
@@ -85,12 +89,12 @@ class WordHasher:
             return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
         if len(data) > len(self.powers):
             self._grow(2 * len(data))
-        inside = self.word_bytes[data]
-        before = np.empty_like(inside)
-        before[0] = False
-        before[1:] = inside[:-1]
-        before[starts[:-1][starts[:-1] < len(data)]] = False
-        begins = np.flatnonzero(inside & ~before)
+        kinds = self.kinds[data]
+        before = np.empty_like(kinds)
+        before[0] = 0
+        before[1:] = kinds[:-1]
+        before[starts[:-1][starts[:-1] < len(data)]] = 0
+        begins = np.flatnonzero((kinds > 0) & (kinds != before))
         if not len(begins):
             return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
         sums = np.add.reduceat(self.values[data] * self.powers[: len(data)], begins)
