@@ -113,12 +113,15 @@ def mix_sources(
     are replaced.  Repeated keys are ordered by size.  Empty documents are never taken.
     A hot source is summed in ``slices`` (default: the session's shuffle partitions).
     """
-    docs = docs.drop("size", "source_size", "target", "taken", "copies")
+    # The given size may be read from a column that the result replaces.
+    words = unused_name(docs, "_words")
+    docs = docs.withColumn(words, size).drop("size", "source_size", "target", "taken", "copies")
+    columns = [c for c in docs.columns if c != words]
     slices = slices or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     name, order, part, end = (unused_name(docs, c) for c in ("_of", "_order", "_slice", "_end"))
     drawn = F.xxhash64(F.col(key), F.lit(seed))
     # A slice is a range of the drawn order, so the slices of any source are alike in size.
-    measured = docs.withColumns({"size": size, order: drawn}).withColumn(
+    measured = docs.withColumnRenamed(words, "size").withColumn(order, drawn).withColumn(
         part, F.floor((F.col(order) / F.lit(2.0**64) + 0.5) * slices)
     )
 
@@ -146,7 +149,7 @@ def mix_sources(
     again = F.greatest(F.lit(0), F.least(F.col("size"), rest - start))
     taken = (whole * F.col("size") + again).cast("long")
     copies = F.when(F.col("size") > 0, F.round(taken / F.col("size"))).otherwise(0).cast("int")
-    return streamed.select(*docs.columns, "size", "source_size", "target", taken.alias("taken"), copies.alias("copies"))
+    return streamed.select(*columns, "size", "source_size", "target", taken.alias("taken"), copies.alias("copies"))
 
 
 def mixed_documents(docs: DataFrame, source: str, text: str, key: str, *, seed: int = 0) -> DataFrame:
