@@ -167,8 +167,11 @@ def largest_products(
     by_length = Bucketizer(splits=bounds, inputCol="square", outputCol="bucket").transform(vectors)
     # Many vectors of one length overfill a bucket, which is then dealt out by id.
     parts = by_length.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / (2 * bucket_vectors)).alias("parts"))
-    part = F.pmod(F.xxhash64("vec_id"), F.col("parts"))
-    buckets = by_length.join(F.broadcast(parts), "bucket").select("vec_id", "vector", "bucket", part.alias("part"))
+    before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    parts = stored(parts.withColumn("first", F.coalesce(F.sum("parts").over(before), F.lit(0))), "vector-buckets")
+    groups = parts.agg(F.sum("parts")).first()[0] or 0
+    number = F.col("first") + F.pmod(F.xxhash64("vec_id"), F.col("parts"))
+    buckets = by_length.join(F.broadcast(parts), "bucket").select("vec_id", "vector", number.alias("group"))
 
     longest = vectors.orderBy(F.desc("square"), "vec_id").select("vec_id", "vector").limit(bucket_vectors // 4).toArrow()
     seeds = longest.column("vec_id").to_numpy(), _matrix(longest.column("vector"), _widest(longest.column("vector")))
@@ -178,12 +181,11 @@ def largest_products(
     blocks = math.ceil(asked.count() / bucket_vectors) or 1
 
     # A stated set of queries against all vectors: each pair of a block and a bucket is a group.
-    asked = asked.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
-    groups = stored(buckets.groupBy("bucket", "part").agg(F.lit(1).alias("all")), "vector-buckets")
-    asked = asked.withColumn("all", F.lit(1)).join(F.broadcast(groups), "all").drop("all")
+    asked = asked.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
+    every_group = F.sequence(F.lit(1), F.lit(groups)) if groups else F.array().cast("array<long>")
+    asked = asked.withColumn("group", F.explode(every_group) - 1)
     buckets = buckets.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    pair = ["block", "bucket", "part"]
-    asked = asked.withColumn("block", F.col("block").cast("int"))
+    pair = ["block", "group"]
     found = asked.groupBy(*pair).cogroup(buckets.groupBy(*pair)).applyInArrow(_compare(k), "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
