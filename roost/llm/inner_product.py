@@ -182,8 +182,7 @@ def largest_products(
 
     # A stated set of queries against all vectors: each pair of a block and a bucket is a group.
     asked = asked.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
-    every_group = F.sequence(F.lit(1), F.lit(groups)) if groups else F.array().cast("array<long>")
-    asked = asked.withColumn("group", F.explode(every_group) - 1)
+    asked = asked.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(max(groups, 1) - 1)).cast("array<long>")))
     buckets = buckets.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     pair = ["block", "group"]
     found = asked.groupBy(*pair).cogroup(buckets.groupBy(*pair)).applyInArrow(_compare(k), "query_id long, vec_id long, score long")
