@@ -180,7 +180,10 @@ def read_archives(files: DataFrame, split_bytes: int = SPLIT_BYTES, payloads: bo
     Without ``payloads`` that column is NULL.
     """
     starts = F.sequence(F.lit(0).cast("long"), F.greatest(F.col("bytes") - 1, F.lit(0)), F.lit(split_bytes).cast("long"))
-    ranges = files.select("path", F.explode(starts).alias("start")).repartition("path", "start")
+    ranges = files.select("path", F.explode(starts).alias("start"))
+    # A row is little data but much work, so the number of tasks is set, not left to the rows' size.
+    most = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = ranges.repartition(min(most, max(1, ranges.count())))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def batch(rows: list[tuple]) -> pa.RecordBatch:
