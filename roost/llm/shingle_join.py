@@ -17,12 +17,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roost.llm.components import component_labels
-from roost.llm.tables import add_columns, stored, unused_name
+from roost.llm.tables import add_columns, stored
 from roost.llm.words import NOT_SPACE, WordHasher, chunks, mix, window_hashes
 
-# Shingles with a hash below this share of all hashes come first in the common order and
-# are counted over the corpus; the prefix of all but short sets lies among them.
-COUNTED_SHARE = 0.2
+# Shingles with the lowest hashes come first in the common order and are counted over the
+# corpus.  Their share is the prefix's share of a set plus this margin, so that the prefix
+# of all but short sets lies among them.
+COUNTED_MARGIN = 0.1
 # Sets compared in one task; larger groups are compared in pairs of blocks.
 BLOCK_SETS = 2000
 
@@ -104,10 +105,8 @@ def trie_links(sets: Sequence[np.ndarray], percent: int) -> np.ndarray:
     return labels
 
 
-def _summarise(length: int):
+def _summarise(length: int, bound: np.uint64):
     """Per text: the size of its set, an id of its content, and the shingles to count."""
-    bound = np.uint64(int(COUNTED_SHARE * 2**64))
-
     def start():
         hasher = WordHasher(NOT_SPACE)
 
@@ -124,10 +123,8 @@ def _summarise(length: int):
     return start
 
 
-def _full_sets(length: int):
+def _full_sets(length: int, bound: np.uint64):
     """Per text: the id of its set, its counted shingles and its others, each in order of hashes."""
-    bound = np.uint64(int(COUNTED_SHARE * 2**64))
-
     def start():
         hasher = WordHasher(NOT_SPACE)
 
@@ -173,8 +170,9 @@ def similar_documents(
     shingle.  Groups above ``block_sets`` are compared block by block.
     """
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    bound = np.uint64(int(min(0.99, 1 - percent / 100 + COUNTED_MARGIN) * 2**64))
     fields = "n_shingles long, set_id long, counted array<long>"
-    summary = stored(add_columns(docs, "text", fields, _summarise(length), keep=["key"]), "shingle-summary")
+    summary = stored(add_columns(docs, "text", fields, _summarise(length, bound), keep=["key"]), "shingle-summary")
 
     # One table of two kinds of rows: how many counted shingles a set has to itself, and
     # how often each counted shingle of several sets occurs.
@@ -202,7 +200,7 @@ def similar_documents(
     )
     texts = docs.join(waiting.where("missing > 0"), "key")
     fields = "set_id long, low array<long>, high array<long>"
-    sets = add_columns(texts, "text", fields, _full_sets(length), ["node", "own", "missing"])
+    sets = add_columns(texts, "text", fields, _full_sets(length, bound), ["node", "own", "missing"])
     sets = sets.where("set_id = node").dropDuplicates(["set_id"])
     # Behind all counted shingles, which only short sets exhaust, the order is that of hashes.
     beyond = F.greatest(F.lit(0), F.col("missing") - F.size("low") + F.col("own")).cast("int")
@@ -236,10 +234,10 @@ def similar_documents(
 def one_per_group(docs: DataFrame, key: str, text: str, *, length: int = 5, percent: int = 80) -> DataFrame:
     """Keep one document of each group of similar ones, the one with the smallest key, with its columns as they are.
 
-    Of rows that repeat both key and text one stays.  Rows without a key stay.
+    Rows that share a key are one document and stay or go together; rows without a key
+    stay.
     """
     found = similar_documents(docs, key, text, length=length, percent=percent)
-    dropped = found.where(F.col(key) != F.col("component_id")).select(key).distinct()
-    digest = unused_name(docs, "_digest")
-    kept = docs.join(dropped, key, "left_anti").withColumn(digest, F.xxhash64(text))
-    return kept.dropDuplicates([key, digest]).select(*docs.columns)
+    # Stored, so that its size is known: if it is small, the texts need not be shuffled.
+    dropped = stored(found.where(F.col(key) != F.col("component_id")).select(key).distinct(), "similar-documents")
+    return docs.join(dropped, key, "left_anti").select(*docs.columns)
