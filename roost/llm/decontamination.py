@@ -59,7 +59,9 @@ def benchmark_suffixes(names: Sequence[str], texts: pa.Array, window: int) -> Su
 def _known_runs(numbers: np.ndarray, first: np.ndarray) -> np.ndarray:
     """From each word on, how many words in a row stand in the benchmark's vocabulary, within its text."""
     stops = np.union1d(np.flatnonzero(numbers == 0), first[1:])
-    return stops[np.searchsorted(stops, np.arange(len(numbers)))] - np.arange(len(numbers))
+    places = np.arange(len(numbers))
+    # A text's first word is where the text before it stops, so only later stops count.
+    return stops[np.searchsorted(stops, places, "right")] - places
 
 
 def search(numbers: np.ndarray, first: np.ndarray, suffixes: Suffixes, window: int) -> tuple[np.ndarray, np.ndarray]:
