@@ -13,6 +13,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roost.functions import sentiment_score
 from roost.functions.dates import AsOf
 from roost.operators import marts, staging
 from roost.operators.rules import UnavailabilityProfile, profile_for
@@ -90,7 +91,9 @@ class WarehouseModels:
 
     @cached_property
     def host_listing_metrics(self) -> DataFrame:
-        return marts.host_listing_metrics(self.listing_dimension)
+        # Joining the hosts repeats all listings of a host equally and changes no metric.
+        # Without that join, a hot host's listings are summed map-side before any shuffle.
+        return marts.host_listing_metrics(self.stage_listings)
 
     @cached_property
     def host_review_metrics(self) -> DataFrame:
@@ -102,7 +105,10 @@ class WarehouseModels:
 
     @cached_property
     def listing_review_stats(self) -> DataFrame:
-        return marts.listing_review_stats(self.review_facts)
+        # As above: reviews are summed per listing first, then unknown listings drop out.
+        scored = self.stage_reviews.withColumn("sentiment_score", sentiment_score("review_sentiment"))
+        known = self.stage_listings.select("listing_id").where("listing_id IS NOT NULL")
+        return marts.listing_review_stats(scored).join(known, "listing_id", "left_semi")
 
 
 def models_from_tables(
