@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roost.functions import month_start
@@ -121,3 +121,19 @@ def profile_reason_shift(availability: DataFrame, profiles: Iterable[str] = CLIE
         .groupBy("profile", "base_reason", "profile_reason")
         .agg(F.count(F.lit(1)).alias("row_count"))
     )
+
+
+def listing_blocked_runs(availability: DataFrame) -> DataFrame:
+    """Each listing's unbroken runs of blocked days: first and last day and length.
+
+    A day is blocked if any of its rows says unavailable, so repeated rows do not
+    matter.  Within a run, the date minus its place among the blocked days is constant.
+    """
+    days = _blocked(availability).select("listing_id", "available_date").distinct()
+    place = F.row_number().over(Window.partitionBy("listing_id").orderBy("available_date"))
+    runs = days.withColumn("_run", F.date_sub("available_date", place))
+    return runs.groupBy("listing_id", "_run").agg(
+        F.min("available_date").alias("start_date"),
+        F.max("available_date").alias("end_date"),
+        F.count(F.lit(1)).alias("days"),
+    ).drop("_run")

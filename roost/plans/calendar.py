@@ -78,6 +78,11 @@ def profile_reason_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     return calendar.profile_reason_shift(read_availability(spark, data_dir))
 
 
+def listing_blocked_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unbroken runs of blocked days per listing."""
+    return calendar.listing_blocked_runs(read_availability(spark, data_dir))
+
+
 # -- expected-result SQL (DuckDB) -----------------------------------------------------
 
 
@@ -157,3 +162,12 @@ FROM (SELECT {reason_sql(profile_for('base'))} AS base_reason, {reason_sql(profi
 WHERE base_reason <> profile_reason GROUP BY base_reason, profile_reason"""
     for p in CLIENT_PROFILES
 )
+
+# A run begins on each blocked day whose eve is not blocked and lasts until the next day like it.
+LISTING_BLOCKED_RUNS_SQL = """
+WITH blocked AS (SELECT DISTINCT listing_id, available_date AS d FROM availability WHERE NOT is_available),
+starts AS (SELECT * FROM blocked b WHERE NOT EXISTS (SELECT 1 FROM blocked e WHERE e.listing_id = b.listing_id AND e.d = b.d - 1)),
+ends AS (SELECT * FROM blocked b WHERE NOT EXISTS (SELECT 1 FROM blocked e WHERE e.listing_id = b.listing_id AND e.d = b.d + 1))
+SELECT s.listing_id, s.d AS start_date, MIN(e.d) AS end_date, MIN(e.d) - s.d + 1 AS days
+FROM starts s JOIN ends e ON e.listing_id = s.listing_id AND e.d >= s.d GROUP BY s.listing_id, s.d
+"""
