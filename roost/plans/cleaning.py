@@ -7,13 +7,23 @@ come from an observed metric of the write itself, not from a second scan.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from roost.operators import adapters, cleaning, insights, marts, quarantine, versions
 from roost.operators.staging import stage_listings
 from roost.plans.models import SNAPSHOT_AS_OF, models_from_tables, warehouse_ctes_sql
-from roost.sources import fresh_work_path, publish_table, publish_view, read_hosts, read_listings, read_reviews
+from roost.sources import (
+    fresh_work_path,
+    publish_table,
+    publish_view,
+    read_hosts,
+    read_listings,
+    read_reviews,
+    write_connector,
+)
 from roost.sources.keyed import BUCKET, merge_keyed
 
 CLEANED_TABLES = {"hosts": "cleaned_hosts", "listings": "cleaned_listings", "reviews": "cleaned_reviews"}
@@ -57,6 +67,27 @@ def silver_refresh(spark: SparkSession, data_dir: str, writers: int | None = DEF
     return spark.createDataFrame(counts, "table_name string, rows_written bigint")
 
 
+def connector_export(
+    spark: SparkSession,
+    data_dir: str,
+    connector: str = "orc",
+    targets: Mapping[str, Mapping[str, str]] | None = None,
+    writers: int | None = DEFAULT_WRITERS,
+) -> DataFrame:
+    """Load the three cleaned tables into an external store and read the listings back.
+
+    ``connector`` is a Spark data source and ``targets`` holds its options per table
+    (``hosts``, ``listings``, ``reviews``); each target is replaced.  Unset, the tables
+    go to a new folder each of the shared work folder.
+    """
+    targets = targets or {name: {"path": fresh_work_path(spark, f"export/{name}")} for name in CLEANED_TABLES}
+    listings = cleaning.clean_listings(read_listings(spark, data_dir))
+    write_connector(cleaning.clean_hosts(read_hosts(spark, data_dir)), connector, targets["hosts"], partitions=writers)
+    write_connector(listings, connector, targets["listings"], partitions=writers)
+    write_connector(cleaning.clean_reviews(read_reviews(spark, data_dir)), connector, targets["reviews"], partitions=writers)
+    return spark.read.format(connector).options(**targets["listings"]).load().select(*listings.columns)
+
+
 def adapt_hosts_to_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned hosts turned back into the source hosts layout."""
     return adapters.adapt_hosts(cleaning.clean_hosts(read_hosts(spark, data_dir)))

@@ -106,6 +106,7 @@ CASES = {
         warehouse.LISTING_MONTHLY_REVIEW_TREND_SQL,
     ),
     "listing_blocked_runs": (calendar.listing_blocked_runs, calendar.LISTING_BLOCKED_RUNS_SQL),
+    "connector_export": (cleaning.connector_export, cleaning.CLEAN_LISTINGS_SQL),
     "listing_quarantine": (cleaning.listing_quarantine, cleaning.LISTING_QUARANTINE_SQL),
     "review_date_quarantine": (cleaning.review_date_quarantine, cleaning.REVIEW_DATE_QUARANTINE_SQL),
     "review_stream_cleaning": (reviews_stream.review_stream_cleaning, reviews_stream.REVIEW_STREAM_CLEANING_SQL),
