@@ -40,12 +40,18 @@ def bucket_of(key: Sequence[str], buckets: int) -> F.Column:
 
 
 def read_keyed(spark: SparkSession, path: str) -> DataFrame | None:
-    """The current rows of a keyed table, or None when it does not exist yet."""
+    """The current rows of a keyed table, or None while it does not exist or has no rows.
+
+    Any other failure to read it is raised, so a merge never starts over by mistake.
+    """
     if not path_exists(spark, path):
         return None
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        # A table written without rows is a folder without data files.
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
         return None
 
 
