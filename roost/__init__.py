@@ -17,7 +17,7 @@ Layout:
 
 __all__ = ["functions", "operators", "sources", "plans", "streaming"]
 
-# Version of the stored-state layouts and rules.  Streaming jobs key their
-# checkpoints by it, so a release that changes what a job computes starts new
+# Version of the stored-state layouts and rules.  Jobs that go on from
+# earlier runs key their folders by it, so a release that changes what a job computes starts new
 # state instead of resuming tables written under the old rules.
-STATE_VERSION = "3"
+STATE_VERSION = "4"

@@ -17,14 +17,16 @@ from roost.operators.staging import stage_listings
 from roost.plans.models import SNAPSHOT_AS_OF, models_from_tables, warehouse_ctes_sql
 from roost.sources import (
     fresh_work_path,
+    job_path,
     publish_table,
     publish_view,
     read_hosts,
     read_listings,
     read_reviews,
+    table_path,
     write_connector,
 )
-from roost.sources.keyed import BUCKET, merge_keyed
+from roost.sources.keyed import KeyedTable
 
 CLEANED_TABLES = {"hosts": "cleaned_hosts", "listings": "cleaned_listings", "reviews": "cleaned_reviews"}
 DEFAULT_WRITERS = 4
@@ -150,30 +152,32 @@ def review_date_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_hosts(spark: SparkSession, path: str, changes: DataFrame) -> DataFrame:
     """Merge raw host rows into the current-hosts table at ``path``; return it cleaned."""
-    current = merge_keyed(spark, path, changes, ["id"], versions.latest_versions)
-    return cleaning.clean_hosts(current.drop(BUCKET))
+    table = KeyedTable(spark, path, changes.schema, versions.latest_versions)
+    table.merge(changes)
+    return cleaning.clean_hosts(table.current())
 
 
 def merge_listings(spark: SparkSession, path: str, changes: DataFrame) -> DataFrame:
     """Merge raw listing rows into the current-listings table at ``path``; return it cleaned."""
-    current = merge_keyed(spark, path, changes, ["id"], versions.latest_versions)
-    return cleaning.clean_listings(current.drop(BUCKET))
+    table = KeyedTable(spark, path, changes.schema, versions.latest_versions)
+    table.merge(changes)
+    return cleaning.clean_listings(table.current())
 
 
 def merge_host_history(spark: SparkSession, path: str, changes: DataFrame) -> DataFrame:
     """Merge raw host rows into the host history table at ``path`` and return it.
 
-    Versions of touched hosts are rebuilt from their stored versions plus the
-    new rows, so a newer version closes the previous one.
+    Intervals are rebuilt from all stored versions, so a newer version closes the
+    previous one, and merging the same rows again changes nothing.
     """
-    stored = merge_keyed(
-        spark,
-        path,
-        versions.rows_as_history(changes),
-        ["host_id"],
-        lambda rows: versions.version_history(versions.history_as_rows(rows)),
-    )
-    return stored.drop(BUCKET)
+
+    def combine(rows: DataFrame) -> DataFrame:
+        return versions.version_history(versions.history_as_rows(rows))
+
+    new = versions.rows_as_history(changes)
+    table = KeyedTable(spark, path, new.schema, combine)
+    table.merge(new)
+    return table.current()
 
 
 def hosts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,8 +202,9 @@ def superhost_changes_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def host_history_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build a host history table with validity intervals from all landing host rows."""
-    return merge_host_history(spark, fresh_work_path(spark, "host-history"), read_hosts(spark, data_dir))
+    """Bring the lasting history of a folder's hosts up to date with its landing rows; return it."""
+    path = job_path(spark, "host-history", table_path(data_dir, "hosts"))
+    return merge_host_history(spark, path, read_hosts(spark, data_dir))
 
 
 # -- expected-result SQL (DuckDB) -----------------------------------------------------

@@ -13,6 +13,7 @@ from roost.sources.landing import (
 )
 from roost.sources.sinks import (
     fresh_work_path,
+    job_path,
     publish_table,
     publish_view,
     work_path,
@@ -32,6 +33,7 @@ __all__ = [
     "read_table",
     "table_path",
     "fresh_work_path",
+    "job_path",
     "publish_table",
     "publish_view",
     "work_path",

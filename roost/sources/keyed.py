@@ -1,162 +1,80 @@
-"""Keyed tables merged in place, batch after batch.
-
-A keyed table is a Parquet dataset partitioned by a hash bucket of its key.
-Merging a batch rewrites only the buckets the batch touches: the touched
-buckets' current rows and the batch are combined by a caller-supplied,
-idempotent reduction, written to a staging location under the shared work
-folder (which cuts lineage and frees the target for overwriting), and then
-swapped in with a dynamic partition overwrite.  Re-merging a batch, or
-merging batches in another order, gives the same table when the reduction is
-order-independent, which is what makes streaming redelivery harmless.
-
-``replace_keyed`` is the cheaper variant for streams whose micro-batches carry
-the complete new rows of every key they touch: the batch's keys replace the
-stored rows of those keys.  Micro-batches are applied in order and a replayed
-batch carries the same rows, so replacement is idempotent too.
-
-The bucket count is a parameter: the more buckets, the smaller the share of
-the table a merge rewrites.  Bucket writes are rebalanced by adaptive
-execution, so a bucket that a hot key makes large is written by several tasks.
+"""Keyed tables: batches kept as they arrive and combined when read.
+
+Each merge writes one new folder named by its batch id and changes nothing that is
+already stored, so a run that dies half-way loses no rows, and a merge costs as much as
+its batch.  Readers combine the folders with the table's reduction.  After
+``COMPACT_AFTER`` merges the combined rows are written as a new base, which replaces the
+folders up to its batch id for later readers.
+
+A batch that is delivered again writes another folder under the same id; readers take one
+complete folder per id.  A table has one writer at a time.  Folders that a newer base
+replaces stay in place, as earlier readers may still use them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from roost.sources.paths import delete_own_path, path_exists
-from roost.sources.sinks import fresh_work_path
+from pyspark.sql.types import StructType
 
-BUCKET = "_bucket"
-DEFAULT_BUCKETS = 16
+from roost.sources.paths import complete_folders
 
+COMPACT_AFTER = 20
+BASE, BATCH = "base", "batch"
 
-def bucket_of(key: Sequence[str], buckets: int) -> F.Column:
-    """Hash bucket of a key; NULL keys share a bucket."""
-    return F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int")
 
+@dataclass(frozen=True)
+class KeyedTable:
+    """Rows of ``schema`` under ``path``, reduced by ``combine`` to the current rows of each key.
 
-def read_keyed(spark: SparkSession, path: str) -> DataFrame | None:
-    """The current rows of a keyed table, or None while it does not exist or has no rows.
-
-    Any other failure to read it is raised, so a merge never starts over by mistake.
+    ``combine`` keeps the schema, and combining already combined rows with further ones
+    gives the same as combining all rows at once.
     """
-    if not path_exists(spark, path):
-        return None
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as error:
-        # A table written without rows is a folder without data files.
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-        return None
-
-
-def touched_buckets(batch: DataFrame, key: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> list[int]:
-    """Ids of the buckets a batch's keys fall in: at most ``buckets`` integers."""
-    return [r[0] for r in batch.select(bucket_of(key, buckets).alias(BUCKET)).distinct().collect()]
 
-
-def _write_buckets(rows: DataFrame, path: str) -> None:
-    """Replace the buckets present in ``rows``.
-
-    Rows are rebalanced by bucket: adaptive execution groups each bucket in
-    as few tasks as possible but splits a bucket that a hot key makes too
-    large, and coalesces small ones.
-    """
-    (
-        rows.hint("rebalance", BUCKET)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
-
-
-def merge_keyed(
-    spark: SparkSession,
-    path: str,
-    batch: DataFrame,
-    key: Sequence[str],
-    combine: Callable[[DataFrame], DataFrame],
-    buckets: int = DEFAULT_BUCKETS,
-    bucket_key: Sequence[str] | None = None,
-    existing_marker: str | None = None,
-) -> DataFrame:
-    """Merge a batch into the keyed table at ``path`` and return the table.
-
-    ``combine`` receives the touched buckets' current rows united with the
-    batch (without the bucket column) and returns the new rows of those keys.
-    Rows are bucketed by ``bucket_key`` (a prefix of the key, default the
-    whole key), so readers can prune to the buckets of the keys they need.
-    Only the ids of touched buckets reach the driver: at most ``buckets``
-    integers, whatever the data size.
-    """
-    bucket_key = list(bucket_key or key)
-    current = read_keyed(spark, path)
-    # The batch is read twice (bucket ids, then rows); keep it for the merge
-    # unless the caller already does.
-    cached_here = not batch.is_cached
-    if cached_here:
-        batch = batch.persist()
-    try:
-        touched = touched_buckets(batch, bucket_key, buckets)
-        if not touched:
-            return current if current is not None else batch.limit(0)
-        if current is None:
-            _write_buckets(combine(batch).withColumn(BUCKET, bucket_of(bucket_key, buckets)), path)
-            return spark.read.parquet(path)
-        existing = current.where(F.col(BUCKET).isin(touched)).drop(BUCKET)
-        if existing_marker:
-            existing = existing.withColumn(existing_marker, F.lit(False))
-        merged = combine(existing.unionByName(batch)).withColumn(BUCKET, bucket_of(bucket_key, buckets))
-        staging = fresh_work_path(spark, "merge-staging")
-        merged.write.mode("overwrite").parquet(staging)
-        try:
-            _write_buckets(spark.read.parquet(staging), path)
-        finally:
-            delete_own_path(spark, staging)
-    finally:
-        if cached_here:
-            batch.unpersist()
-    return spark.read.parquet(path)
-
-
-def replace_keyed(
-    spark: SparkSession,
-    path: str,
-    batch: DataFrame,
-    key: Sequence[str],
-    buckets: int = DEFAULT_BUCKETS,
-    bucket_key: Sequence[str] | None = None,
-) -> DataFrame:
-    """Replace the stored rows of every key in ``batch`` with the batch's rows.
-
-    Keys compare NULL-safely.  All rows of a key are replaced, so a key may
-    own several rows (for example repeated host rows of a summary).
-    """
-    key = list(key)
-
-    def combine(rows: DataFrame) -> DataFrame:
-        fresh = rows.where(F.col("_from_batch"))
-        keys = fresh.select(*[F.col(k).alias(f"_k_{k}") for k in key]).distinct()
-        cond = None
-        for k in key:
-            c = F.col(k).eqNullSafe(F.col(f"_k_{k}"))
-            cond = c if cond is None else cond & c
-        kept = rows.where(~F.col("_from_batch")).join(keys, cond, "left_anti")
-        return kept.unionByName(fresh).drop("_from_batch")
-
-    return merge_keyed(
-        spark,
-        path,
-        batch.withColumn("_from_batch", F.lit(True)),
-        key,
-        combine,
-        buckets,
-        bucket_key,
-        existing_marker="_from_batch",
-    )
+    spark: SparkSession
+    path: str
+    schema: str | StructType
+    combine: Callable[[DataFrame], DataFrame]
+
+    def _folders(self) -> tuple[dict[int, str], dict[int, str]]:
+        """The newest base and the later batches, as complete folders by batch id."""
+        found: dict[str, dict[int, str]] = {BASE: {}, BATCH: {}}
+        for name in complete_folders(self.spark, self.path):
+            kind, number, _ = name.split("-")
+            found[kind].setdefault(int(number), f"{self.path}/{name}")
+        newest = max(found[BASE], default=-1)
+        base = {newest: found[BASE][newest]} if found[BASE] else {}
+        return base, {number: path for number, path in found[BATCH].items() if number > newest}
+
+    def _write(self, rows: DataFrame, kind: str, number: int) -> DataFrame:
+        path = f"{self.path}/{kind}-{number:012d}-{uuid.uuid4().hex[:12]}"
+        rows.write.parquet(path)
+        return self.spark.read.schema(self.schema).parquet(path)
+
+    def next_batch(self) -> int:
+        """An id above all stored ones, for batches that carry none."""
+        base, batches = self._folders()
+        return max([*base, *batches], default=-1) + 1
+
+    def current(self) -> DataFrame:
+        """The current rows; none before the first merge."""
+        base, batches = self._folders()
+        paths = [*base.values(), *batches.values()]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.combine(self.spark.read.schema(self.schema).parquet(*paths))
+
+    def merge(self, batch: DataFrame, batch_id: int | None = None) -> DataFrame:
+        """Add a batch and return its reduced rows; one merged before under the same id changes nothing."""
+        added = self._write(self.combine(batch), BATCH, self.next_batch() if batch_id is None else batch_id)
+        _, batches = self._folders()
+        if len(batches) >= COMPACT_AFTER:
+            self._write(self.current(), BASE, max(batches))
+        return added
+
+    def replace(self, rows: DataFrame) -> None:
+        """Start over from the given rows."""
+        self._write(rows, BASE, self.next_batch())

@@ -11,17 +11,15 @@ def _filesystem(spark: SparkSession, path: str):
     return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    hadoop_path, fs = _filesystem(spark, path)
-    return bool(fs.exists(hadoop_path))
-
-
 def is_directory(spark: SparkSession, path: str) -> bool:
     hadoop_path, fs = _filesystem(spark, path)
     return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory())
 
 
-def delete_own_path(spark: SparkSession, path: str) -> None:
-    """Delete a location this process created earlier in the same run (never a caller's path)."""
+def complete_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders under ``path`` whose write has finished, in order; none if it does not exist."""
     hadoop_path, fs = _filesystem(spark, path)
-    fs.delete(hadoop_path, True)
+    if not fs.exists(hadoop_path):
+        return []
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path + "/*/_SUCCESS")
+    return sorted(status.getPath().getParent().getName() for status in fs.globStatus(marker))

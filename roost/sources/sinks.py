@@ -8,11 +8,14 @@ through a fixed number of tasks.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roost import STATE_VERSION
+
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 # Optional per-session override of the work folder (a runtime setting, so a
 # session can point separate runs at separate folders).
@@ -27,14 +30,16 @@ def work_root(spark: SparkSession) -> str:
 
     Reads ``roost.work.dir`` if set, else ``spark.checkpoint.dir`` (or the
     context's checkpoint folder); when none is configured it falls back to a
-    folder inside the warehouse location, which a cluster also keeps on
-    shared storage.
+    folder inside the warehouse location.  On a cluster that location must not be
+    a folder of one machine.
     """
     root = spark.conf.get(WORK_DIR_CONF, None) or spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         warehouse = spark.conf.get(WAREHOUSE_CONF)
+        if warehouse.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to storage that all executors share")
         root = warehouse.rstrip("/") + "/_roost_work"
     return root
 
@@ -49,6 +54,12 @@ def fresh_work_path(spark: SparkSession, prefix: str) -> str:
     return work_path(spark, f"{prefix}-{uuid.uuid4().hex[:12]}")
 
 
+def job_path(spark: SparkSession, job: str, source: str) -> str:
+    """Where a job keeps its state for a source path from run to run, under the current state version."""
+    digest = hashlib.sha1(f"{STATE_VERSION}:{source}".encode("utf-8")).hexdigest()[:16]
+    return work_path(spark, job, digest)
+
+
 def _writer(df: DataFrame, partitions: int | None):
     if partitions:
         df = df.repartition(partitions)

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from roost.operators.rules import profile_for
 from roost.operators.staging import stage_availability
-from roost.sources.keyed import BUCKET, merge_keyed
+from roost.sources.keyed import KeyedTable
 from roost.streaming.runner import landing_stream, run_available_now, stream_location
-from roost.streaming.tables import read_or_empty
 from roost.plans.calendar import AVAILABILITY_REASON_COUNTS_SQL, STAGE_AVAILABILITY_SQL
 
 REASON_COUNT_KEY = ["listing_id", "unavailability_reason"]
@@ -60,14 +59,10 @@ def availability_stream_reason_counts(
     def combine(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*REASON_COUNT_KEY).agg(F.max("blocked_days").alias("blocked_days"))
 
-    def merge(batch: DataFrame, _batch_id: int) -> None:
-        batch = batch.persist()
-        merge_keyed(batch.sparkSession, location.table, batch, REASON_COUNT_KEY, combine)
-        batch.unpersist()
-
-    writer = blocked_day_counts(stream, profile).writeStream.outputMode("update").foreachBatch(merge)
+    table = KeyedTable(spark, location.table, REASON_COUNT_SCHEMA, combine)
+    writer = blocked_day_counts(stream, profile).writeStream.outputMode("update").foreachBatch(table.merge)
     run_available_now(writer, location.checkpoint)
-    return read_or_empty(spark, location.table, REASON_COUNT_SCHEMA).drop(BUCKET)
+    return table.current()
 
 
 # -- expected-result SQL (DuckDB): a stream's final table equals the batch result -------

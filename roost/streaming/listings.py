@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roost.operators.cleaning import clean_listings
 from roost.operators.versions import latest_versions
-from roost.sources.keyed import BUCKET, merge_keyed
+from roost.sources.keyed import KeyedTable
 from roost.streaming.runner import landing_stream, run_available_now, stream_location
-from roost.streaming.tables import read_or_empty
 from roost.schemas import LANDING_LISTINGS
 from roost.plans.cleaning import LISTINGS_UPSERT_SQL
 
@@ -23,15 +22,9 @@ def listings_upsert_stream(spark: SparkSession, data_dir: str, max_files_per_tri
     """
     source, stream = landing_stream(spark, data_dir, "listings", max_files_per_trigger)
     location = stream_location(spark, "listings_upsert_stream", source)
-
-    def merge(batch: DataFrame, _batch_id: int) -> None:
-        batch = batch.persist()
-        merge_keyed(batch.sparkSession, location.table, batch, ["id"], latest_versions)
-        batch.unpersist()
-
-    run_available_now(stream.writeStream.foreachBatch(merge), location.checkpoint)
-    current = read_or_empty(spark, location.table, LANDING_LISTINGS)
-    return clean_listings(current.drop(BUCKET))
+    table = KeyedTable(spark, location.table, LANDING_LISTINGS, latest_versions)
+    run_available_now(stream.writeStream.foreachBatch(table.merge), location.checkpoint)
+    return clean_listings(table.current())
 
 
 # -- expected-result SQL (DuckDB): the stream's final table equals the batch merge ------

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roost.operators.cleaning import clean_reviews
-from roost.sources.keyed import BUCKET, merge_keyed
+from roost.sources.keyed import KeyedTable
 from roost.streaming.runner import StreamLocation, landing_stream, run_available_now, stream_location
-from roost.streaming.tables import read_or_empty
 from roost.plans.cleaning import CLEAN_REVIEWS_SQL
 
 DEFAULT_LATENESS = "30 days"
@@ -78,13 +77,6 @@ def daily_sentiment_counts(stream: DataFrame, lateness: str = DEFAULT_LATENESS)
     )
 
 
-def _keep_largest_count(key: list[str], count: str):
-    def combine(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*key).agg(F.max(count).alias(count))
-
-    return combine
-
-
 def daily_sentiment_stream_watermark(
     spark: SparkSession,
     data_dir: str,
@@ -99,17 +91,14 @@ def daily_sentiment_stream_watermark(
     """
     source, stream = landing_stream(spark, data_dir, "reviews", max_files_per_trigger)
     location = stream_location(spark, f"daily_sentiment_{lateness.replace(' ', '_')}", source)
-    key = ["review_day", "review_sentiment"]
-    combine = _keep_largest_count(key, "review_rows")
 
-    def merge(batch: DataFrame, _batch_id: int) -> None:
-        batch = batch.persist()
-        merge_keyed(batch.sparkSession, location.table, batch, key, combine)
-        batch.unpersist()
+    def combine(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("review_day", "review_sentiment").agg(F.max("review_rows").alias("review_rows"))
 
-    writer = daily_sentiment_counts(stream, lateness).writeStream.outputMode("update").foreachBatch(merge)
+    table = KeyedTable(spark, location.table, DAILY_SCHEMA, combine)
+    writer = daily_sentiment_counts(stream, lateness).writeStream.outputMode("update").foreachBatch(table.merge)
     run_available_now(writer, location.checkpoint)
-    return read_or_empty(spark, location.table, DAILY_SCHEMA).drop(BUCKET)
+    return table.current()
 
 
 # -- expected-result SQL (DuckDB): a stream's final table equals the batch result -------

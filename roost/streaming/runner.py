@@ -11,7 +11,6 @@ options ask for, then stop.
 
 from __future__ import annotations
 
-import hashlib
 import os
 from dataclasses import dataclass
 
@@ -19,11 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from roost import STATE_VERSION
 from roost.schemas import SCHEMAS
 from roost.sources.landing import table_path
 from roost.sources.paths import is_directory
-from roost.sources.sinks import work_path
+from roost.sources.sinks import job_path
 
 
 @dataclass(frozen=True)
@@ -46,8 +44,7 @@ class StreamLocation:
 
 def stream_location(spark: SparkSession, job: str, source: str) -> StreamLocation:
     """Stable location of a job's state for a given source path and state version."""
-    digest = hashlib.sha1(f"{STATE_VERSION}:{source}".encode("utf-8")).hexdigest()[:16]
-    return StreamLocation(work_path(spark, "streams", job, digest))
+    return StreamLocation(job_path(spark, f"streams/{job}", source))
 
 
 # Files per micro-batch when the caller sets no limit: a backlog of landing files is

@@ -1,22 +1,13 @@
 """Keeping the host summary current while source reviews stream in.
 
-Hosts and listings are read whole when the job starts; reviews arrive as a
-stream.  The job:
-
-1. stages each review and joins it to the (static) listing dimension, giving
-   fact rows exactly as the batch review facts;
-2. emits, per micro-batch, every fact row plus the first occurrence of each
-   (host, review key) ever seen -- the state store's deduplication remembers
-   the keys, so a key is "new" exactly once however late a repeat arrives;
-3. folds the micro-batch's per-host deltas (rows, score sums, label counts,
-   new distinct keys) into a per-host totals table and replaces the touched
-   hosts' rows in the summary table.
-
-Exactly once: each host's totals carry the id of the last micro-batch folded
-into them, and a micro-batch replayed after a restart (which re-emits the same
-rows, since the state store rolls back with it) is skipped for hosts that
-already carry its id.  Work per micro-batch grows with the micro-batch and the
-hosts it touches, not with the history: no per-review table is rewritten.
+Reviews are counted per listing as they arrive: rows, scores, labels and the review keys
+never seen before, which the state store remembers without a time limit.  The counts
+do not depend on hosts or listings.  So every run starts by rebuilding the summary from
+the stored counts and the hosts and listings of today, and each micro-batch then replaces
+the rows of the hosts whose listings it touched.
+
+Stored counts carry the id of their micro-batch, so one that is delivered again after a
+restart counts once.
 """
 
 from __future__ import annotations
@@ -26,107 +17,75 @@ from pyspark.sql import functions as F
 
 from roost.functions import sentiment_score
 from roost.functions.dates import AsOf
-from roost.functions.text import NEGATIVE, NEUTRAL, POSITIVE
 from roost.operators import marts
 from roost.operators.staging import stage_reviews
 from roost.plans.models import SNAPSHOT_AS_OF, WarehouseModels
-from roost.sources.keyed import BUCKET, merge_keyed, read_keyed, replace_keyed, touched_buckets
-from roost.streaming.runner import landing_stream, run_available_now, stream_location
 from roost.plans.warehouse import HOST_SUMMARY_SQL
+from roost.sources.keyed import KeyedTable
+from roost.streaming.runner import landing_stream, run_available_now, stream_location
 
-KEY_GROUP = ["host_id", "review_id"]
-HOST = ["host_id"]
 NEW_KEY = "_new_key"
-LAST_BATCH = "_last_batch"
-FROM_BATCH = "_from_batch"
-TOTALS = ("total_reviews_on_listings", "score_sum", "score_rows", "positive_rows", "negative_rows", "neutral_rows")
-TOTALS_SCHEMA = (
-    "host_id string, total_reviews_on_listings bigint, score_sum bigint, score_rows bigint, "
-    "positive_rows bigint, negative_rows bigint, neutral_rows bigint"
-)
-SUMMARY_COLUMNS = (
-    "host_id",
-    "host_name",
-    "is_superhost",
-    "host_tenure_days",
-    *marts.HOST_LISTING_METRICS,
-    *marts.HOST_REVIEW_METRICS,
-)
-
-
-def fact_rows_and_new_keys(review_stream: DataFrame, listings_dim: DataFrame) -> DataFrame:
-    """Fact rows of a review stream, plus one extra row per (host, review key) seen for the first time.
-
-    ``_new_key`` marks the extra rows.  The first-occurrence branch keeps every
-    key it has seen in the state store, with no time limit, so distinct review
-    keys are counted exactly across micro-batches and restarts.
-    """
-    staged = stage_reviews(review_stream)
-    dims = listings_dim.select(F.col("listing_id").alias("_dim_listing_id"), "host_id")
-    facts = staged.join(dims, F.col("listing_id") == F.col("_dim_listing_id"), "inner").select(
-        "host_id", "review_id", "review_sentiment", sentiment_score("review_sentiment").alias("sentiment_score")
+VERSION = "_version"
+LABEL_ROWS = ("total_positive_reviews", "total_negative_reviews", "total_neutral_reviews")
+COUNTS = ("review_keys", "score_sum", "score_rows", *LABEL_ROWS)
+COUNTS_SCHEMA = "listing_id string, " + ", ".join(f"{c} bigint" for c in COUNTS)
+
+
+def reviews_and_new_keys(review_stream: DataFrame) -> DataFrame:
+    """Staged reviews of a stream, plus one extra row, marked ``_new_key``, per review key not seen before."""
+    reviews = stage_reviews(review_stream).select(
+        "listing_id", "review_id", "review_sentiment", sentiment_score("review_sentiment").alias("sentiment_score")
     )
-    rows = facts.withColumn(NEW_KEY, F.lit(False))
-    first_seen = facts.dropDuplicates(KEY_GROUP).withColumn(NEW_KEY, F.lit(True))
-    return rows.unionByName(first_seen)
-
-
-def host_deltas(batch: DataFrame) -> DataFrame:
-    """Per host: what one micro-batch adds to the totals."""
-    row = ~F.col(NEW_KEY)
-    score = F.when(row, F.col("sentiment_score"))
-    labels = [
-        F.count_if(row & (F.col("review_sentiment") == F.lit(lbl))).alias(f"{lbl}_rows")
-        for lbl in (POSITIVE, NEGATIVE, NEUTRAL)
-    ]
-    return batch.groupBy("host_id").agg(
-        F.count_if(F.col(NEW_KEY)).alias("total_reviews_on_listings"),
+    first_seen = reviews.dropDuplicates(["listing_id", "review_id"])
+    return reviews.withColumn(NEW_KEY, F.lit(False)).unionByName(first_seen.withColumn(NEW_KEY, F.lit(True)))
+
+
+def listing_counts(rows: DataFrame) -> DataFrame:
+    """Per listing: what the rows of ``reviews_and_new_keys`` add to its counts."""
+    review = ~F.col(NEW_KEY)
+    score = F.when(review, F.col("sentiment_score"))
+    labels = rows.withColumn("review_sentiment", F.when(review, F.col("review_sentiment")))
+    return labels.groupBy("listing_id").agg(
+        F.count_if(NEW_KEY).alias("review_keys"),
         F.coalesce(F.sum(score), F.lit(0)).cast("bigint").alias("score_sum"),
         F.count(score).alias("score_rows"),
-        *labels,
+        *marts.label_counts(),
     )
 
 
-def fold_deltas(batch_id: int):
-    """Combine stored totals with one micro-batch's deltas, once per micro-batch."""
+def add_counts(rows: DataFrame) -> DataFrame:
+    """Counts of several micro-batches, summed per listing."""
+    return rows.groupBy("listing_id").agg(*[F.sum(c).alias(c) for c in COUNTS])
+
+
+def host_review_metrics(counts: DataFrame, listing_hosts: DataFrame) -> DataFrame:
+    """Host review metrics, as the batch summary reports them, from counts per listing.
 
-    def combine(rows: DataFrame) -> DataFrame:
-        stored, fresh = ~F.col(FROM_BATCH), F.col(FROM_BATCH)
-        grouped = rows.groupBy("host_id").agg(
-            F.max(F.when(stored, F.col(LAST_BATCH))).alias("_applied"),
-            F.count_if(fresh).alias("_has_delta"),
-            *[F.sum(F.when(stored, F.col(c))).alias(f"_old_{c}") for c in TOTALS],
-            *[F.sum(F.when(fresh, F.col(c))).alias(f"_new_{c}") for c in TOTALS],
+    ``listing_hosts`` says how many dimension rows each listing has under each host; they
+    repeat its reviews.  A review key is derived from its listing, so the distinct keys of
+    a host are those of its listings together.
+    """
+    repeated = [F.sum(F.col(c) * F.col("dimension_rows")).alias(c) for c in COUNTS if c != "review_keys"]
+    return (
+        counts.join(listing_hosts, "listing_id")
+        .groupBy("host_id")
+        .agg(F.sum("review_keys").alias("total_reviews_on_listings"), *repeated)
+        .select(
+            "host_id",
+            "total_reviews_on_listings",
+            F.try_divide(F.col("score_sum").cast("double"), "score_rows").alias("avg_review_sentiment_score"),
+            *LABEL_ROWS,
         )
-        already = F.col("_applied").isNotNull() & (F.col("_applied") >= F.lit(batch_id))
-        add = (F.col("_has_delta") > 0) & ~already
-        folded = [
-            F.when(add, F.coalesce(F.col(f"_old_{c}"), F.lit(0)) + F.col(f"_new_{c}"))
-            .otherwise(F.col(f"_old_{c}"))
-            .cast("bigint")
-            .alias(c)
-            for c in TOTALS
-        ]
-        last = F.when(add, F.lit(batch_id)).otherwise(F.col("_applied")).cast("bigint").alias(LAST_BATCH)
-        return grouped.select("host_id", *folded, last)
-
-    return combine
-
-
-def review_metrics(totals: DataFrame) -> DataFrame:
-    """Host review metrics, as the batch summary reports them, from running totals."""
-    return totals.select(
-        "host_id",
-        "total_reviews_on_listings",
-        F.when(F.col("score_rows") > 0, F.col("score_sum").cast("double") / F.col("score_rows")).alias(
-            "avg_review_sentiment_score"
-        ),
-        F.col("positive_rows").alias("total_positive_reviews"),
-        F.col("negative_rows").alias("total_negative_reviews"),
-        F.col("neutral_rows").alias("total_neutral_reviews"),
     )
 
 
+def newest_rows(rows: DataFrame) -> DataFrame:
+    """The rows of each host's newest version; repeated hosts have several."""
+    newest = rows.groupBy(F.col("host_id").alias("_host")).agg(F.max(VERSION).alias("_newest"))
+    same = F.col("host_id").eqNullSafe(F.col("_host")) & (F.col(VERSION) == F.col("_newest"))
+    return rows.join(newest, same, "left_semi")
+
+
 def host_summary_stream(
     spark: SparkSession,
     data_dir: str,
@@ -137,38 +96,39 @@ def host_summary_stream(
     models = WarehouseModels(spark, data_dir, as_of)
     source, stream = landing_stream(spark, data_dir, "rated_reviews", max_files_per_trigger)
     location = stream_location(spark, "host_summary_stream", source)
-    totals_path, summary_path = location.child("host_totals"), location.child("summary")
+    counts = KeyedTable(spark, location.child("listing_counts"), COUNTS_SCHEMA, add_counts)
 
     # Hosts and listings are read once when the job starts and kept for its run.
     hosts_dim = models.host_dimension.persist()
     listing_metrics = models.host_listing_metrics.persist()
-    if read_keyed(spark, summary_path) is None:
-        no_reviews = review_metrics(spark.createDataFrame([], TOTALS_SCHEMA))
-        replace_keyed(spark, summary_path, marts.host_summary(hosts_dim, listing_metrics, no_reviews, sort=False), HOST)
+    listing_hosts = (
+        models.listing_dimension.groupBy("listing_id", "host_id").agg(F.count("*").alias("dimension_rows")).persist()
+    )
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        session = batch.sparkSession
-        deltas = host_deltas(batch).withColumn(LAST_BATCH, F.lit(batch_id).cast("bigint")).withColumn(
-            FROM_BATCH, F.lit(True)
+    def summary_rows(hosts: DataFrame, listings: DataFrame, version: int) -> DataFrame:
+        metrics = host_review_metrics(counts.current(), listings)
+        return marts.host_summary(hosts, listing_metrics, metrics, sort=False).withColumn(
+            VERSION, F.lit(version).cast("bigint")
         )
-        touched = deltas.select("host_id")
-        buckets = touched_buckets(deltas, HOST)
-        totals = merge_keyed(session, totals_path, deltas, HOST, fold_deltas(batch_id), existing_marker=FROM_BATCH)
-        touched_totals = totals.where(F.col(BUCKET).isin(buckets)).drop(BUCKET).join(touched, "host_id", "left_semi")
-        touched_hosts = hosts_dim.join(touched, "host_id", "left_semi")
-        rows = marts.host_summary(touched_hosts, listing_metrics, review_metrics(touched_totals), sort=False)
-        replace_keyed(session, summary_path, rows, HOST)
-        batch.unpersist()
-
-    writer = fact_rows_and_new_keys(stream, models.listing_dimension).writeStream.foreachBatch(merge)
+
+    everything = summary_rows(hosts_dim, listing_hosts, 0)
+    summary = KeyedTable(spark, location.child("summary"), everything.schema, newest_rows)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        added = counts.merge(listing_counts(batch), batch_id)
+        touched = listing_hosts.join(added, "listing_id", "left_semi").select("host_id").distinct()
+        hosts = hosts_dim.join(touched, "host_id", "left_semi")
+        listings = listing_hosts.join(touched, "host_id", "left_semi")
+        version = summary.next_batch()
+        summary.merge(summary_rows(hosts, listings, version), version)
+
     try:
-        run_available_now(writer, location.checkpoint)
+        summary.replace(everything)
+        run_available_now(reviews_and_new_keys(stream).writeStream.foreachBatch(merge), location.checkpoint)
     finally:
-        hosts_dim.unpersist()
-        listing_metrics.unpersist()
-    current = spark.read.parquet(summary_path).select(*SUMMARY_COLUMNS)
-    return current.orderBy(F.col("host_id").asc_nulls_last())
+        for kept in (hosts_dim, listing_metrics, listing_hosts):
+            kept.unpersist()
+    return summary.current().drop(VERSION).orderBy(F.col("host_id").asc_nulls_last())
 
 
 # -- expected-result SQL (DuckDB): the maintained table equals the batch summary --------

@@ -10,7 +10,7 @@ from roost.operators import cleaning as clean_ops
 from roost.operators.versions import latest_versions
 from roost.plans import approval, calendar, checks, cleaning, warehouse
 from roost.sources import read_hosts, read_listings
-from roost.sources.keyed import BUCKET, merge_keyed
+from roost.sources.keyed import KeyedTable
 from roost.sources.sinks import fresh_work_path
 
 JOBS = [
@@ -78,12 +78,11 @@ def test_merge_in_any_batch_order_gives_the_same_current_table(spark):
     batches = [hosts.where(F.pmod(F.xxhash64(*hosts.columns), F.lit(3)) == i) for i in range(3)]
     expected = clean_ops.clean_hosts(latest_versions(hosts)).collect()
     for order in ((0, 1, 2), (2, 0, 1)):
-        path = fresh_work_path(spark, "test-hosts")
-        for i in order:
-            merge_keyed(spark, path, batches[i], ["id"], latest_versions)
-        # Re-merging a batch changes nothing.
-        current = merge_keyed(spark, path, batches[order[0]], ["id"], latest_versions)
-        assert_same_rows(clean_ops.clean_hosts(current.drop(BUCKET)).collect(), expected)
+        table = KeyedTable(spark, fresh_work_path(spark, "test-hosts"), hosts.schema, latest_versions)
+        # Merging a batch again changes nothing.
+        for i in (*order, order[0]):
+            table.merge(batches[i])
+        assert_same_rows(clean_ops.clean_hosts(table.current()).collect(), expected)
 
 
 def test_history_closes_versions_when_newer_rows_arrive(spark):
@@ -93,6 +92,8 @@ def test_history_closes_versions_when_newer_rows_arrive(spark):
     path = fresh_work_path(spark, "test-history")
     cleaning.merge_host_history(spark, path, old)
     merged = cleaning.merge_host_history(spark, path, new)
+    again = cleaning.merge_host_history(spark, path, new)
+    assert_same_rows(again.collect(), merged.collect())
     whole = cleaning.merge_host_history(spark, fresh_work_path(spark, "test-history"), hosts)
     assert_same_rows(merged.collect(), whole.collect())
     per_host = merged.groupBy("host_id").agg(F.count_if("is_current").alias("c")).collect()

@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, data_dir
@@ -13,8 +14,10 @@ from roost.operators.calendar import availability_reason_counts
 from roost.operators.cleaning import clean_reviews
 from roost.operators.staging import stage_availability
 from roost.plans import cleaning, warehouse
+from roost.plans.models import WarehouseModels
 from roost.schemas import LANDING_REVIEWS
-from roost.sources import read_table
+from roost.sources import fresh_work_path, read_table
+from roost.sources.keyed import COMPACT_AFTER, KeyedTable
 from roost.streaming import availability as availability_stream
 from roost.streaming import listings as listings_stream
 from roost.streaming import reviews as reviews_stream
@@ -119,25 +122,62 @@ def test_daily_sentiment_drops_reviews_later_than_the_lateness_limit(spark):
     }
 
 
-def test_replayed_micro_batch_is_folded_into_host_totals_once(spark):
-    from roost.sources.keyed import BUCKET, merge_keyed
-    from roost.sources.sinks import fresh_work_path
-
-    # Made-up per-host deltas of two micro-batches.
-    schema = summary_stream.TOTALS_SCHEMA
-    first = spark.createDataFrame([("h1", 2, 3, 3, 3, 0, 0), ("h2", 1, -1, 1, 0, 1, 0)], schema)
-    second = spark.createDataFrame([("h1", 1, 1, 1, 1, 0, 0)], schema)
-    path = fresh_work_path(spark, "test-totals")
-
-    def fold(deltas, batch_id):
-        marked = deltas.withColumn("_last_batch", F.lit(batch_id).cast("bigint")).withColumn("_from_batch", F.lit(True))
-        return merge_keyed(
-            spark, path, marked, ["host_id"], summary_stream.fold_deltas(batch_id), existing_marker="_from_batch"
-        )
-
-    fold(first, 0)
-    fold(first, 0)
-    fold(second, 1)
-    result = fold(second, 1).drop(BUCKET)
-    got = {r.host_id: (r.total_reviews_on_listings, r.score_sum, r.positive_rows, r._last_batch) for r in result.collect()}
-    assert got == {"h1": (3, 4, 4, 1), "h2": (1, -1, 0, 0)}
+def test_host_summary_follows_hosts_and_run_date_between_runs(spark):
+    folder = tempfile.mkdtemp(prefix="run-landing-", dir="/tmp")
+    tables = ("hosts", "listings", "rated_reviews")
+    full = {t: read_table(spark, data_dir("sf0.001"), t) for t in tables}
+    listed = full["listings"].where("host_id IS NOT NULL").select("host_id").first().host_id
+
+    def land(table, rows, mode="append"):
+        rows.coalesce(1).write.mode(mode).parquet(os.path.join(folder, f"{table}.parquet"))
+
+    land("hosts", full["hosts"].where(F.col("id") != listed))
+    land("listings", full["listings"].where(F.col("host_id") != listed))
+    land("rated_reviews", full["rated_reviews"])
+    first = summary_stream.host_summary_stream(spark, folder)
+    assert first.where(F.col("host_id") == listed).count() == 0
+
+    # The host, under a made-up name, and its listings arrive after their reviews.
+    land("hosts", full["hosts"].where(F.col("id") == listed).withColumn("name", F.lit("Newcomer")))
+    land("listings", full["listings"].where(F.col("host_id") == listed))
+    second = summary_stream.host_summary_stream(spark, folder, as_of="2026-08-01")
+    expected = WarehouseModels(spark, folder, "2026-08-01").host_summary
+    assert_same_rows(second.collect(), expected.collect())
+    assert second.where("host_name = 'Newcomer'").count() > 0
+
+
+def _sums(spark, name):
+    """A keyed table of sums, where a batch that counts twice shows."""
+    return KeyedTable(
+        spark, fresh_work_path(spark, name), "k string, n bigint", lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n"))
+    )
+
+
+def test_batch_delivered_again_counts_once(spark):
+    table = _sums(spark, "test-redelivered")
+    first = spark.createDataFrame([("a", 1), ("a", 2), (None, 5)], table.schema)
+    for batch_id in (0, 0, 1, 1):
+        table.merge(first, batch_id)
+    assert_same_rows(table.current().collect(), [("a", 6), (None, 10)])
+
+
+def test_interrupted_merge_loses_nothing(spark):
+    table = _sums(spark, "test-interrupted")
+    table.merge(spark.createDataFrame([("a", 1)], table.schema), 0)
+    batch = spark.createDataFrame([("a", 2), ("b", 3)], table.schema)
+    failing = batch.withColumn("n", F.when(F.col("k") == "b", F.raise_error(F.lit("lost"))).otherwise(F.col("n")))
+    with pytest.raises(Exception, match="lost"):
+        table.merge(failing.select("k", F.col("n").cast("bigint").alias("n")), 1)
+    assert_same_rows(table.current().collect(), [("a", 1)])
+    table.merge(batch, 1)
+    assert_same_rows(table.current().collect(), [("a", 3), ("b", 3)])
+
+
+def test_compaction_keeps_the_sums_and_reads_fewer_folders(spark):
+    table = _sums(spark, "test-compaction")
+    one = spark.createDataFrame([("a", 1)], table.schema).coalesce(1)
+    for batch_id in range(COMPACT_AFTER + 2):
+        table.merge(one, batch_id)
+    table.merge(one, COMPACT_AFTER - 1)  # delivered again after its base was written
+    assert_same_rows(table.current().collect(), [("a", COMPACT_AFTER + 2)])
+    assert len(table.current().inputFiles()) < COMPACT_AFTER
