@@ -10,10 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roost.operators.rules import MARKETS, ApprovalPolicy, approval_flag, policy_for
+from roost.operators.rules import MARKETS, ApprovalPolicy, approval_criteria, approval_flag, policy_for
+from roost.operators.staging import stage_listings
+from roost.operators.versions import version_intervals
 
 
 def scores_as_review_stats(listing_scores: DataFrame) -> DataFrame:
@@ -41,16 +43,12 @@ def with_review_stats(listings_dim: DataFrame, review_stats: DataFrame) -> DataF
     )
 
 
+# Columns that the policies read, in the order of ``approval_criteria``.
+_JUDGED = ("listing_name", "room_type", "price_usd", "minimum_nights", "_n", "_s")
+
+
 def _flag(policy: ApprovalPolicy) -> F.Column:
-    return approval_flag(
-        policy,
-        F.col("listing_name"),
-        F.col("room_type"),
-        F.col("price_usd"),
-        F.col("minimum_nights"),
-        F.col("_n"),
-        F.col("_s"),
-    )
+    return approval_flag(policy, *map(F.col, _JUDGED))
 
 
 def listing_approval(
@@ -106,3 +104,53 @@ def market_approval_rates(
         "approval_rate",
         F.when(F.col("listing_rows") > 0, F.col("approved_rows").cast("double") / F.col("listing_rows")),
     )
+
+
+def approval_blockers(listings_dim: DataFrame, review_stats: DataFrame, markets: Iterable[str] = MARKETS) -> DataFrame:
+    """Per market and criterion: listing rows that fail it, and those that fail nothing else.
+
+    All counts come from one pass over the listings, and the result from one aggregate row.
+    """
+    criteria = {m: approval_criteria(policy_for(m), *map(F.col, _JUDGED)) for m in markets}
+    failures = with_review_stats(listings_dim, review_stats).select(
+        *[
+            F.filter(F.array(*[F.when(~met, F.lit(name)) for name, met in of.items()]), lambda c: c.isNotNull()).alias(m)
+            for m, of in criteria.items()
+        ]
+    )
+    counts = [
+        F.struct(
+            F.lit(m).alias("market"),
+            F.lit(name).alias("criterion"),
+            F.count_if(F.array_contains(m, name)).alias("failing_rows"),
+            F.count_if(F.array_contains(m, name) & (F.size(m) == 1)).alias("sole_failing_rows"),
+        )
+        for m, of in criteria.items()
+        for name in of
+    ]
+    return failures.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
+
+
+def approval_replay(snapshots: DataFrame, listings: DataFrame, market: str | ApprovalPolicy = "new_york") -> DataFrame:
+    """A market's approval of every listing at each of its score snapshots, and how it changed since the last one.
+
+    ``snapshots`` are score rows of any time; of those sharing listing and time, the one with
+    the most reviews and then the best rating counts.  A snapshot is judged with the
+    listing's version in force at its time and dropped if there was none.  An unknown
+    market gets the default policy.
+    """
+    totals = F.max(F.struct(F.col("number_of_reviews").alias("_n"), F.col("review_scores_rating").alias("_s")))
+    taken = snapshots.dropna(subset=["listing_id", "scraped_at"]).groupBy("listing_id", "scraped_at")
+    taken = taken.agg(totals.alias("totals")).select("listing_id", "scraped_at", "totals.*")
+    versions = stage_listings(version_intervals(listings), keep=["valid_to"]).withColumnRenamed("listing_id", "_id")
+    in_force = (F.col("listing_updated_at") <= F.col("scraped_at")) & (
+        F.col("valid_to").isNull() | (F.col("scraped_at") < F.col("valid_to"))
+    )
+    judged = taken.join(versions, (F.col("listing_id") == F.col("_id")) & in_force).select(
+        "listing_id", "scraped_at", _flag(policy_for(market)).alias("is_quality_approved")
+    )
+    # A listing has a few snapshots a year, so its window is small.
+    earlier = F.lag("is_quality_approved").over(Window.partitionBy("listing_id").orderBy("scraped_at"))
+    now = F.col("is_quality_approved")
+    change = F.when(earlier.isNull(), "first").when(earlier == now, "same").when(now, "gained").otherwise("lost")
+    return judged.withColumn("approval_change", change)

@@ -13,7 +13,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roost.functions import month_start
-from roost.operators.rules import BASE_PROFILE, CLIENT_PROFILES, reason_from_matches, shared_rule_matches
+from roost.operators.rules import (
+    BASE_PROFILE,
+    CLIENT_PROFILES,
+    UnavailabilityProfile,
+    reason_from_matches,
+    shared_rule_matches,
+)
 
 
 def _blocked(staged: DataFrame) -> DataFrame:
@@ -137,3 +143,26 @@ def listing_blocked_runs(availability: DataFrame) -> DataFrame:
         F.max("available_date").alias("end_date"),
         F.count(F.lit(1)).alias("days"),
     ).drop("_run")
+
+
+def unavailability_cost(staged: DataFrame, listings: DataFrame, profile: UnavailabilityProfile = BASE_PROFILE) -> DataFrame:
+    """Per host, month and reason: blocked days, those with a known price, and their value at list price.
+
+    ``staged`` is the calendar classified with ``profile``; ``listings`` has one staged row
+    per listing.  A blocked day counts once; if its rows give several reasons, the one whose
+    rule comes first.  Days are counted per listing before prices are joined, so a listing
+    with many rows is reduced map-side.  Days without a known host have a NULL host.
+    """
+    reasons = F.array(*[F.lit(r) for r in dict.fromkeys([*(rule.reason for rule in profile.rules), profile.fallback])])
+    days = _blocked(staged).groupBy("listing_id", "available_date").agg(
+        F.min(F.array_position(reasons, F.col("unavailability_reason"))).cast("int").alias("place")
+    )
+    month = month_start("available_date").alias("month")
+    counted = days.groupBy("listing_id", month, F.element_at(reasons, F.col("place")).alias("unavailability_reason"))
+    counted = counted.agg(F.count("*").alias("days"))
+    prices = listings.select("listing_id", "host_id", F.when(F.col("price_usd") >= 0, F.col("price_usd")).alias("price"))
+    return counted.join(prices, "listing_id", "left").groupBy("host_id", "month", "unavailability_reason").agg(
+        F.sum("days").alias("blocked_days"),
+        F.coalesce(F.sum(F.when(F.col("price").isNotNull(), F.col("days"))), F.lit(0)).alias("priced_days"),
+        F.sum(F.col("price") * F.col("days")).cast("decimal(20,2)").alias("list_value"),
+    )

@@ -8,6 +8,7 @@ set a run uses and constant-folds the rest away.  No Python UDF is involved.
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -116,7 +117,7 @@ def policy_for(market: str | ApprovalPolicy) -> ApprovalPolicy:
     return POLICIES.get(market, DEFAULT)
 
 
-def approval_flag(
+def approval_criteria(
     policy: ApprovalPolicy,
     name: Column,
     room_type: Column,
@@ -124,18 +125,21 @@ def approval_flag(
     minimum_nights: Column,
     review_count: Column,
     review_score: Column,
-) -> Column:
-    """Never-NULL approval flag: true only when every condition is surely true."""
-    denied = matches_any(F.lower(name), policy.denied_name_patterns)
-    conditions = (
-        name.isNotNull()
-        & room_type.isin(*policy.room_types)
-        & price.between(F.lit(policy.min_price), F.lit(policy.max_price))
-        & (minimum_nights <= F.lit(policy.max_minimum_nights))
-        & policy.reviews.column(review_count, review_score)
-        & ~denied
-    )
-    return F.coalesce(conditions, F.lit(False))
+) -> dict[str, Column]:
+    """The criteria of a policy by name, each true only if it is surely met, else false."""
+    conditions = {
+        "name": name.isNotNull() & ~matches_any(F.lower(name), policy.denied_name_patterns),
+        "room_type": room_type.isin(*policy.room_types),
+        "price": price.between(F.lit(policy.min_price), F.lit(policy.max_price)),
+        "minimum_nights": minimum_nights <= F.lit(policy.max_minimum_nights),
+        "reviews": policy.reviews.column(review_count, review_score),
+    }
+    return {criterion: F.coalesce(met, F.lit(False)) for criterion, met in conditions.items()}
+
+
+def approval_flag(policy: ApprovalPolicy, *listing: Column) -> Column:
+    """Never-NULL approval flag: true only when every criterion of ``approval_criteria`` is met."""
+    return reduce(Column.__and__, approval_criteria(policy, *listing).values())
 
 
 # ---------------------------------------------------------------------------

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,10 +22,11 @@ def stage_hosts(hosts: DataFrame) -> DataFrame:
     )
 
 
-def stage_listings(listings: DataFrame) -> DataFrame:
+def stage_listings(listings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Rename listing columns, trim text, parse nights to bigint and price to decimal(10,2).
 
     Nights round half away from zero ('2.5' -> 3); unreadable values stay NULL.
+    ``keep`` names further columns to carry through.
     """
     return listings.select(
         F.col("id").alias("listing_id"),
@@ -35,6 +38,7 @@ def stage_listings(listings: DataFrame) -> DataFrame:
         money_to_decimal("price").alias("price_usd"),
         F.col("created_at").alias("listing_created_at"),
         F.col("updated_at").alias("listing_updated_at"),
+        *keep,
     )
 
 

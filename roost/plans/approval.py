@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roost.operators import approval
 from roost.operators.rules import MARKETS, POLICIES, ApprovalPolicy
 from roost.plans.models import WAREHOUSE_CTES_SQL, WarehouseModels
-from roost.sources import publish_table
+from roost.sources import publish_table, read_listing_scores, read_listings, read_table
 
 
 def listing_approval_for(spark: SparkSession, data_dir: str, market: str) -> DataFrame:
@@ -53,6 +53,18 @@ def listing_approval_default(spark: SparkSession, data_dir: str) -> DataFrame:
     return listing_approval_for(spark, data_dir, "default")
 
 
+def approval_blockers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many listings each criterion of each market's policy keeps from approval, alone or with others."""
+    m = WarehouseModels(spark, data_dir)
+    return approval.approval_blockers(m.listing_dimension, approval.scores_as_review_stats(m.listing_scores))
+
+
+def listing_approval_replay(spark: SparkSession, data_dir: str, market: str = "new_york") -> DataFrame:
+    """A market's approval of each listing at every score snapshot, the current one included."""
+    snapshots = read_table(spark, data_dir, "score_history").unionByName(read_listing_scores(spark, data_dir))
+    return approval.approval_replay(snapshots, read_listings(spark, data_dir), market)
+
+
 def listing_approval_all_markets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing's approval under all five policies, side by side."""
     m = WarehouseModels(spark, data_dir)

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from roost.operators import calendar
 from roost.operators.rules import BASE_PROFILE, CLIENT_PROFILES, UnavailabilityProfile, profile_for
 from roost.operators.staging import stage_availability as classify_calendar
+from roost.operators.staging import stage_listings
+from roost.operators.versions import latest_versions
 from roost.sources import read_availability, read_listings
 
 
@@ -83,6 +85,12 @@ def listing_blocked_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return calendar.listing_blocked_runs(read_availability(spark, data_dir))
 
 
+def unavailability_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What blocked days cost each host per month and reason, at its listings' newest prices."""
+    listings = stage_listings(latest_versions(read_listings(spark, data_dir)))
+    return calendar.unavailability_cost(stage_availability(spark, data_dir), listings)
+
+
 # -- expected-result SQL (DuckDB) -----------------------------------------------------
 
 

@@ -73,6 +73,24 @@ LISTING_SCORES = T.StructType(
     ]
 )
 
+# Earlier platform snapshots have the layout of the current one.
+SCORE_HISTORY = LISTING_SCORES
+
+REVIEW_ASPECTS = T.StructType(
+    [
+        T.StructField("review_id", T.StringType()),
+        T.StructField("listing_id", T.StringType()),
+        T.StructField("date", T.DateType()),
+        T.StructField("rating", T.LongType()),
+        T.StructField(
+            "aspects",
+            T.ArrayType(
+                T.StructType([T.StructField("aspect", T.StringType()), T.StructField("sentiment", T.StringType())])
+            ),
+        ),
+    ]
+)
+
 # Review statistics consumed by the approval rules: one row per listing.
 REVIEW_STATS = T.StructType(
     [
@@ -89,4 +107,6 @@ SCHEMAS = {
     "rated_reviews": SOURCE_REVIEWS,
     "availability": AVAILABILITY,
     "listing_scores": LISTING_SCORES,
+    "score_history": SCORE_HISTORY,
+    "review_aspects": REVIEW_ASPECTS,
 }
