@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from roost.functions import keyword_sentiment, lenient_flag, month_start, normalise_label, strict_flag
 from roost.operators.marts import label_counts
+from roost.operators.versions import version_intervals
 
 
 def monthly_review_sentiment(facts: DataFrame) -> DataFrame:
@@ -130,24 +131,15 @@ def listing_monthly_review_trend(facts: DataFrame) -> DataFrame:
     )
 
 
-def superhost_changes_by_month(history: DataFrame) -> DataFrame:
+def superhost_changes_by_month(hosts: DataFrame) -> DataFrame:
     """Per month: hosts whose new version gained or lost superhost status.
 
-    ``history`` is the host version history (raw flags, valid_from/valid_to).
-    Each version is paired with the version that replaced it by an equi-join
-    on (host, valid_to = valid_from), and flags are read as the cleaning job
-    reads them ('t' or 'true').  A change counts in the month its new version
-    starts.
+    ``hosts`` holds all versions of each host.  Each version is read together with the
+    flag of the one that replaced it; flags are read as the cleaning job reads them ('t'
+    or 'true').  A change counts in the month its new version starts.
     """
-    flagged = history.select("host_id", "valid_from", "valid_to", lenient_flag("is_superhost").alias("_flag"))
-    after = flagged.select(
-        F.col("host_id").alias("_n_host"), F.col("valid_from").alias("_n_from"), F.col("_flag").alias("_n_flag")
-    )
-    pairs = flagged.join(
-        after, (F.col("host_id") == F.col("_n_host")) & (F.col("valid_to") == F.col("_n_from")), "inner"
-    )
-    changes = pairs.where(F.col("_flag") != F.col("_n_flag"))
-    return changes.groupBy(F.to_date(F.date_trunc("month", F.col("_n_from"))).alias("month")).agg(
-        F.count_if(F.col("_n_flag")).alias("became_superhost"),
-        F.count_if(~F.col("_n_flag")).alias("lost_superhost"),
+    versions = version_intervals(hosts, following={"_next_flag": "is_superhost"}).where(~F.col("is_current"))
+    before, after = lenient_flag("is_superhost"), lenient_flag("_next_flag")
+    return versions.where(before != after).groupBy(month_start(F.to_date("valid_to")).alias("month")).agg(
+        F.count_if(after).alias("became_superhost"), F.count_if(before).alias("lost_superhost")
     )

@@ -9,6 +9,8 @@ broadcast of a table that grows with the data.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -168,3 +170,14 @@ def listing_sentiment_summary(facts: DataFrame) -> DataFrame:
         F.avg("sentiment_score").alias("avg_sentiment_score"),
         *label_counts(prefix="", suffix="_rows"),
     )
+
+
+def repeat_counts(per_listing: DataFrame, listing_rows: DataFrame, counts: Sequence[str]) -> DataFrame:
+    """Turn counts of reviews into counts of review facts, and drop unknown listings.
+
+    A listing with several dimension rows repeats its reviews in the facts.  Counting first
+    and multiplying by ``listing_rows`` (``listing_id``, ``dimension_rows``) gives the same as
+    counting the facts, without joining single reviews.
+    """
+    repeated = {c: F.col(c) * F.col("dimension_rows") for c in counts}
+    return per_listing.join(listing_rows, "listing_id").withColumns(repeated).select(*per_listing.columns)

@@ -175,10 +175,10 @@ def _keyed_failures(table: str, df: DataFrame, chk: Check, tables: Mapping[str,
     if chk.kind == UNIQUE:
         count = check_unique(df, chk.column).agg(F.count(F.lit(1)).alias("failures"))
     else:
-        parent = tables[chk.parent]
-        count = check_relationships(df, chk.column, parent, chk.parent_column).agg(
-            F.count(F.lit(1)).alias("failures")
-        )
+        # Rows are counted per key first, so only distinct keys meet the parent.
+        keys = df.groupBy(chk.column).agg(F.count(F.lit(1)).alias("_rows"))
+        orphans = check_relationships(keys, chk.column, tables[chk.parent], chk.parent_column)
+        count = orphans.agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("failures"))
     return count.select(
         F.lit(table).alias("table_name"),
         F.lit(chk.column).alias("column_name"),

@@ -9,7 +9,7 @@ idempotent and does not depend on how the input was split into batches.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,32 +38,32 @@ def latest_versions(df: DataFrame, key: str = "id", order: Sequence[str] = ("upd
     return chosen.select(*[F.col(key) if c == key else F.col(f"_v.{c}").alias(c) for c in df.columns])
 
 
-def next_in_key(df: DataFrame, key: str, order: str, out: str, slice_unit: str = "day") -> DataFrame:
-    """Add ``out`` = the next greater ``order`` value of the same key (NULL for the last).
-
-    ``order`` must be unique within a key.  A plain window partitioned by key
-    would send every row of a hot key to one task, so the rows are sliced by
-    ``slice_unit`` of the timestamp: the next value is looked up inside each
-    (key, slice) window, and the last row of a slice takes the first value of
-    the key's next non-empty slice from a small per-slice table (one row per
-    key and slice).
+def next_in_key(
+    df: DataFrame, key: str, order: str, following: Mapping[str, str], slice_unit: str = "day"
+) -> DataFrame:
+    """Add values of the row with the next greater ``order`` of the same key (NULL for the last).
+
+    ``following`` gives the new columns and the columns they are taken from.  ``order``
+    must be unique within a key.  A plain window partitioned by key would send every row
+    of a hot key to one task, so the rows are sliced by ``slice_unit`` of the timestamp: the
+    next row is looked up inside each (key, slice) window, and the last row of a slice
+    takes the first row of the key's next non-empty slice from a small per-slice table (one
+    row per key and slice).
     """
+    wanted = F.struct(*[F.col(source).alias(out) for out, source in following.items()])
     sliced = df.withColumn("_slice", F.date_trunc(slice_unit, F.col(order)))
     inside = Window.partitionBy(key, "_slice").orderBy(F.col(order))
-    local = sliced.withColumn("_local_next", F.lead(order).over(inside))
-    slices = sliced.groupBy(key, "_slice").agg(F.min(order).alias("_slice_first"))
+    local = sliced.withColumn("_local_next", F.lead(wanted).over(inside))
+    slices = sliced.groupBy(key, "_slice").agg(F.min_by(wanted, F.col(order)).alias("_slice_first"))
     across = Window.partitionBy(key).orderBy(F.col("_slice"))
-    following = slices.select(
+    later = slices.select(
         F.col(key).alias("_s_key"),
         F.col("_slice").alias("_s_slice"),
         F.lead("_slice_first").over(across).alias("_next_slice_first"),
     )
-    joined = local.join(
-        following, (F.col(key) == F.col("_s_key")) & (F.col("_slice") == F.col("_s_slice")), "left"
-    )
-    return joined.withColumn(out, F.coalesce(F.col("_local_next"), F.col("_next_slice_first"))).drop(
-        "_slice", "_local_next", "_s_key", "_s_slice", "_next_slice_first"
-    )
+    joined = local.join(later, (F.col(key) == F.col("_s_key")) & (F.col("_slice") == F.col("_s_slice")), "left")
+    found = joined.withColumn("_next", F.coalesce(F.col("_local_next"), F.col("_next_slice_first")))
+    return found.select(*df.columns, "_next.*")
 
 
 def version_intervals(
@@ -71,6 +71,7 @@ def version_intervals(
     key: str = "id",
     valid_from: str = "updated_at",
     tie_order: Sequence[str] = ("created_at",),
+    following: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """One row per (key, valid_from) version with ``valid_to`` and ``is_current``.
 
@@ -79,7 +80,8 @@ def version_intervals(
     order (NULL lowest), as the newest-version merge chooses.  ``valid_to`` is
     the next later version's start (NULL for the latest).  Output columns:
     the input's columns with ``valid_from`` kept under its own name, then
-    ``valid_to`` and ``is_current``.
+    ``valid_to``, further columns of the next version named by ``following``, and
+    ``is_current``.
     """
     usable = rows.where(F.col(key).isNotNull() & F.col(valid_from).isNotNull())
     ranked = [c for c in version_order(usable, key, (valid_from, *tie_order)) if c != valid_from]
@@ -88,7 +90,7 @@ def version_intervals(
         .agg(F.max(F.struct(*[F.col(c) for c in ranked])).alias("_v"))
         .select(*[F.col(c) if c in (key, valid_from) else F.col(f"_v.{c}").alias(c) for c in rows.columns])
     )
-    with_next = next_in_key(collapsed, key, valid_from, "valid_to")
+    with_next = next_in_key(collapsed, key, valid_from, {"valid_to": valid_from, **(following or {})})
     return with_next.withColumn("is_current", F.col("valid_to").isNull())
 
 

@@ -197,8 +197,7 @@ def listing_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def superhost_changes_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hosts gaining or losing superhost status per month, from the host version history."""
-    history = versions.version_history(read_hosts(spark, data_dir))
-    return insights.superhost_changes_by_month(history)
+    return insights.superhost_changes_by_month(read_hosts(spark, data_dir))
 
 
 def host_history_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

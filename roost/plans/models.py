@@ -12,6 +12,7 @@ from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roost.functions import sentiment_score
 from roost.functions.dates import AsOf
@@ -103,12 +104,21 @@ class WarehouseModels:
     def host_summary(self) -> DataFrame:
         return marts.host_summary(self.host_dimension, self.host_listing_metrics, self.host_review_metrics)
 
+    @cached_property
+    def listing_rows(self) -> DataFrame:
+        """How many dimension rows each listing has."""
+        return self.listing_dimension.groupBy("listing_id").agg(F.count("*").alias("dimension_rows"))
+
+    @cached_property
+    def scored_reviews(self) -> DataFrame:
+        """Staged reviews with a numeric score, of unknown listings too."""
+        return self.stage_reviews.withColumn("sentiment_score", sentiment_score("review_sentiment"))
+
     @cached_property
     def listing_review_stats(self) -> DataFrame:
         # As above: reviews are summed per listing first, then unknown listings drop out.
-        scored = self.stage_reviews.withColumn("sentiment_score", sentiment_score("review_sentiment"))
         known = self.stage_listings.select("listing_id").where("listing_id IS NOT NULL")
-        return marts.listing_review_stats(scored).join(known, "listing_id", "left_semi")
+        return marts.listing_review_stats(self.scored_reviews).join(known, "listing_id", "left_semi")
 
 
 def models_from_tables(

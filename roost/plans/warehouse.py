@@ -82,7 +82,9 @@ def listing_review_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per listing: distinct reviews, mean score and label row counts."""
-    return marts.listing_sentiment_summary(_models(spark, data_dir).review_facts)
+    m = _models(spark, data_dir)
+    summary = marts.listing_sentiment_summary(m.scored_reviews)
+    return marts.repeat_counts(summary, m.listing_rows, ["positive_rows", "negative_rows", "neutral_rows"])
 
 
 def monthly_review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +102,9 @@ def superhost_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_monthly_review_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review rows per listing and month with the change from the month before."""
-    return insights.listing_monthly_review_trend(_models(spark, data_dir).review_facts)
+    m = _models(spark, data_dir)
+    trend = insights.listing_monthly_review_trend(m.stage_reviews)
+    return marts.repeat_counts(trend, m.listing_rows, ["review_rows", "previous_month_rows", "change"])
 
 
 def room_type_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:

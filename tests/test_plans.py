@@ -128,7 +128,7 @@ def test_next_in_key_across_slices_matches_a_plain_window(spark):
     rows = [("hot", dt.datetime(2024, 1, 1) + dt.timedelta(hours=7 * i)) for i in range(300)]
     rows += [("quiet", dt.datetime(2023, 5, 1)), ("quiet", dt.datetime(2025, 5, 1))]
     df = spark.createDataFrame(rows, "id string, t timestamp")
-    got = next_in_key(df, "id", "t", "nxt").select("id", "t", "nxt").collect()
+    got = next_in_key(df, "id", "t", {"nxt": "t"}).select("id", "t", "nxt").collect()
     expected = df.withColumn("nxt", F.lead("t").over(Window.partitionBy("id").orderBy("t"))).collect()
     assert_same_rows(got, expected)
 
