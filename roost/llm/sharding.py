@@ -18,15 +18,16 @@ def document_bytes(text: Column | str, overhead: int = RECORD_OVERHEAD) -> Colum
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + F.lit(overhead)
 
 
-def _sliced(docs: DataFrame, key: str, name: str, slices: int) -> DataFrame:
-    """Number the parts of the key's range that hold about equally many rows, NULL keys last."""
+def _sliced(docs: DataFrame, key: str, length: str, name: str, slices: int) -> DataFrame:
+    """Number the parts of the key's range that hold about equally many rows; NULL keys, dealt out by length, come last."""
     as_number = unused_name(docs, "_key")
     docs = docs.withColumn(as_number, F.col(key).cast("double"))
     steps = [i / slices for i in range(1, slices)] or [0.5]
     cuts = docs.agg(F.percentile_approx(as_number, steps, 20 * slices)).first()[0] or [0.0]
     bounds = [-float("inf"), *sorted(set(cuts)), float("inf")]
     cutter = Bucketizer(splits=bounds, inputCol=as_number, outputCol=name, handleInvalid="keep")
-    return cutter.transform(docs).drop(as_number)
+    unnamed = slices + 1 + F.pmod(F.xxhash64(length), F.lit(slices))
+    return cutter.transform(docs).withColumn(name, F.coalesce(name, unnamed)).drop(as_number)
 
 
 def contiguous_shards(
@@ -48,7 +49,7 @@ def contiguous_shards(
     docs = docs.drop("shard", "slot")
     slices = slices or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     part, length, end, row = (unused_name(docs, c) for c in ("_slice", "_bytes", "_end", "_row"))
-    sliced = _sliced(docs.withColumn(length, size), key, part, slices)
+    sliced = _sliced(docs.withColumn(length, size), key, length, part, slices)
 
     # One row per slice, so these small tables fit one task and a broadcast at any scale.
     totals = sliced.groupBy(part).agg(F.sum(length).alias("_in_slice"), F.count(F.lit(1)).alias("_rows_in_slice"))

@@ -185,3 +185,49 @@ def test_empty_tables_give_no_rows(spark, docs):
     assert language.in_known_language(none.withColumn("lang", F.lit("en")), "doc_id", "text", "lang").count() == 0
     vectors = spark.createDataFrame([], "vec_id long, vector array<long>")
     assert inner_product.largest_products(vectors, F.lit(True), 3).count() == 0
+
+
+def _keys(df, key="doc_id"):
+    return sorted((r[0] for r in df.select(key).collect()), key=lambda k: (k is None, k))
+
+
+def test_filters_keep_repeated_and_unnamed_rows_whole(spark):
+    """Columns named like the operators' own, keys that are NULL or repeat, and equal rows."""
+    english = "the cat sat on the warm mat and the dog lay by the door "
+    first, second = english + " ".join(_words(50, 30)), english + " ".join(_words(51, 30))
+    rows = [(1, first, "en", "a"), (1, first, "en", "a"), (1, second, "en", None), (2, first, "en", "a"), (None, second, "en", "b"), (None, None, None, None)]
+    rows = [(*r, 1, 2, 3.0, 4) for r in rows]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, size long, target long, score double, key long")
+    # The copy under key 2 goes; rows of one key stay together, and rows without a key stay.
+    kept = shingle_join.one_per_group(docs, "doc_id", "text")
+    assert kept.columns == docs.columns and _keys(kept) == [1, 1, 1, None, None]
+    known = language.in_known_language(docs, "doc_id", "text", "lang")
+    assert known.columns == docs.columns and _keys(known) == [1, 1, 1, 2, None]
+    mixed = mixing.mixed_documents(docs, "source", "text", "doc_id")
+    assert mixed.columns == docs.columns and mixed.where("size != 1 OR target != 2 OR text IS NULL").count() == 0
+    placed = sharding.contiguous_shards(docs, "doc_id", sharding.document_bytes("text"), shards=2)
+    assert placed.columns == [*docs.columns, "shard", "slot"] and placed.count() == len(rows)
+    benchmark = spark.createDataFrame([("q", " ".join(first.split()[-12:]), 1)], "item_id string, text string, size long")
+    clean = decontamination.without_benchmark(docs, "text", benchmark)
+    assert clean.columns == docs.columns and _keys(clean) == [1, None, None]
+
+
+def test_empty_pages_and_unlabelled_texts(spark):
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    files = web_archive.write_archives(pages, "page_id", "url", "html")
+    assert web_archive.read_archives(files).count() == 0
+    lines, host = site_lines.page_lines("html"), site_lines.site("url")
+    assert site_lines.drop_site_boilerplate(pages, "page_id", host, lines).count() == 0
+    docs = spark.createDataFrame([], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1)], "doc_id long, label int")
+    for score in (quality.score_quality, toxicity.score_toxicity):
+        assert score(docs, "doc_id", "text", labels).count() == 0
+        one = spark.createDataFrame([(1, "only text"), (2, None)], "doc_id long, text string")
+        assert all(0 <= r.score <= 1 for r in score(one, "doc_id", "text", labels).collect())
+
+
+def test_payloads_repeat_within_and_across_keys(spark):
+    rows = [(5, None, "same"), (3, None, "same"), (3, None, "same"), (None, None, "same"), (9, None, "other")]
+    files = web_archive.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), "page_id", "url", "html")
+    found = sorted((r.record_type, r.refers_to or "") for r in web_archive.read_archives(files).collect())
+    assert found == [("response", "")] * 3 + [("revisit", "urn:page:3")] * 2
