@@ -1,11 +1,16 @@
-"""Quarantine of rows that cannot be read, instead of silently defaulting them."""
+"""Quarantine of rows that cannot be read or trusted, instead of silently defaulting or keeping them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roost.functions import is_blank, loose_date, money_to_decimal, rounded_bigint
+from roost.operators.quality import ACCEPTED_VALUES, AT_LEAST_ZERO, NOT_NULL, RELATIONSHIPS, UNIQUE
+from roost.operators.staging import stage_hosts, stage_listings, stage_reviews
+from roost.operators.versions import latest_versions
 
 REASON = "reason"
 
@@ -38,3 +43,55 @@ def split_reviews_by_date(reviews: DataFrame) -> tuple[DataFrame, DataFrame]:
     dated = marked.where(F.col(REASON).isNull()).drop(REASON)
     quarantined = marked.where(F.col(REASON).isNotNull()).select("id", "listing_id", "date", REASON)
     return dated, quarantined
+
+
+def _failed(rows: DataFrame, table: str, check: Column) -> DataFrame:
+    """Rows of any table with the check that they fail, in one layout."""
+    columns = [F.lit(table).alias("table_name"), check.alias("failed_check"), F.to_json(F.struct(*rows.columns)).alias("row")]
+    return rows.select(*columns)
+
+
+def trusted_hosts(hosts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The newest version of each host, staged, and all other rows with the check they fail."""
+    newest = latest_versions(hosts)
+    check = F.when(F.col("id").isNull(), NOT_NULL).otherwise(UNIQUE)
+    return stage_hosts(newest), _failed(hosts.exceptAll(newest), "hosts", check)
+
+
+def trusted_listings(listings: DataFrame, hosts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The newest version of each listing, staged, if it has a trusted host and no negative price; and all other rows.
+
+    An older version never takes the place of a rejected one.
+    """
+    newest = latest_versions(listings)
+    known = hosts.select(F.col("host_id").alias("_known"))
+    judged = stage_listings(newest).join(known, F.col("host_id") == F.col("_known"), "left").withColumn(
+        "_check",
+        F.when(F.col("host_id").isNull(), NOT_NULL)
+        .when(F.col("_known").isNull(), RELATIONSHIPS)
+        .when(F.col("price_usd") < 0, AT_LEAST_ZERO),
+    )
+    older = F.when(F.col("id").isNull(), NOT_NULL).otherwise(UNIQUE)
+    rejected = judged.where("_check IS NOT NULL").drop("_known")
+    failed = _failed(listings.exceptAll(newest), "listings", older).unionAll(
+        _failed(rejected, "stage_listings", F.col("_check"))
+    )
+    return judged.where("_check IS NULL").drop("_known", "_check"), failed
+
+
+def trusted_reviews(rated_reviews: DataFrame, listings: DataFrame, labels: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Staged reviews of trusted listings with an accepted label or none, one per review key; and all other rows."""
+    undated = rated_reviews.where("date IS NULL")
+    known = listings.select(F.col("listing_id").alias("_known"))
+    staged = stage_reviews(rated_reviews)
+    judged = staged.join(known, F.col("listing_id") == F.col("_known"), "left").withColumn(
+        "_check",
+        F.when(F.col("listing_id").isNull(), NOT_NULL)
+        .when(F.col("_known").isNull(), RELATIONSHIPS)
+        .when(~F.col("review_sentiment").isin(*labels), ACCEPTED_VALUES),
+    )
+    passing = judged.where("_check IS NULL").select(*staged.columns)
+    chosen = latest_versions(passing, "review_id", ("review_sentiment",))
+    failed = _failed(undated, "rated_reviews", F.lit(NOT_NULL))
+    failed = failed.unionAll(_failed(judged.where("_check IS NOT NULL").drop("_known"), "stage_reviews", F.col("_check")))
+    return chosen, failed.unionAll(_failed(passing.exceptAll(chosen), "stage_reviews", F.lit(UNIQUE)))

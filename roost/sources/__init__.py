@@ -14,12 +14,14 @@ from roost.sources.landing import (
 from roost.sources.sinks import (
     fresh_work_path,
     job_path,
+    point_table,
     publish_table,
     publish_view,
     work_path,
     work_root,
     write_connector,
     write_parquet,
+    write_version,
 )
 
 __all__ = [
@@ -34,10 +36,12 @@ __all__ = [
     "table_path",
     "fresh_work_path",
     "job_path",
+    "point_table",
     "publish_table",
     "publish_view",
     "work_path",
     "work_root",
     "write_connector",
     "write_parquet",
+    "write_version",
 ]

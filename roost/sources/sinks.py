@@ -66,6 +66,21 @@ def _writer(df: DataFrame, partitions: int | None):
     return df.write.mode("overwrite")
 
 
+def write_version(df: DataFrame, name: str, *, partitions: int | None = None) -> str:
+    """Write rows to a new folder of the warehouse, for a table to be pointed at; return the folder."""
+    warehouse = df.sparkSession.conf.get(WAREHOUSE_CONF).rstrip("/")
+    path = f"{warehouse}/{name}{VERSION_MARK}{uuid.uuid4().hex[:12]}"
+    write_parquet(df, path, partitions=partitions)
+    return path
+
+
+def point_table(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """Let a catalog table show the rows of a written folder, in place of earlier ones."""
+    schema = spark.read.parquet(path).schema
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    return spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
+
+
 def publish_table(df: DataFrame, name: str, *, partitions: int | None = None) -> DataFrame:
     """Store a DataFrame as a catalog table by full replacement; return the stored table.
 
@@ -74,12 +89,7 @@ def publish_table(df: DataFrame, name: str, *, partitions: int | None = None) ->
     behind, a failed write leaves the earlier table whole, and results read from
     an earlier version stay readable.
     """
-    spark = df.sparkSession
-    warehouse = spark.conf.get(WAREHOUSE_CONF).rstrip("/")
-    path = f"{warehouse}/{name}{VERSION_MARK}{uuid.uuid4().hex[:12]}"
-    write_parquet(df, path, partitions=partitions)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    return spark.catalog.createTable(name, path=path, source="parquet", schema=df.schema)
+    return point_table(df.sparkSession, name, write_version(df, name, partitions=partitions))
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
