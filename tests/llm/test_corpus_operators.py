@@ -10,6 +10,7 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -175,6 +176,28 @@ def test_classifiers_learn_and_score_odd_texts(spark):
     assert {named[i] for i in (900, 901, 902)} == {"und"}
 
 
+def _toxicity_of(texts, labels, new):
+    model = toxicity.train_toxicity(pa.array(texts), np.array(labels))
+    return model.evidence(pa.array(new)) / model.half
+
+
+def test_rare_and_short_insults_are_toxic():
+    """Eighty invented insults, a third of three letters, each in one toxic text of forty."""
+    draw = random.Random(8)
+    insults = ["".join(draw.choices("qvwxyz", k=3 if i % 3 == 0 else 7)) for i in range(80)]
+    texts, labels = [], []
+    for i in range(1600):
+        words = _words(1000 + i, 40)
+        if i % 2:
+            words = [*words[:20], insults[(i - 1) % 80], *words[20:], insults[i % 80]]
+        texts.append(" ".join(words))
+        labels.append(i % 2)
+    held = [" ".join([*_words(5000 + i, 20), insults[i], *_words(6000 + i, 20)]) for i in range(80)]
+    clean = [" ".join(_words(7000 + i, 40)) for i in range(80)]
+    found = _toxicity_of(texts, labels, held + clean)
+    assert (found[:80] >= 1).mean() >= 0.8 and (found[80:] < 1).mean() >= 0.9
+
+
 def test_empty_tables_give_no_rows(spark, docs):
     none = docs.limit(0)
     benchmark = spark.createDataFrame([], "item_id long, text string")
