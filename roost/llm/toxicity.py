@@ -19,7 +19,7 @@ from roost.llm.words import chunks, utf8_bytes
 TRAINING_TEXTS = 2000
 DICTIONARY_BYTES = 8192
 WINDOW_BYTES = 64
-# A window ends at the last space among so many of its last bytes.
+# A window ends at the last space among so many of its last bytes, or shares them with the next one.
 MARGIN_BYTES = 24
 SHARED_BYTES = 64
 # How much more a false alarm counts than a miss: ordinary texts are far more numerous.
@@ -53,13 +53,16 @@ def _folded_texts(texts: pa.Array) -> list[bytes]:
 
 
 def windows(text: bytes) -> list[bytes]:
-    """A whole text as consecutive windows, cut at spaces, which both windows then hold."""
+    """A whole text as consecutive windows, cut at spaces, which both windows then hold.
+
+    Where no space is near, as in a script without any, neighbours overlap instead.
+    """
     out, start = [], 0
     while len(text) - start > WINDOW_BYTES:
         end = start + WINDOW_BYTES
         space = text.rfind(b" ", end - MARGIN_BYTES, end)
         out.append(text[start : space + 1 if space >= 0 else end])
-        start = space if space >= 0 else end
+        start = space if space >= 0 else end - MARGIN_BYTES
     return [*out, text[start:]] if text else out
 
 

@@ -198,6 +198,16 @@ def test_rare_and_short_insults_are_toxic():
     assert (found[:80] >= 1).mean() >= 0.8 and (found[80:] < 1).mean() >= 0.9
 
 
+def test_unbroken_text_is_read_to_its_end():
+    """Invented insults far behind the start of texts without spaces, as in Chinese or Thai."""
+    draw = random.Random(9)
+    run = lambda: "".join(draw.choices("天地玄黃宇宙洪荒日月盈昃辰宿列張", k=150))
+    texts = [run() + ("惡罵醜詛" if i % 2 else "") + run()[:40] for i in range(200)]
+    new = [run() + "惡罵醜詛" + run()[:i] for i in range(20)] + [run() for _ in range(20)]
+    found = _toxicity_of(texts, [i % 2 for i in range(200)], new)
+    assert (found[:20] >= 1).all() and (found[20:] < 1).all()
+
+
 def test_empty_tables_give_no_rows(spark, docs):
     none = docs.limit(0)
     benchmark = spark.createDataFrame([], "item_id long, text string")
