@@ -208,6 +208,13 @@ def test_unbroken_text_is_read_to_its_end():
     assert (found[:20] >= 1).all() and (found[20:] < 1).all()
 
 
+def test_toxicity_does_not_depend_on_the_text_before():
+    """The first word of a text, an invented insult, follows a text that ends in a letter."""
+    texts = [("zorgblat " if i % 2 else "") + " ".join(_words(300 + i, 20)) for i in range(200)]
+    found = _toxicity_of(texts, [i % 2 for i in range(200)], ["some words that end in a letter", "zorgblat abc", "zorgblat abc"])
+    assert found[0] < 1 <= found[1] == found[2]
+
+
 def test_empty_tables_give_no_rows(spark, docs):
     none = docs.limit(0)
     benchmark = spark.createDataFrame([], "item_id long, text string")
