@@ -25,6 +25,8 @@ UNDETERMINED = "und"
 # Texts per language to train on; more change nothing once the machines have settled.
 TRAINING_TEXTS = 500
 FEATURES = 4096
+# A text too short to tell counts as if so many usual letter triples followed it.
+USUAL_TRIPLES = 20
 # Brings the shares of single letter triples near 1, where the machines' steps are well-sized.
 _SCALE = 30.0
 
@@ -94,10 +96,32 @@ def _machines(rows: np.ndarray, labels: np.ndarray) -> Machines:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Machines between families, and for each family between its languages."""
+    """Machines between families, and for each family between its languages.
+
+    ``likeness`` has a column per language of ``codes``: how much more frequent each letter
+    triple is there than if all were equally frequent, as a logarithm.  ``usual`` is the
+    median over the language's texts, and texts below ``least`` are not in that language.
+    """
 
     families: Machines
     languages: dict[str, Machines]
+    codes: list[str]
+    likeness: np.ndarray
+    usual: np.ndarray
+    least: np.ndarray
+
+
+def _likeness(rows: np.ndarray, labels: np.ndarray) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
+    codes = sorted(set(labels.tolist()))
+    columns, usual, least = [], [], []
+    for code in codes:
+        own = rows[labels == code] / _SCALE
+        columns.append(np.log(own.mean(0) * FEATURES + 0.01))
+        low, middle = np.quantile(own @ columns[-1], [0.01, 0.5])
+        usual.append(middle)
+        # Far below nearly all labelled texts; other languages lie several units lower.
+        least.append(middle - max(2.5, 4 * (middle - low)))
+    return codes, np.array(columns).T, np.array(usual), np.array(least)
 
 
 def train_language_model(texts: pa.Array, languages: list[str]) -> LanguageModel:
@@ -110,7 +134,7 @@ def train_language_model(texts: pa.Array, languages: list[str]) -> LanguageModel
     labels = np.array(languages, dtype=object)
     families = np.array([family_of.get(code, code) for code in languages], dtype=object)
     within = {f: _machines(rows[families == f], labels[families == f]) for f in sorted(set(families.tolist()))}
-    return LanguageModel(_machines(rows, families), within)
+    return LanguageModel(_machines(rows, families), within, *_likeness(rows, labels))
 
 
 def _mean_weights(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
@@ -132,11 +156,13 @@ def _mean_weights(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
 def _classify(model: LanguageModel):
     machines = [model.families, *model.languages.values()]
     # A weight of the mean is the text's weight, so that each separator's bias joins its weights.
-    weights = np.vstack([m.weights * _SCALE + m.bias[:, None] for m in machines]).T.astype(np.float32)
+    weights = np.vstack([m.weights * _SCALE + m.bias[:, None] for m in machines] + [model.likeness.T]).T.astype(np.float32)
     ends = np.cumsum([len(m.pairs) for m in machines])
 
     def compute(texts: pa.Array) -> list[pa.Array]:
-        margins = np.split(_mean_weights(texts, weights), ends[:-1], axis=1)
+        *margins, likeness = np.split(_mean_weights(texts, weights), ends, axis=1)
+        sizes = np.diff(utf8_bytes(texts)[1])[:, None]
+        unlike = (likeness * sizes + model.usual * USUAL_TRIPLES) / (sizes + USUAL_TRIPLES) < model.least
         family, sure = model.families.decide(margins[0])
         named, score = np.full(len(texts), UNDETERMINED, dtype=object), np.zeros(len(texts))
         for i, name in enumerate(model.families.classes):
@@ -145,6 +171,9 @@ def _classify(model: LanguageModel):
             language, margin = model.languages[name].decide(margins[1 + place][own])
             named[own] = np.array(model.languages[name].classes, dtype=object)[language]
             score[own] = 1 / (1 + np.exp(-np.clip(np.minimum(sure[own], margin), -30, 30)))
+            # The best of the learnt languages need not be the text's own.
+            code = np.array([model.codes.index(c) for c in model.languages[name].classes])[language]
+            score[own[unlike[own, code]]] /= 2
         for i, text in enumerate(texts):
             # Most texts have a letter right at the start, so this ends at once.
             if not text.is_valid or not any(c.isalpha() for c in text.as_py()):
@@ -162,7 +191,7 @@ def identify_languages(
     The model learns from about ``training_texts`` whole texts per value of
     ``language``, among rows where ``learn`` holds.  Predictions use the text alone.  A
     NULL text, one without letters, and any text if there was nothing to learn from, is
-    ``und`` with score 0.  Returns the documents and the names of the new columns.
+    ``und`` with score 0; one unlike the learnt texts of its language scores below 0.5.  Returns the documents and the names of the new columns.
     """
     labels = docs.where(learn).select(key, F.col(language).alias("label"))
     sample = labelled_texts(docs.where(learn), labels, key, text, training_texts)
@@ -178,7 +207,8 @@ def identify_languages(
 def in_known_language(docs: DataFrame, key: str, text: str, language: str, *, least_score: float = 0.5) -> DataFrame:
     """Keep the documents whose language can be told, with their columns as they are.
 
-    A text whose best language loses against another one scores below 0.5.
+    A text whose best language loses against another one scores below 0.5, and so does one
+    that is unlike the labelled texts of that language: another language, or gibberish.
     """
     found, name, score = identify_languages(docs, key, text, language, F.lit(True))
     return found.where((F.col(name) != UNDETERMINED) & (F.col(score) >= least_score)).select(*docs.columns)

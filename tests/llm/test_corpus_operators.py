@@ -176,6 +176,15 @@ def test_classifiers_learn_and_score_odd_texts(spark):
     assert {named[i] for i in (900, 901, 902)} == {"und"}
 
 
+def test_texts_in_no_learnt_language_are_dropped(spark):
+    """The last two texts are Finnish and made-up gibberish."""
+    docs = _labelled(spark).where("doc_id < 900").select("doc_id", "text", "lang")
+    finnish = "kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan"
+    other = spark.createDataFrame([(950, finnish, None), (951, "xkq zvbw qpfj wxzk vvkq jjzx qwpk " * 3, None)], docs.schema)
+    kept = language.in_known_language(docs.union(other), "doc_id", "text", "lang")
+    assert _keys(kept) == _keys(docs)
+
+
 def _toxicity_of(texts, labels, new):
     model = toxicity.train_toxicity(pa.array(texts), np.array(labels))
     return model.evidence(pa.array(new)) / model.half
