@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,11 +11,14 @@ from roost.llm import (
     decontamination,
     inner_product,
     language,
+    lexical_search,
     mixing,
     quality,
+    secret_scan,
     sharding,
     shingle_join,
     site_lines,
+    token_alignment,
     toxicity,
     web_archive,
 )
@@ -97,3 +102,31 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = table(spark, data_dir, "labels").where(~held_out("doc_id")).select("doc_id", F.col("quality").alias("label"))
     scored = quality.score_quality(docs, "doc_id", "text", labels)
     return scored.select("doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that share most of the rare words of each benchmark item."""
+    docs, benchmark = (table(spark, data_dir, t) for t in ("documents", "benchmark"))
+    return lexical_search.best_documents(docs, "doc_id", "text", benchmark, "item_id", "text", 20)
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds credentials, with counts of those that their form alone gives away."""
+    found = secret_scan.find_secrets(table(spark, data_dir, "documents").select("doc_id", "text"), "text", keep=["doc_id"])
+    named = F.transform("secrets", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+    by_form = F.filter("secrets", lambda s: s["kind"].isin(*secret_scan.FORMS))
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+    base = F.transform(by_form, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in secret_scan.FORMS),
+        F.sha2(F.array_join(base, ",").cast("binary"), 256).alias("base_sha256"),
+        F.array_join(named, ",").alias("spans"),
+    )
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two public tokenizers overlap in every document; their files lie in ``TOKENIZER_DIR`` by default."""
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    pair = token_alignment.TokenizerPair(os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+    return token_alignment.align_documents(table(spark, data_dir, "documents"), "doc_id", "text", pair)

@@ -2,15 +2,29 @@
 
 from __future__ import annotations
 
+import os
+import shutil
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+import roost
 from roost.sources import fresh_work_path, read_parquet, table_path, write_parquet
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the Python workers, once per session, so that executors need no copy of it."""
+    context, folder = spark.sparkContext, os.path.dirname(os.path.abspath(roost.__file__))
+    if not os.path.isdir(folder) or any(name.endswith("/roost.zip") for name in context.listFiles):
+        return
+    # Spark serves the file from here for as long as the session lasts, and then removes the folder.
+    archive = os.path.join(SparkFiles.getRootDirectory(), "packages", "roost")
+    context.addPyFile(shutil.make_archive(archive, "zip", os.path.dirname(folder), os.path.basename(folder)))
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of a data folder, with the columns its files have."""
     return read_parquet(spark, table_path(data_dir, name))
@@ -42,6 +56,7 @@ def add_columns(
     to the new columns, which ``fields`` declares as DDL.  The columns in ``keep``
     (default: all) stand in front of them.
     """
+    ship_package(df.sparkSession)
     kept = list(df.columns if keep is None else keep)
     schema = StructType([df.schema[c] for c in kept] + StructType.fromDDL(fields).fields)
     source = df.select(*dict.fromkeys([*kept, text]))

@@ -13,7 +13,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roost.llm.tables import stored
+from roost.llm.tables import ship_package, stored
 from roost.sources import fresh_work_path
 
 SPLIT_BYTES = 16 << 20
@@ -171,6 +171,7 @@ def write_archives(pages: DataFrame, key: str, url: str, html: str, least_bytes:
             out.close()
             yield pa.RecordBatch.from_pydict({"path": [f"{root}/{path}"], "bytes": [size]})
 
+    ship_package(pages.sparkSession)
     return stored(pages.mapInArrow(write, "path string, bytes long"), "archive-files")
 
 
@@ -206,4 +207,5 @@ def read_archives(files: DataFrame, split_bytes: int = SPLIT_BYTES, payloads: bo
                 if rows:
                     yield batch(rows)
 
+    ship_package(files.sparkSession)
     return ranges.mapInArrow(read, RECORD_FIELDS)
