@@ -41,18 +41,16 @@ class Node:
     halves: tuple[Node, ...] = ()
 
 
-def hierarchy(matrix: np.ndarray, leaf: int = LEAF_ROWS) -> Node:
+def hierarchy(matrix: np.ndarray, leaf: int = LEAF_ROWS, rows: np.ndarray | None = None) -> Node:
     """A tree over the rows: each node is cut in the middle of the column in which its rows differ most."""
-
-    def grow(rows: np.ndarray) -> Node:
-        part = matrix[rows]
-        if len(rows) <= leaf:
-            return Node(rows, part.max(axis=0))
-        order = rows[np.argsort(part[:, part.std(axis=0).argmax()], kind="stable")]
-        halves = grow(order[: len(order) // 2]), grow(order[len(order) // 2 :])
-        return Node(rows, np.maximum(halves[0].peak, halves[1].peak), halves)
-
-    return grow(np.arange(len(matrix)))
+    rows = np.arange(len(matrix)) if rows is None else rows
+    part = matrix[rows]
+    if len(rows) <= leaf:
+        return Node(rows, part.max(axis=0))
+    order = rows[np.argsort(part[:, part.var(axis=0).argmax()], kind="stable")]
+    del part
+    halves = tuple(hierarchy(matrix, leaf, half) for half in np.array_split(order, 2))
+    return Node(rows, np.maximum(halves[0].peak, halves[1].peak), halves)
 
 
 class BestScores:
