@@ -31,7 +31,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The most frequent id pairs go to every task, about 24 bytes each; the others are joined.
 SHARED_PAIRS = 1 << 20
 # Links that a task counts before it passes its counts on.
-COUNTED_LINKS = 1 << 22
+COUNTED_LINKS = 1 << 20
+# Tokens of the first tokenizer that are aligned at once.
+ALIGNED_TOKENS = 1 << 18
 _B_BITS = 32
 
 
@@ -148,15 +150,17 @@ def align(a_ends: np.ndarray, a_rows: np.ndarray, b_ends: np.ndarray, b_rows: np
     return Alignment(a_group, b_group, link_a, link_b)
 
 
-def _lists(ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all rows end to end, and where each row starts (one more at the end)."""
-    offsets = ids.offsets.to_numpy().astype(np.int64)
-    return ids.flatten().to_numpy().astype(np.int64), offsets - offsets[0]
+def _id_type(names: int) -> np.dtype:
+    """The smallest type for the ids of a vocabulary; ids are stored as the bytes of such numbers."""
+    return np.dtype("<u2" if names <= 1 << 16 else "<u4")
 
 
-def _list_array(ids: list[np.ndarray]) -> pa.Array:
-    offsets = np.cumsum([0, *map(len, ids)])
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *ids]), pa.int32()))
+def _lists(ids: pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all rows end to end, and where each row starts (one more at the end)."""
+    _, offsets, data = ids.buffers()
+    offsets = np.frombuffer(offsets, np.int32)[ids.offset : ids.offset + len(ids) + 1].astype(np.int64)
+    data = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]] if data else np.zeros(0, np.uint8)
+    return np.frombuffer(data.tobytes(), kind).astype(np.int64), (offsets - offsets[0]) // kind.itemsize
 
 
 def _encode(pair: TokenizerPair) -> Callable[[], Callable[[pa.Array], Sequence[pa.Array]]]:
@@ -165,10 +169,12 @@ def _encode(pair: TokenizerPair) -> Callable[[], Callable[[pa.Array], Sequence[p
     def start():
         (first, first_bytes), (second, second_bytes) = pair.first(), pair.second()
         a_lengths, b_lengths = (np.array([len(t) for t in s]) for s in (first_bytes, second_bytes))
+        kinds = _id_type(len(first_bytes)), _id_type(len(second_bytes))
         # Ids as decimal text, with each of the signs that may follow: within a group, or at its end.
         a_names = pa.array([f"{i}{sign}" for sign in ",|" for i in range(len(first_bytes))])
         b_names = pa.array([f"{i}{sign}" for sign in ",;" for i in range(len(second_bytes))])
         names = pa.concat_arrays([a_names, b_names])
+        pieces = pa.array(second_bytes, pa.binary())
 
         def digests(a: np.ndarray, a_rows: np.ndarray, b: np.ndarray, b_rows: np.ndarray) -> tuple[np.ndarray, list[str]]:
             links = align(np.cumsum(a_lengths[a]), a_rows, np.cumsum(b_lengths[b]), b_rows)
@@ -190,24 +196,33 @@ def _encode(pair: TokenizerPair) -> Callable[[], Callable[[pa.Array], Sequence[p
             ]
             return np.diff(np.concatenate([[0], np.cumsum(a_last)])[a_rows]), found
 
+        def encoded(texts: list[str | None]) -> tuple[list[list[int]], list[list[int]]]:
+            """Both lists of ids per text; empty ones if the tokens do not spell the text."""
+            a_ids = [first.encode_ordinary(" " + text) if text else [] for text in texts]
+            b_ids = second.encode([text or "" for text in texts], num_threads=1)
+            ends = np.cumsum([0, *map(len, b_ids)])
+            spelled = pieces.take(pa.array(np.concatenate([np.zeros(0, np.int32), *(np.array(i, np.int32) for i in b_ids)])))
+            _, offsets, data = spelled.cast(pa.large_binary()).buffers()
+            places = np.frombuffer(offsets, np.int64)[ends]
+            for row, text in enumerate(texts):
+                # Byte-level tokens spell any text; pieces may not.
+                if text and data[places[row] : places[row + 1]].to_pybytes() != (" " + text).encode():
+                    a_ids[row], b_ids[row] = [], []
+            return a_ids, b_ids
+
         def compute(texts: pa.Array) -> Sequence[pa.Array]:
-            all_a, all_b, counts, hashes = [], [], [np.zeros(0, np.int64)], []
+            stored_ids, counts, hashes = ([], []), [np.zeros(0, np.int64)], []
             for _, part in chunks(texts):
-                a_ids, b_ids = [], []
-                for text in part.to_pylist():
-                    a = first.encode_ordinary(" " + text) if text else []
-                    b = second.encode(text) if text else []
-                    expected = b" " + text.encode() if text else b""
-                    whole = b"".join(map(first_bytes.__getitem__, a)) == expected == b"".join(map(second_bytes.__getitem__, b))
-                    a_ids.append(np.array(a if whole else [], np.int32))
-                    b_ids.append(np.array(b if whole else [], np.int32))
-                rows = [np.cumsum([0, *map(len, ids)]) for ids in (a_ids, b_ids)]
-                groups, found = digests(np.concatenate(a_ids), rows[0], np.concatenate(b_ids), rows[1])
-                all_a += a_ids
-                all_b += b_ids
+                flat, rows = [], []
+                for ids, kept, kind in zip(encoded(part.to_pylist()), stored_ids, kinds, strict=True):
+                    arrays = [np.array(i, kind) for i in ids]
+                    kept += [i.tobytes() for i in arrays]
+                    flat.append(np.concatenate(arrays).astype(np.int64))
+                    rows.append(np.cumsum([0, *map(len, ids)]))
+                groups, found = digests(flat[0], rows[0], flat[1], rows[1])
                 counts.append(groups)
                 hashes += found
-            return [_list_array(all_a), _list_array(all_b), pa.array(np.concatenate(counts)), pa.array(hashes, pa.string())]
+            return [*(pa.array(i, pa.binary()) for i in stored_ids), pa.array(np.concatenate(counts)), pa.array(hashes, pa.string())]
 
         return compute
 
@@ -216,18 +231,18 @@ def _encode(pair: TokenizerPair) -> Callable[[], Callable[[pa.Array], Sequence[p
 
 def _pairs(batch: pa.RecordBatch, lengths: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The id pair of every link in a batch of stored tokens, as one number, and the row that it belongs to."""
-    (a, a_rows), (b, b_rows) = _lists(batch.column("a_ids")), _lists(batch.column("b_ids"))
+    (a, a_rows), (b, b_rows) = (_lists(batch.column(c), _id_type(len(l))) for c, l in zip(("a_ids", "b_ids"), lengths, strict=True))
     links = align(np.cumsum(lengths[0][a]), a_rows, np.cumsum(lengths[1][b]), b_rows)
     return (a[links.link_a] << _B_BITS) | b[links.link_b], np.searchsorted(a_rows, links.link_a, "right") - 1
 
 
-def _slices(batch: pa.RecordBatch, tokens: int = 1 << 20) -> Iterator[tuple[int, pa.RecordBatch]]:
-    """A batch in parts of about ``tokens`` tokens, with the number of their first row."""
-    offsets = batch.column("a_ids").offsets.to_numpy()
-    first = 0
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """A batch in parts of about ``ALIGNED_TOKENS`` tokens; a longer text is a part of its own."""
+    ends, first = np.cumsum(batch.column("n_a").to_numpy()), 0
     while first < len(batch):
-        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + tokens, "right")) - 1)
-        yield first, batch.slice(first, last - first)
+        before = ends[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(ends, before + ALIGNED_TOKENS, "right")))
+        yield batch.slice(first, last - first)
         first = last
 
 
@@ -240,7 +255,7 @@ def _counter(lengths: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterato
             return pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(links)], ["pair", "links"])
 
         for batch in batches:
-            for _, part in _slices(batch):
+            for part in _slices(batch):
                 waiting.append(_pairs(part, lengths.value)[0])
                 size += len(waiting[-1])
                 if size > COUNTED_LINKS:
@@ -257,7 +272,7 @@ def _scorer(lengths: Broadcast, shared: Broadcast) -> Callable[[Iterator[pa.Reco
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, links, best = shared.value
         for batch in batches:
-            for first, part in _slices(batch):
+            for part in _slices(batch):
                 pairs, rows = _pairs(part, lengths.value)
                 place = np.minimum(np.searchsorted(known, pairs), max(0, len(known) - 1))
                 found = known[place] == pairs if len(known) else np.zeros(len(pairs), bool)
@@ -301,16 +316,16 @@ def align_documents(docs: DataFrame, key: str, text: str, pair: TokenizerPair, *
     pairs are sent to all tasks, the long tail of rare pairs is joined by pair.
     """
     spark = docs.sparkSession
-    fields = "a_ids array<int>, b_ids array<int>, n_groups long, groups_sha256 string"
+    fields = "a_ids binary, b_ids binary, n_groups long, groups_sha256 string"
     named = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     tokens = add_columns(named, "text", fields, _encode(pair), keep=["key"])
-    size = lambda name: F.size(name).cast("long")
-    tokens = tokens.select("*", size("a_ids").alias("n_a"), size("b_ids").alias("n_b"), F.monotonically_increasing_id().alias("row"))
-    tokens = stored(tokens, "token-ids")
     spelled = pair.first()[1], pair.second()[1]
+    sizes = [F.expr(f"octet_length({c}_ids) div {_id_type(len(s)).itemsize}").alias(f"n_{c}") for c, s in zip("ab", spelled, strict=True)]
+    tokens = tokens.select("*", *sizes, F.monotonically_increasing_id().alias("row"))
+    tokens = stored(tokens, "token-ids")
     lengths = spark.sparkContext.broadcast(tuple(np.array([len(t) for t in s]) for s in spelled))
 
-    ids = tokens.select("row", "a_ids", "b_ids").where("n_a > 0")
+    ids = tokens.select("row", "a_ids", "b_ids", "n_a").where("n_a > 0")
     counts = ids.mapInArrow(_counter(lengths), "pair long, links long").groupBy("pair").agg(F.sum("links").alias("links"))
     counts = stored(counts.withColumn("b_id", F.col("pair").bitwiseAND((1 << _B_BITS) - 1)), "token-pairs")
     highest = counts.groupBy("b_id").agg(F.max("links").alias("most"))
