@@ -73,7 +73,7 @@ def truncated_int(c: Column | str) -> Column:
     exponents, words and values outside the 32-bit range give NULL.
     """
     text = _col(c)
-    whole = F.regexp_replace(text, r"^\s*([+-]?)(\d*).*$", "$10$2")
+    whole = F.regexp_replace(text, r"(?s)^\s*([+-]?)(\d*).*$", "$10$2")
     return F.when(text.rlike(_PLAIN_DECIMAL), whole.try_cast("decimal(38,0)").try_cast("int"))
 
 

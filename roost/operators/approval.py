@@ -13,9 +13,10 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roost.operators.as_of import as_of_join
 from roost.operators.rules import MARKETS, ApprovalPolicy, approval_criteria, approval_flag, policy_for
 from roost.operators.staging import stage_listings
-from roost.operators.versions import version_intervals
+from roost.operators.versions import distinct_versions
 
 
 def scores_as_review_stats(listing_scores: DataFrame) -> DataFrame:
@@ -142,13 +143,9 @@ def approval_replay(snapshots: DataFrame, listings: DataFrame, market: str | App
     totals = F.max(F.struct(F.col("number_of_reviews").alias("_n"), F.col("review_scores_rating").alias("_s")))
     taken = snapshots.dropna(subset=["listing_id", "scraped_at"]).groupBy("listing_id", "scraped_at")
     taken = taken.agg(totals.alias("totals")).select("listing_id", "scraped_at", "totals.*")
-    versions = stage_listings(version_intervals(listings), keep=["valid_to"]).withColumnRenamed("listing_id", "_id")
-    in_force = (F.col("listing_updated_at") <= F.col("scraped_at")) & (
-        F.col("valid_to").isNull() | (F.col("scraped_at") < F.col("valid_to"))
-    )
-    judged = taken.join(versions, (F.col("listing_id") == F.col("_id")) & in_force).select(
-        "listing_id", "scraped_at", _flag(policy_for(market)).alias("is_quality_approved")
-    )
+    versions = stage_listings(distinct_versions(listings))
+    in_force = as_of_join(taken, versions, "listing_id", "scraped_at", "listing_updated_at")
+    judged = in_force.select("listing_id", "scraped_at", _flag(policy_for(market)).alias("is_quality_approved"))
     # A listing has a few snapshots a year, so its window is small.
     earlier = F.lag("is_quality_approved").over(Window.partitionBy("listing_id").orderBy("scraped_at"))
     now = F.col("is_quality_approved")

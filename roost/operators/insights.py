@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roost.functions import keyword_sentiment, lenient_flag, month_start, normalise_label, strict_flag
+from roost.functions.dates import utc_date
 from roost.operators.marts import label_counts
 from roost.operators.versions import version_intervals
 
@@ -140,6 +141,6 @@ def superhost_changes_by_month(hosts: DataFrame) -> DataFrame:
     """
     versions = version_intervals(hosts, following={"_next_flag": "is_superhost"}).where(~F.col("is_current"))
     before, after = lenient_flag("is_superhost"), lenient_flag("_next_flag")
-    return versions.where(before != after).groupBy(month_start(F.to_date("valid_to")).alias("month")).agg(
+    return versions.where(before != after).groupBy(month_start(utc_date("valid_to")).alias("month")).agg(
         F.count_if(after).alias("became_superhost"), F.count_if(before).alias("lost_superhost")
     )

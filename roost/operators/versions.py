@@ -66,6 +66,18 @@ def next_in_key(
     return found.select(*df.columns, "_next.*")
 
 
+def distinct_versions(rows: DataFrame, key: str = "id", valid_from: str = "updated_at", tie_order: Sequence[str] = ("created_at",)) -> DataFrame:
+    """One row per non-NULL (key, valid_from).
+
+    Of rows sharing both, the greatest by ``tie_order`` and then by the other columns in
+    table order counts (NULL lowest), as the newest-version merge chooses.
+    """
+    usable = rows.where(F.col(key).isNotNull() & F.col(valid_from).isNotNull())
+    ranked = [c for c in version_order(usable, key, (valid_from, *tie_order)) if c != valid_from]
+    chosen = usable.groupBy(key, valid_from).agg(F.max(F.struct(*ranked)).alias("_v"))
+    return chosen.select(*[F.col(c) if c in (key, valid_from) else F.col(f"_v.{c}").alias(c) for c in rows.columns])
+
+
 def version_intervals(
     rows: DataFrame,
     key: str = "id",
@@ -75,21 +87,13 @@ def version_intervals(
 ) -> DataFrame:
     """One row per (key, valid_from) version with ``valid_to`` and ``is_current``.
 
-    Rows need a key and a ``valid_from`` time; rows sharing both collapse to
-    one version, chosen by ``tie_order`` and then the other columns in table
-    order (NULL lowest), as the newest-version merge chooses.  ``valid_to`` is
-    the next later version's start (NULL for the latest).  Output columns:
+    Versions are those of ``distinct_versions``.  ``valid_to`` is the next later
+    version's start (NULL for the latest).  Output columns:
     the input's columns with ``valid_from`` kept under its own name, then
     ``valid_to``, further columns of the next version named by ``following``, and
     ``is_current``.
     """
-    usable = rows.where(F.col(key).isNotNull() & F.col(valid_from).isNotNull())
-    ranked = [c for c in version_order(usable, key, (valid_from, *tie_order)) if c != valid_from]
-    collapsed = (
-        usable.groupBy(key, valid_from)
-        .agg(F.max(F.struct(*[F.col(c) for c in ranked])).alias("_v"))
-        .select(*[F.col(c) if c in (key, valid_from) else F.col(f"_v.{c}").alias(c) for c in rows.columns])
-    )
+    collapsed = distinct_versions(rows, key, valid_from, tie_order)
     with_next = next_in_key(collapsed, key, valid_from, {"valid_to": valid_from, **(following or {})})
     return with_next.withColumn("is_current", F.col("valid_to").isNull())
 

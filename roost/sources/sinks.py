@@ -25,6 +25,11 @@ WAREHOUSE_CONF = "spark.sql.warehouse.dir"
 VERSION_MARK = "--"
 
 
+def sql_text(value: str) -> str:
+    """A text as it stands between single quotes in SQL."""
+    return value.replace("\\", "\\\\").replace("'", "\\'")
+
+
 def work_root(spark: SparkSession) -> str:
     """Shared folder for job state: the session's checkpoint folder.
 
@@ -75,8 +80,16 @@ def write_version(df: DataFrame, name: str, *, partitions: int | None = None) ->
 
 
 def point_table(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """Let a catalog table show the rows of a written folder, in place of earlier ones."""
+    """Let a catalog table show the rows of a written folder, in place of earlier ones.
+
+    A table that keeps its columns is moved in one catalog change, so readers always find it.
+    """
     schema = spark.read.parquet(path).schema
+    movable = spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "EXTERNAL"
+    if movable and spark.table(name).schema == schema:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{sql_text(path)}'")
+        spark.catalog.refreshTable(name)
+        return spark.table(name)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     return spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
 
