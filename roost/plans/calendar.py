@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from roost.operators import calendar
+from roost.operators import calendar, note_rules
 from roost.operators.rules import BASE_PROFILE, CLIENT_PROFILES, UnavailabilityProfile, profile_for
 from roost.operators.staging import stage_availability as classify_calendar
 from roost.operators.staging import stage_listings
 from roost.operators.versions import latest_versions
-from roost.sources import read_availability, read_listings
+from roost.plans.cleaning import latest_sql
+from roost.sources import read_availability, read_listings, read_table
 
 
 def stage_availability_with(spark: SparkSession, data_dir: str, profile: str = "base") -> DataFrame:
@@ -91,6 +93,12 @@ def unavailability_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     return calendar.unavailability_cost(stage_availability(spark, data_dir), listings)
 
 
+def host_note_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar rows classified with the base rules and then with the rules that each listing's host keeps in a table."""
+    owners = latest_versions(read_listings(spark, data_dir)).select(F.col("id").alias("listing_id"), "host_id")
+    return note_rules.classify_with_host_rules(stage_availability(spark, data_dir), owners, read_table(spark, data_dir, "note_rules"))
+
+
 # -- expected-result SQL (DuckDB) -----------------------------------------------------
 
 
@@ -179,3 +187,23 @@ ends AS (SELECT * FROM blocked b WHERE NOT EXISTS (SELECT 1 FROM blocked e WHERE
 SELECT s.listing_id, s.d AS start_date, MIN(e.d) AS end_date, MIN(e.d) - s.d + 1 AS days
 FROM starts s JOIN ends e ON e.listing_id = s.listing_id AND e.d >= s.d GROUP BY s.listing_id, s.d
 """
+
+HOST_NOTE_REASONS_SQL = f"""
+WITH staged AS ({STAGE_AVAILABILITY_SQL}),
+owners AS (SELECT id, host_id FROM ({latest_sql(
+    "listings", ["updated_at", "created_at", "listing_url", "name", "room_type", "minimum_nights", "price", "host_id"]
+)})),
+notes AS (
+  SELECT DISTINCT host_id, lower(listing_notes_column) AS note FROM staged JOIN owners ON id = listing_id
+  WHERE unavailability_reason = 'OTHER_UNAVAILABILITY'),
+rules AS (
+  SELECT DISTINCT host_id, priority, reason, replace(replace(lower(pattern), '!', '!!'), '_', '!_') AS pattern
+  FROM note_rules WHERE pattern IS NOT NULL AND reason IS NOT NULL),
+matched AS (
+  SELECT host_id, note, reason FROM notes JOIN rules USING (host_id) WHERE note LIKE pattern ESCAPE '!'
+  QUALIFY row_number() OVER (PARTITION BY host_id, note ORDER BY priority NULLS LAST, reason) = 1)
+SELECT listing_id, available_date, is_available, listing_notes_column,
+       CASE WHEN unavailability_reason = 'OTHER_UNAVAILABILITY' THEN coalesce(reason, unavailability_reason)
+            ELSE unavailability_reason END AS unavailability_reason
+FROM staged LEFT JOIN owners ON id = listing_id
+LEFT JOIN matched ON matched.host_id = owners.host_id AND note = lower(listing_notes_column)"""

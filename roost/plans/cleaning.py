@@ -298,7 +298,7 @@ adapted_reviews AS ({ADAPT_REVIEWS_TO_SOURCE_SQL}),
 SELECT * FROM host_summary ORDER BY host_id NULLS LAST"""
 
 
-def _latest_sql(source: str, order: list[str]) -> str:
+def latest_sql(source: str, order: list[str]) -> str:
     keys = ", ".join(f"{c} DESC NULLS LAST" for c in order)
     return (
         f"SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY {keys}) AS _rn "
@@ -306,10 +306,10 @@ def _latest_sql(source: str, order: list[str]) -> str:
     )
 
 
-HOSTS_UPSERT_SQL = clean_hosts_sql(f"({_latest_sql('hosts', ['updated_at', 'created_at', 'name', 'is_superhost'])})")
+HOSTS_UPSERT_SQL = clean_hosts_sql(f"({latest_sql('hosts', ['updated_at', 'created_at', 'name', 'is_superhost'])})")
 LISTINGS_UPSERT_SQL = clean_listings_sql(
     "("
-    + _latest_sql(
+    + latest_sql(
         "listings",
         ["updated_at", "created_at", "listing_url", "name", "room_type", "minimum_nights", "price", "host_id"],
     )

@@ -91,6 +91,15 @@ REVIEW_ASPECTS = T.StructType(
     ]
 )
 
+NOTE_RULES = T.StructType(
+    [
+        T.StructField("host_id", T.StringType()),
+        T.StructField("priority", T.LongType()),
+        T.StructField("pattern", T.StringType()),
+        T.StructField("reason", T.StringType()),
+    ]
+)
+
 # Review statistics consumed by the approval rules: one row per listing.
 REVIEW_STATS = T.StructType(
     [
@@ -109,4 +118,9 @@ SCHEMAS = {
     "listing_scores": LISTING_SCORES,
     "score_history": SCORE_HISTORY,
     "review_aspects": REVIEW_ASPECTS,
+    "note_rules": NOTE_RULES,
+    # Later deliveries have the layout of the first one.
+    "next_hosts": SOURCE_HOSTS,
+    "next_listings": SOURCE_LISTINGS,
+    "next_rated_reviews": SOURCE_REVIEWS,
 }

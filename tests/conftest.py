@@ -19,7 +19,10 @@ from roost.session import build_session
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-TABLES = ("hosts", "listings", "reviews", "rated_reviews", "availability", "listing_scores")
+TABLES = (
+    "hosts", "listings", "reviews", "rated_reviews", "availability", "listing_scores", "score_history", "review_aspects",
+    "note_rules", "next_hosts", "next_listings", "next_rated_reviews",
+)
 
 
 def data_root() -> str:
