@@ -25,7 +25,7 @@ ID_SKETCH_LOG = 19
 # Ranks in a quantile sketch of this size are off by about 0.001.
 QUANTILE_SKETCH = 4096
 # Steps at which two distributions of numbers are compared, as shares of the rows.
-STEPS = 1000
+STEPS = 500
 
 
 
@@ -77,10 +77,12 @@ def _label_shift(earlier: Column, later: Column) -> Column:
 
 def _number_shift(earlier: Column, later: Column) -> Column:
     """The greatest difference between the shares of values up to any point."""
-    steps = F.array(*[F.lit(i / STEPS) for i in range(STEPS + 1)])
-    points = F.array_distinct(F.concat(*[F.kll_sketch_get_quantile_double(s, steps) for s in (earlier, later)]))
-    ranks = F.arrays_zip(*[F.kll_sketch_get_rank_double(s, points).alias(n) for s, n in ((earlier, "a"), (later, "b"))])
-    return F.array_max(F.transform(ranks, lambda r: F.abs(r["0"] - r["1"])))
+    ranks = F.lit([i / STEPS for i in range(1, STEPS + 1)])
+    quantiles = [F.kll_sketch_get_quantile_double(sketch, ranks) for sketch in (earlier, later)]
+    # As many quantiles lie at or below a point as there are steps in the share of values up to it.
+    up_to = lambda values, point: F.size(F.filter(values, lambda x: x <= point))
+    gaps = F.transform(F.array_union(*quantiles), lambda point: F.abs(up_to(quantiles[0], point) - up_to(quantiles[1], point)))
+    return F.array_max(gaps) / STEPS
 
 
 def compare_profiles(earlier: DataFrame, later: DataFrame) -> DataFrame:

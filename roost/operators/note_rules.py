@@ -15,8 +15,9 @@ from roost.operators.rules import OTHER_UNAVAILABILITY
 PIECE = 3
 
 
-def _pieces(text: Column, length: int) -> Column:
+def _pieces(text: Column, length: int | Column) -> Column:
     """All runs of ``length`` characters in a text, repeats included; none if it is shorter."""
+    length = F.lit(length)
     starts = F.when(F.length(text) >= length, F.sequence(F.lit(1), F.length(text) - length + 1))
     return F.coalesce(F.transform(starts, lambda i: F.substring(text, i, length)), F.array().cast("array<string>"))
 
@@ -32,11 +33,8 @@ def file_rules(rules: DataFrame) -> DataFrame:
     distinct = usable.select("host_id", F.lower("pattern").alias("pattern"), rank).groupBy("host_id", "pattern").agg(F.min("rank").alias("rank"))
     literals = F.split("pattern", "%", -1)
     longest = F.least(F.lit(PIECE), F.array_max(F.transform(literals, F.length)))
-    by_length = [F.flatten(F.transform(literals, lambda part, n=n: _pieces(part, n))) for n in range(1, PIECE + 1)]
-    pieces = F.when(longest == 0, F.array(F.lit("")))
-    for n, found in enumerate(by_length, 1):
-        pieces = pieces.when(longest == n, F.array_distinct(found))
-    filed = distinct.select("*", F.explode(pieces).alias("piece"))
+    own = F.array_distinct(F.flatten(F.transform(literals, lambda part: _pieces(part, longest))))
+    filed = distinct.select("*", F.explode(F.when(longest == 0, F.array(F.lit(""))).otherwise(own)).alias("piece"))
     # How many patterns of all hosts hold a piece: common endings and words make poor entries.
     common = filed.groupBy("piece").agg(F.count(F.lit(1)).alias("patterns"))
     best = F.min_by("piece", F.struct("patterns", "piece")).alias("piece")

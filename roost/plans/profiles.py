@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roost.operators import drift, references
 from roost.operators.staging import stage_hosts, stage_listings, stage_reviews
+from roost.plans.models import warehouse_ctes_sql
 from roost.schemas import SCHEMAS
 from roost.sources import fresh_work_path, read_table, write_parquet
 
@@ -52,3 +53,34 @@ SELECT a.t AS child_table, a.c AS child_column, p.t AS parent_table, p.c AS pare
        any_value(n) AS child_rows, any_value(n) - count(*) AS orphan_rows
 FROM cells a JOIN parents p ON a.v = p.v AND a.t <> p.t JOIN columns k ON a.t = k.t AND a.c = k.c
 GROUP BY 1, 2, 3, 4 HAVING count(*) >= 0.95 * any_value(n)"""
+
+
+def _drift_sql(table: str, column: str, kind: str) -> str:
+    """The exact drift of one column between the staged relations ``<table>_a`` and ``<table>_b``."""
+    a, b = (f"(SELECT {column} AS v FROM {table}_{side} WHERE {column} IS NOT NULL)" for side in "ab")
+    share = lambda rows, test: f"(SELECT count_if({test}) / count(*) FROM {rows} x)"
+    shift = {
+        "id": f"(SELECT count_if(v NOT IN {a}) / count(*) FROM (SELECT DISTINCT v FROM {b}))",
+        "label": f"(SELECT sum(abs({share(a, 'x.v = n.v')} - {share(b, 'x.v = n.v')})) / 2 FROM (FROM {a} UNION FROM {b}) n)",
+        "number": f"""(SELECT max(abs(p / (SELECT count(*) FROM {a}) - q / (SELECT count(*) FROM {b}))) FROM (
+          SELECT sum(a) OVER (ORDER BY v) AS p, sum(b) OVER (ORDER BY v) AS q FROM (
+            SELECT v, count_if(s = 'a') AS a, count_if(s = 'b') AS b
+            FROM (SELECT v, 'a' AS s FROM {a} UNION ALL SELECT v, 'b' FROM {b}) GROUP BY v)))""",
+    }[kind]
+    nulls = [f"(SELECT count_if({column} IS NULL) / count(*) FROM {table}_{side})" for side in "ab"]
+    return f"""SELECT '{table}' AS table_name, '{column}' AS column_name, {nulls[0]} AS earlier_null_share, {nulls[1]} AS later_null_share,
+      CASE WHEN EXISTS {a} AND EXISTS {b} THEN {shift} END AS shift"""
+
+
+def _staged_deliveries_sql() -> str:
+    staged = [
+        f"{name}_{side} AS (WITH {warehouse_ctes_sql(*[prefix + t for t in ('hosts', 'listings', 'rated_reviews')])} SELECT * FROM stage_{name})"
+        for side, prefix in (("a", ""), ("b", "next_")) for name in drift.COMPARED
+    ]
+    return ", ".join(staged)
+
+
+# Exact values; the job's may be off by 0.01.
+DELIVERY_DRIFT_SQL = f"WITH {_staged_deliveries_sql()} " + " UNION ALL ".join(
+    _drift_sql(table, column, kind) for table, columns in drift.COMPARED.items() for column, kind in columns.items()
+)

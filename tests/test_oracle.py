@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows, data_dir, duck_for
-from roost.plans import approval, calendar, checks, cleaning, landing, warehouse
+from roost.plans import approval, calendar, checks, cleaning, deliveries, landing, profiles, reviews, warehouse
 from roost.streaming import availability as availability_stream
+from roost.streaming import closures as closures_stream
 from roost.streaming import listings as listings_stream
 from roost.streaming import reviews as reviews_stream
 from roost.streaming import summary as summary_stream
@@ -120,6 +121,15 @@ CASES = {
         availability_stream.AVAILABILITY_STREAM_REASON_COUNTS_SQL,
     ),
     "listings_upsert_stream": (listings_stream.listings_upsert_stream, listings_stream.LISTINGS_UPSERT_STREAM_SQL),
+    "closures_after_complaints_stream": (
+        closures_stream.closures_after_complaints_stream,
+        closures_stream.CLOSURES_AFTER_COMPLAINTS_STREAM_SQL,
+    ),
+    "delivery_refresh": (deliveries.delivery_refresh, deliveries.DELIVERY_REFRESH_SQL),
+    "host_note_reasons": (calendar.host_note_reasons, calendar.HOST_NOTE_REASONS_SQL),
+    "host_recent_reviews": (reviews.host_recent_reviews, reviews.HOST_RECENT_REVIEWS_SQL),
+    "reference_discovery": (profiles.reference_discovery, profiles.REFERENCE_DISCOVERY_SQL),
+    "sentiment_terms": (reviews.sentiment_terms, reviews.SENTIMENT_TERMS_SQL),
     "host_summary_stream": (summary_stream.host_summary_stream, summary_stream.HOST_SUMMARY_STREAM_SQL),
 }
 
