@@ -14,6 +14,7 @@ from roost.operators.quality import NOT_NULL as NN
 from roost.operators.quality import RELATIONSHIPS as REL
 from roost.operators.quality import UNIQUE as UQ
 from roost.operators.quality import Check
+from roost.operators.similar_names import LEAST_LENGTH, similar_names
 from roost.plans.models import SNAPSHOT_AS_OF, WAREHOUSE_CTES_SQL, WarehouseModels
 from roost.plans.warehouse_build import build_warehouse
 from roost.sources import read_hosts, read_listings, read_rated_reviews
@@ -180,6 +181,11 @@ def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.source_freshness(tables, LOADED_AT, as_of)
 
 
+def similar_host_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Host names one letter apart, which may be one host entered twice."""
+    return similar_names(read_hosts(spark, data_dir), "id", "name")
+
+
 # -- expected-result SQL (DuckDB) -----------------------------------------------------
 
 _LABELS_SQL = "'positive', 'negative', 'neutral'"
@@ -230,6 +236,15 @@ SELECT CASE WHEN contains(lower(comments), 'great') THEN 'positive'
             WHEN contains(lower(comments), 'bad') THEN 'negative' ELSE 'neutral' END AS keyword_label,
        lower(trim(sentiment, ' ')) AS source_label, CAST(count(*) AS BIGINT) AS row_count
 FROM rated_reviews GROUP BY 1, 2"""
+# Every pair of names is compared.
+SIMILAR_HOST_NAMES_SQL = rf"""
+WITH names AS (
+  SELECT trim(regexp_replace(lower(name), '\s+', ' ', 'g')) AS name, CAST(count(DISTINCT id) AS BIGINT) AS keys
+  FROM hosts WHERE id IS NOT NULL GROUP BY 1 HAVING length(trim(regexp_replace(lower(name), '\s+', ' ', 'g'))) >= {LEAST_LENGTH})
+SELECT a.name, b.name AS similar_name, a.keys, b.keys AS similar_keys
+FROM names a JOIN names b ON a.name < b.name AND abs(length(a.name) - length(b.name)) <= 1
+WHERE list_contains(list_transform(range(0, length(a.name) + 1), lambda i:
+        a.name[:i] = b.name[:i] AND (a.name[i+2:] = b.name[i+2:] OR a.name[i+1:] = b.name[i+2:] OR a.name[i+2:] = b.name[i+1:])), true)"""
 SOURCE_FRESHNESS_SQL = "\nUNION ALL\n".join(
     f"""SELECT '{t}' AS table_name, timezone('UTC', max({c})) AS max_loaded_at,
        CAST(sign(epoch_us(TIMESTAMPTZ '{SNAPSHOT_AS_OF} 00:00:00+00') - epoch_us(max({c})))

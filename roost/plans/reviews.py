@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from roost.functions.dates import AsOf
 from roost.operators import review_trends
 from roost.plans.models import SNAPSHOT_AS_OF, WAREHOUSE_CTES_SQL, WarehouseModels
+from roost.plans.warehouse import REVIEW_FACTS_SQL
+from roost.sources import fresh_work_path, publish_table, write_parquet
+from roost.sources.layout import along_curve
 
 
 def host_recent_reviews(spark: SparkSession, data_dir: str, as_of: AsOf = SNAPSHOT_AS_OF) -> DataFrame:
@@ -19,6 +22,16 @@ def sentiment_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return review_trends.sentiment_terms(WarehouseModels(spark, data_dir).stage_reviews)
 
 
+def clustered_review_facts(spark: SparkSession, data_dir: str, files: int | None = None) -> DataFrame:
+    """Publish the review facts for quick lookups by host and by date, as table ``clustered_review_facts``.
+
+    ``files`` defaults to the session's number of shuffle partitions.
+    """
+    facts = write_parquet(WarehouseModels(spark, data_dir).review_facts, fresh_work_path(spark, "review-facts"))
+    files = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return publish_table(along_curve(facts, ["host_id", "review_date"], files), "clustered_review_facts")
+
+
 # -- expected-result SQL (DuckDB) -----------------------------------------------------
 
 HOST_RECENT_REVIEWS_SQL = f"""
@@ -49,3 +62,5 @@ counted AS (
 SELECT word, positive_reviews, negative_reviews,
        ln((positive_reviews + 1) / (p + 2)) - ln((negative_reviews + 1) / (n + 2)) AS score
 FROM counted, totals"""
+
+CLUSTERED_REVIEW_FACTS_SQL = REVIEW_FACTS_SQL

@@ -129,6 +129,8 @@ CASES = {
     "host_note_reasons": (calendar.host_note_reasons, calendar.HOST_NOTE_REASONS_SQL),
     "host_recent_reviews": (reviews.host_recent_reviews, reviews.HOST_RECENT_REVIEWS_SQL),
     "reference_discovery": (profiles.reference_discovery, profiles.REFERENCE_DISCOVERY_SQL),
+    "clustered_review_facts": (reviews.clustered_review_facts, reviews.CLUSTERED_REVIEW_FACTS_SQL),
+    "similar_host_names": (checks.similar_host_names, checks.SIMILAR_HOST_NAMES_SQL),
     "sentiment_terms": (reviews.sentiment_terms, reviews.SENTIMENT_TERMS_SQL),
     "host_summary_stream": (summary_stream.host_summary_stream, summary_stream.HOST_SUMMARY_STREAM_SQL),
 }
