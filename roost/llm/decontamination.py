@@ -208,6 +208,11 @@ def contamination(docs: DataFrame, key: str, text: str, benchmark: DataFrame, *,
 
 
 def without_benchmark(docs: DataFrame, text: str, benchmark: DataFrame, *, window: int = WINDOW_WORDS) -> DataFrame:
-    """The documents that share no benchmark passage, with their columns as they are."""
-    found, _, matches = benchmark_matches(docs, text, benchmark, window=window)
-    return found.where(F.size(matches) == 0).select(*docs.columns)
+    """The documents that share no benchmark passage, with their columns as they are.
+
+    An item shorter than ``window`` words, such as "yes", stands in many texts by chance.  It
+    counts only where it makes up at least half of the document.
+    """
+    found, count, matches = benchmark_matches(docs, text, benchmark, window=window)
+    leaked = F.exists(matches, lambda m: (m["n_words"] >= window) | (2 * m["n_words"] >= F.col(count)))
+    return found.where(~leaked).select(*docs.columns)

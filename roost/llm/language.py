@@ -207,8 +207,12 @@ def identify_languages(
 def in_known_language(docs: DataFrame, key: str, text: str, language: str, *, least_score: float = 0.5) -> DataFrame:
     """Keep the documents whose language can be told, with their columns as they are.
 
+    Without any labelled text nothing can be told, and all documents stay.
+
     A text whose best language loses against another one scores below 0.5, and so does one
     that is unlike the labelled texts of that language: another language, or gibberish.
     """
     found, name, score = identify_languages(docs, key, text, language, F.lit(True))
+    if not found.where(F.col(name) != UNDETERMINED).head(1):
+        return docs
     return found.where((F.col(name) != UNDETERMINED) & (F.col(score) >= least_score)).select(*docs.columns)

@@ -106,16 +106,17 @@ def mix_sources(
     A source's documents are laid end to end in an order drawn from ``seed`` and
     ``key``, and that stream, repeated, is cut into equal blocks.  The shards take their
     quotas of blocks one after another, so every document of a source is taken equally
-    often or once more, and no more than two documents of a source in part.
+    often or once more, and no more than two documents of a source in part.  A copy goes
+    to the shard that takes its first word; so each shard holds all sources in their shares.
 
     Adds ``size``, ``source_size``, ``target`` (double), ``taken`` (long, words taken with
-    repeats) and ``copies`` (int, whole copies nearest to that); columns of these names
-    are replaced.  Repeated keys are ordered by size.  Empty documents are never taken.
+    repeats), ``copies`` (int, whole copies nearest to that) and ``shards`` (array<int>, the
+    shard of each copy, from 0); columns of these names are replaced.  Repeated keys are ordered by size.  Empty documents are never taken.
     A hot source is summed in ``slices`` (default: the session's shuffle partitions).
     """
     # The given size may be read from a column that the result replaces.
     words = unused_name(docs, "_words")
-    docs = docs.withColumn(words, size).drop("size", "source_size", "target", "taken", "copies")
+    docs = docs.withColumn(words, size).drop("size", "source_size", "target", "taken", "copies", "shards")
     columns = [c for c in docs.columns if c != words]
     slices = slices or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     name, order, part, end = (unused_name(docs, c) for c in ("_of", "_order", "_slice", "_end"))
@@ -126,7 +127,8 @@ def mix_sources(
     )
 
     sources = target_words(ranked_sources(measured, source, "size"), most_repeats)
-    quotas = block_quotas(sources, shards, block_words).groupBy("source_rank").agg(F.sum("blocks").alias("_blocks"))
+    quotas = block_quotas(sources, shards, block_words).withColumn("_until", (F.col("first_block") + F.col("blocks")) * block_words)
+    quotas = quotas.groupBy("source_rank").agg(F.sum("blocks").alias("_blocks"), F.sort_array(F.collect_list("_until")).alias("_untils"))
     sources = sources.join(quotas, "source_rank", "left").withColumnRenamed("_source", name)
     wanted = F.coalesce(F.col("_blocks"), F.lit(0)) * block_words
     sources = sources.withColumn("_wanted", F.least(wanted, F.col("source_size") * most_repeats))
@@ -135,7 +137,7 @@ def mix_sources(
     offsets = measured.groupBy(source, part).agg(F.sum("size").alias("_words"))
     offsets = offsets.withColumn("_ahead", F.coalesce(F.sum("_words").over(earlier), F.lit(0)))
     offsets = offsets.join(sources, F.col(source).eqNullSafe(F.col(name))).select(
-        F.col(source).alias(name), F.col(part).alias("_at"), "_ahead", "source_size", "target", "_wanted"
+        F.col(source).alias(name), F.col(part).alias("_at"), "_ahead", "source_size", "target", "_wanted", "_untils"
     )
 
     running = (
@@ -149,7 +151,13 @@ def mix_sources(
     again = F.greatest(F.lit(0), F.least(F.col("size"), rest - start))
     taken = (whole * F.col("size") + again).cast("long")
     copies = F.when(F.col("size") > 0, F.round(taken / F.col("size"))).otherwise(0).cast("int")
-    return streamed.select(*columns, "size", "source_size", "target", taken.alias("taken"), copies.alias("copies"))
+    # The last shard also takes what rounding leaves behind its quota.
+    shard = lambda first_word: F.least(F.lit(shards - 1), F.size(F.filter("_untils", lambda until: until <= first_word)))
+    placed = F.transform(F.sequence(F.lit(0), copies - 1), lambda turn: shard(turn * F.col("source_size") + start))
+    placed = F.when(copies > 0, placed).otherwise(F.array().cast("array<int>"))
+    return streamed.select(
+        *columns, "size", "source_size", "target", taken.alias("taken"), copies.alias("copies"), placed.alias("shards")
+    )
 
 
 def mixed_documents(docs: DataFrame, source: str, text: str, key: str, *, seed: int = 0) -> DataFrame:

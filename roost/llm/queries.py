@@ -41,10 +41,10 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of every document a mix takes in which sources weigh 1, 2, 3, 1, ..."""
+    """How many words of every document a mix takes in which sources weigh 1, 2, 3, 1, ..., and in which of 16 shards its copies lie."""
     sizes = table(spark, data_dir, "documents").select("doc_id", "source", mixing.word_count("text").alias("size"))
-    mixed = mixing.mix_sources(stored(sizes, "document-words"), "source", F.col("size"), "doc_id")
-    return mixed.select("doc_id", "size", "source_size", "target", "taken")
+    mixed = mixing.mix_sources(stored(sizes, "document-words"), "source", F.col("size"), "doc_id", shards=16)
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "shards")
 
 
 def similar_groups(spark: SparkSession, data_dir: str) -> DataFrame:

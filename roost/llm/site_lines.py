@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A line on more than this share of a site's pages is boilerplate ...
+from roost.llm.tables import stored
+
+# A line of a page is boilerplate if more than this share of the site's other pages hold it too.
 BOILERPLATE_RATIO = 0.05
-# ... if it stands on at least so many: on a site of few pages any line has a large share.
-LEAST_PAGES = 3
 
 # Elements that begin a new line of text; scripts, styles and comments are no text.
 _LINE_BREAKS = (
@@ -31,28 +31,26 @@ def site(url: Column | str) -> Column:
     return F.nullif(F.lower(host), F.lit(""))
 
 
-def drop_site_boilerplate(
-    pages: DataFrame, key: str, host: Column, lines: Column, *, ratio: float = BOILERPLATE_RATIO, least_pages: int = LEAST_PAGES
-) -> DataFrame:
-    """Drop the lines of each page that stand on more than ``ratio`` of its host's pages.
+def drop_site_boilerplate(pages: DataFrame, key: str, host: Column, lines: Column, *, ratio: float = BOILERPLATE_RATIO) -> DataFrame:
+    """Drop the lines of each page that stand on more than ``ratio`` of its host's other pages.
 
     Returns ``key``, ``host``, ``text`` (the lines kept, joined by line feeds), ``n_lines``
-    and ``n_dropped``, one row per page.  A line counts once per page.  Pages without a
-    host form no site and keep all lines; pages without lines give an empty text.
+    and ``n_dropped``, one row per page.  A line counts once per page.  The only page
+    of a host keeps all its lines, and so do pages without a host; pages without lines give
+    an empty text.
 
     Lines are counted by a 64-bit hash, after map-side sums, so a host with a third of
     all pages is no bottleneck.  A host has at most (mean distinct lines per page) /
-    ``ratio`` boilerplate lines: they travel as one small array per host, and the pages'
-    own texts are never taken apart and put together again.
+    ``ratio`` boilerplate lines: they travel as one small array per host.  These are stored
+    first, so that Spark knows their size; while they are small, pages are not shuffled.
     """
     pages = pages.select(F.col(key).alias("key"), host.alias("host"), lines.alias("lines"))
     hashes = F.array_distinct(F.transform("lines", lambda line: F.xxhash64(line)))
     known = pages.where("host IS NOT NULL")
     totals = known.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
     counts = known.select("host", F.explode(hashes).alias("line")).groupBy("host", "line").agg(F.count(F.lit(1)).alias("uses"))
-    frequent = counts.where(F.col("uses") >= least_pages).join(totals, "host")
-    frequent = frequent.where(F.col("uses") > F.col("pages") * F.lit(ratio))
-    frequent = frequent.groupBy("host").agg(F.collect_set("line").alias("boilerplate"))
+    frequent = counts.where("uses > 1").join(totals, "host").where(F.col("uses") - 1 > (F.col("pages") - 1) * F.lit(ratio))
+    frequent = stored(frequent.groupBy("host").agg(F.collect_set("line").alias("boilerplate")), "site-boilerplate")
     kept = F.filter(
         "lines", lambda line: ~F.coalesce(F.array_contains(F.col("boilerplate"), F.xxhash64(line)), F.lit(False))
     )

@@ -62,24 +62,49 @@ def warc_record(record_id: str, url: str | None, payload: bytes, refers_to: str
     return pack.compress("\r\n".join(headers).encode() + b"\r\n\r\n" + block + b"\r\n\r\n") + pack.flush()
 
 
+def _headers(lines: bytes) -> dict[str, str]:
+    """Header fields by lower-case name; lines without a colon are passed over."""
+    fields = (line.partition(":") for line in lines.decode("utf-8", "replace").split("\r\n")[1:])
+    return {name.strip().lower(): value.strip() for name, colon, value in fields if colon}
+
+
+def _length(headers: dict[str, str], otherwise: int) -> int:
+    value = headers.get("content-length", "")
+    return int(value) if value.isascii() and value.isdigit() else otherwise
+
+
 def parse_record(data: bytes) -> tuple:
-    """The fields of a decoded record, in the order of ``RECORD_SCHEMA``."""
+    """The fields of a decoded record, in the order of ``RECORD_SCHEMA``.
+
+    Only a record of type ``application/http`` has HTTP headers in front of its payload.  A
+    record without a readable length reaches to its end.
+    """
     head, _, rest = data.partition(b"\r\n\r\n")
-    headers = dict(line.split(": ", 1) for line in head.decode("utf-8", "replace").split("\r\n")[1:] if ": " in line)
-    http, _, payload = rest[: int(headers["Content-Length"])].partition(b"\r\n\r\n")
-    length = next((int(x.split(b":")[1]) for x in http.split(b"\r\n") if x.lower().startswith(b"content-length:")), len(payload))
+    headers = _headers(head)
+    payload = rest[: _length(headers, len(rest.removesuffix(b"\r\n\r\n")))]
+    length = len(payload)
+    if headers.get("content-type", "").lower().startswith("application/http"):
+        http, _, payload = payload.partition(b"\r\n\r\n")
+        length = _length(_headers(http), len(payload))
     plain = lambda name: headers[name].strip("<>") if name in headers else None
-    digest = headers.get("WARC-Payload-Digest", "").removeprefix("sha1:") or None
+    digest = headers.get("warc-payload-digest", "").removeprefix("sha1:") or None
     return (
-        plain("WARC-Record-ID"), headers["WARC-Type"], headers.get("WARC-Target-URI"), plain("WARC-Refers-To"), digest, length, payload
+        plain("warc-record-id"), headers.get("warc-type"), headers.get("warc-target-uri"), plain("warc-refers-to"), digest, length, payload
     )
 
 
+def _open_storage(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system and the path in it; Spark and the file library name some storage differently."""
+    scheme, mark, rest = path.partition("://")
+    names = {"s3a": "s3", "s3n": "s3", "wasbs": "abfss", "wasb": "abfs"}
+    return fs.FileSystem.from_uri(names.get(scheme, scheme) + mark + rest)
+
+
 class _Window:
     """Reads a file forward, keeping only the bytes from the current record on."""
 
     def __init__(self, file, start: int):
-        self.file, self.start, self.data = file, start, b""
+        self.file, self.start, self.data = file, start, bytearray()
         file.seek(start)
 
     def more(self) -> bool:
@@ -88,7 +113,8 @@ class _Window:
         return bool(new)
 
     def drop(self, count: int) -> None:
-        self.data, self.start = self.data[count:], self.start + count
+        del self.data[:count]
+        self.start += count
 
 
 def _decode_member(window: _Window) -> tuple[bytes, int] | None:
@@ -156,7 +182,7 @@ def write_archives(pages: DataFrame, key: str, url: str, html: str, least_bytes:
     pages = pages.select("id", "url", "html", refers.alias("refers_to"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, folder = fs.FileSystem.from_uri(root)
+        files, folder = _open_storage(root)
         path, size, out = f"{uuid.uuid4().hex}.warc.gz", 0, None
         for batch in batches:
             for page, address, text, first in zip(*(batch.column(i) for i in range(4)), strict=True):
@@ -194,7 +220,7 @@ def read_archives(files: DataFrame, split_bytes: int = SPLIT_BYTES, payloads: bo
 
         for ranges_ in batches:
             for path, start in zip(ranges_.column(0).to_pylist(), ranges_.column(1).to_pylist(), strict=True):
-                source, name = fs.FileSystem.from_uri(path)
+                source, name = _open_storage(path)
                 rows, held = [], 0
                 with source.open_input_file(name) as file:
                     for data in read_range(file, start, start + split_bytes):
