@@ -101,11 +101,26 @@ def bucket_matches(
     return found
 
 
+def first_reachable(norms: np.ndarray, floors: np.ndarray, longest: np.ndarray, firsts: np.ndarray, groups: int) -> np.ndarray:
+    """The first group in which a vector may reach each query's floor; ``groups`` if there is none.
+
+    ``longest`` holds the greatest length in each bucket, in rising order, and ``firsts`` the
+    bucket's first group.  A product is at most the product of both lengths.
+    """
+    with np.errstate(divide="ignore", invalid="ignore"):
+        needed = np.where(floors > 0, floors / norms, 0.0) * (1 - _SLACK)
+    bucket = np.searchsorted(longest, needed, "left")
+    return np.append(firsts, groups)[bucket]
+
+
 def _floors(shared, k: int):
-    """Per query vector: the k-th best product with the longest vectors of all, itself excluded; at worst the lowest."""
+    """Per query vector: the k-th best product with the longest vectors of all, itself excluded, and the first group worth a look.
+
+    If fewer than ``k`` others are known, the floor is the lowest number.
+    """
 
     def start():
-        ids, vectors = shared.value
+        ids, vectors, *buckets = shared.value
 
         def compute(rows: pa.Array) -> list[pa.Array]:
             lists = rows.field("vector")
@@ -117,7 +132,8 @@ def _floors(shared, k: int):
             lowest = np.iinfo(np.int64).min
             scores[rows.field("vec_id").to_numpy()[:, None] == ids[None, :]] = lowest
             best = np.sort(scores, axis=1)[:, -k] if len(ids) >= k else np.full(len(queries), lowest)
-            return [pa.array(best, pa.int64())]
+            norms = np.sqrt((queries.astype(float) ** 2).sum(1))
+            return [pa.array(best, pa.int64()), pa.array(first_reachable(norms, best, *buckets), pa.int64())]
 
         return compute
 
@@ -152,7 +168,8 @@ def largest_products(
     Products must fit a long.
 
     Vectors are grouped by length, equally long ones at random, in buckets of about
-    ``bucket_vectors``; every bucket meets every block of queries in a task of its own.
+    ``bucket_vectors``.  A bucket meets a block of queries, in a task of its own, only if its
+    longest vector is long enough for one of them; other buckets are not even copied.
     """
     spark = vectors.sparkSession
     vectors = vectors.where("vec_id IS NOT NULL AND vector IS NOT NULL")
@@ -166,24 +183,33 @@ def largest_products(
     bounds = [-float("inf"), *sorted(set(cuts)), float("inf")]
     by_length = Bucketizer(splits=bounds, inputCol="square", outputCol="bucket").transform(vectors)
     # Many vectors of one length overfill a bucket, which is then dealt out by id.
-    parts = by_length.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / (2 * bucket_vectors)).alias("parts"))
+    parts = by_length.groupBy("bucket").agg(
+        F.ceil(F.count(F.lit(1)) / (2 * bucket_vectors)).alias("parts"), F.sqrt(F.max("square")).alias("longest")
+    )
     before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     parts = stored(parts.withColumn("first", F.coalesce(F.sum("parts").over(before), F.lit(0))), "vector-buckets")
-    groups = parts.agg(F.sum("parts")).first()[0] or 0
+    # One row per ``bucket_vectors`` vectors.
+    lengths = parts.orderBy("bucket").select("longest", "first", "parts").toArrow()
+    longest, firsts, sizes = (c.to_numpy() for c in lengths.columns)
+    groups = int(sizes.sum())
     number = F.col("first") + F.pmod(F.xxhash64("vec_id"), F.col("parts"))
     buckets = by_length.join(F.broadcast(parts), "bucket").select("vec_id", "vector", number.alias("group"))
 
-    longest = vectors.orderBy(F.desc("square"), "vec_id").select("vec_id", "vector").limit(bucket_vectors // 4).toArrow()
-    seeds = longest.column("vec_id").to_numpy(), _matrix(longest.column("vector"), _widest(longest.column("vector")))
+    top = vectors.orderBy(F.desc("square"), "vec_id").select("vec_id", "vector").limit(bucket_vectors // 4).toArrow()
+    seeds = top.column("vec_id").to_numpy(), _matrix(top.column("vector"), _widest(top.column("vector"))), longest, firsts, groups
     asked = vectors.where("asks").select(F.struct("vec_id", "vector").alias("row"))
-    asked = add_columns(asked, "row", "floor long", _floors(spark.sparkContext.broadcast(seeds), k))
-    asked = stored(asked.select("row.*", "floor"), "query-vectors")
+    asked = add_columns(asked, "row", "floor long, first_group long", _floors(spark.sparkContext.broadcast(seeds), k))
+    asked = stored(asked.select("row.*", "floor", "first_group"), "query-vectors")
     blocks = math.ceil(asked.count() / bucket_vectors) or 1
 
     # A stated set of queries against all vectors: each pair of a block and a bucket is a group.
     asked = asked.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
-    asked = asked.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(max(groups, 1) - 1)).cast("array<long>")))
-    buckets = buckets.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    asked = asked.where(F.col("first_group") < groups)
+    # One row per block of queries.
+    reach = F.broadcast(asked.groupBy("block").agg(F.min("first_group").alias("first_group")))
+    asked = asked.withColumn("group", F.explode(F.sequence("first_group", F.lit(max(groups, 1) - 1).cast("long")))).drop("first_group")
+    buckets = buckets.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).join(reach, "block")
+    buckets = buckets.where(F.col("group") >= F.col("first_group")).select("vec_id", "vector", "group", "block")
     pair = ["block", "group"]
     found = asked.groupBy(*pair).cogroup(buckets.groupBy(*pair)).applyInArrow(_compare(k), "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

@@ -24,8 +24,10 @@ from roost.llm.words import NOT_SPACE, WordHasher, chunks, mix, window_hashes
 # corpus.  Their share is the prefix's share of a set plus this margin, so that the prefix
 # of all but short sets lies among them.
 COUNTED_MARGIN = 0.1
-# Sets compared in one task; larger groups are compared in pairs of blocks.
+# Sets compared in one task; larger groups are compared in blocks.
 BLOCK_SETS = 2000
+# Sets of a large group that stand in each of its blocks and so join what the blocks find.
+SHARED_SETS = 8
 
 
 def shingle_sets(texts: pa.Array, hasher: WordHasher, length: int) -> Iterator[np.ndarray]:
@@ -152,6 +154,41 @@ def _group_links(percent: int):
     return run
 
 
+def _block_links(members: DataFrame, sets: DataFrame, percent: int, block_sets: int) -> DataFrame:
+    """Links that connect all similar sets of each group (``leader``, ``set_id``).
+
+    A group above ``block_sets`` is first compared block by block, with a few of its sets in
+    all blocks.  That connects most near copies of one text, however many there are.  Only
+    sets outside the group's largest component so far are then compared with all others.
+    """
+    compare = lambda placed, *place: placed.join(sets.select("set_id", "shingles"), "set_id").groupBy("leader", *place).applyInArrow(
+        _group_links(percent), "a long, b long"
+    )
+    blocks = members.groupBy("leader").agg(F.ceil(F.count(F.lit(1)) / block_sets).alias("blocks"))
+    placed = stored(members.join(blocks, "leader").withColumn("own", F.pmod(F.xxhash64("set_id"), "blocks")), "shingle-groups")
+    large = placed.where("blocks > 1")
+    drawn = Window.partitionBy("leader").orderBy(F.xxhash64("set_id", F.lit(1)), "set_id")
+    shared = large.withColumn("turn", F.row_number().over(drawn)).where(F.col("turn") <= SHARED_SETS)
+    shared = shared.select("leader", "set_id", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("own"))
+    links = stored(compare(placed.select("leader", "set_id", "own").union(shared), "own"), "shingle-links")
+    if not large.head(1):
+        return links
+
+    labels = component_labels(links, "a", "b").select(F.col("node").alias("set_id"), F.col("smaller").alias("label"))
+    known = large.join(labels, "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
+    counted = known.groupBy("leader", "label").agg(F.count(F.lit(1)).alias("sets"))
+    largest = counted.groupBy("leader").agg(F.max_by("label", F.struct("sets", "label")).alias("largest"))
+    apart = stored(known.join(largest, "leader").where("label <> largest").select("leader", "set_id", "blocks"), "shingle-sets-apart")
+    turns = apart.groupBy("leader").agg(F.ceil(F.count(F.lit(1)) / block_sets).alias("turns"))
+    moving = apart.join(turns, "leader").select(
+        "leader", "set_id", F.pmod(F.xxhash64("set_id"), "turns").alias("turn"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("own")
+    )
+    waiting = large.join(turns, "leader").select(
+        "leader", "set_id", F.explode(F.sequence(F.lit(0), F.col("turns") - 1)).alias("turn"), "own"
+    )
+    return links.union(compare(moving.union(waiting), "turn", "own"))
+
+
 def similar_documents(
     docs: DataFrame, key: str, text: str, *, length: int = 5, percent: int = 80, block_sets: int = BLOCK_SETS
 ) -> DataFrame:
@@ -169,10 +206,11 @@ def similar_documents(
     linked sets always meet in a group and a set is copied once per leader, not once per
     shingle.  Groups above ``block_sets`` are compared block by block.
     """
-    docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    # A text is found again by its key and its hash, so those without a key are compared too.
+    docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.xxhash64(text).alias("text_hash"))
     bound = np.uint64(int(min(0.99, 1 - percent / 100 + COUNTED_MARGIN) * 2**64))
     fields = "n_shingles long, set_id long, counted array<long>"
-    summary = stored(add_columns(docs, "text", fields, _summarise(length, bound), keep=["key"]), "shingle-summary")
+    summary = stored(add_columns(docs, "text", fields, _summarise(length, bound), keep=["key", "text_hash"]), "shingle-summary")
 
     # One table of two kinds of rows: how many counted shingles a set has to itself, and
     # how often each counted shingle of several sets occurs.
@@ -191,14 +229,16 @@ def similar_documents(
     uses = seen.where("shingle IS NOT NULL").select("shingle", "uses")
 
     nodes = summary.where("n_shingles > 0").groupBy("set_id").agg(
-        F.min("key").alias("key"), F.first("n_shingles").alias("n")
+        F.min(F.struct(F.col("key").isNull().alias("unnamed"), "key", "text_hash")).alias("row"), F.first("n_shingles").alias("n")
     )
+    nodes = nodes.select("set_id", "row.key", "row.text_hash", "n")
     prefix = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
     own_count = F.coalesce("own", F.lit(0))
     waiting = nodes.join(own, "set_id", "left").select(
-        "key", F.col("set_id").alias("node"), own_count.alias("own"), (prefix - own_count).cast("int").alias("missing")
+        F.col("key").alias("node_key"), F.col("text_hash").alias("node_hash"), F.col("set_id").alias("node"), own_count.alias("own"), (prefix - own_count).cast("int").alias("missing")
     )
-    texts = docs.join(waiting.where("missing > 0"), "key")
+    same_row = (F.col("text_hash") == F.col("node_hash")) & F.col("key").eqNullSafe(F.col("node_key"))
+    texts = docs.join(waiting.where("missing > 0"), same_row)
     fields = "set_id long, low array<long>, high array<long>"
     sets = add_columns(texts, "text", fields, _full_sets(length, bound), ["node", "own", "missing"])
     sets = sets.where("set_id = node").dropDuplicates(["set_id"])
@@ -215,12 +255,7 @@ def similar_documents(
 
     leaders = probes.groupBy("shingle").agg(F.min("set_id").alias("leader"), F.max("set_id").alias("last"))
     met = probes.join(leaders.where("leader < last"), "shingle").select("leader", "set_id").distinct()
-    blocks = met.groupBy("leader").agg(F.ceil(F.count(F.lit(1)) / block_sets).alias("blocks"))
-    placed = met.join(blocks, "leader").withColumn("own", F.pmod(F.xxhash64("set_id"), "blocks"))
-    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    placed = placed.select("leader", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "set_id")
-    groups = placed.join(sets.select("set_id", "shingles"), "set_id").groupBy("leader", "i", "j")
-    links = groups.applyInArrow(_group_links(percent), "a long, b long")
+    links = _block_links(met, sets, percent, block_sets)
 
     labels = component_labels(links, "a", "b").select(F.col("node").alias("set_id"), F.col("smaller").alias("label"))
     labelled = nodes.join(labels, "set_id", "left").select("set_id", "key", F.coalesce("label", "set_id").alias("label"))

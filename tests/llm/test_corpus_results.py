@@ -15,10 +15,11 @@ import tempfile
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from roost.llm import decontamination, language, mixing, queries, samples, site_lines, web_archive
+from roost.llm import decontamination, inner_product, language, mixing, queries, samples, shingle_join, site_lines, web_archive
 
 sys.path.append(os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__)))))
 import corpus_pipeline
@@ -176,3 +177,37 @@ def test_records_of_other_archives(spark):
     found = {r.record_id: (r.record_type, bytes(r.payload)) for r in web_archive.read_archives(files, split_bytes=100).collect()}
     whole = b"First\r\n\r\nsecond"
     assert found == {"a": ("conversion", whole), "b": ("conversion", whole), "c": ("metadata", whole), "d": (None, b"second")}
+
+
+def test_short_vectors_get_no_queries():
+    longest, firsts = np.array([1.0, 5.0, 40.0]), np.array([0, 2, 3])
+    reach = inner_product.first_reachable(np.array([1.0, 1.0, 2.0, 1.0, 0.0]), np.array([41, 6, 10, -3, 1]), longest, firsts, 4)
+    assert reach.tolist() == [4, 3, 2, 0, 4]
+
+
+@pytest.mark.parametrize("spread", [3, 60])
+def test_large_groups_of_near_copies_match_all_pairs(spark, spread):
+    """Copies of one text, each with changes of its own: some are linked through others only, some not at all."""
+    draw = random.Random(spread)
+    base = [f"w{i}" for i in range(80)]
+    texts = []
+    for i in range(150):
+        words = list(base)
+        for at in draw.sample(range(80), draw.choice([0, 1, 1, 2, spread % 7 + 1])):
+            words[at] = f"x{draw.randrange(spread)}"
+        texts.append(" ".join(words))
+    sets = [{tuple(t.split()[j : j + 3]) for j in range(78)} for t in texts]
+    component = list(range(150))
+    for a in range(150):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b]) and component[a] != component[b]:
+                old, new = max(component[a], component[b]), min(component[a], component[b])
+                component = [new if c == old else c for c in component]
+    # Documents 0 to 2 have no key; they still link others.
+    expected = {}
+    for i in range(3, 150):
+        expected[i] = min(j for j in range(3, 150) if component[j] == component[i])
+    docs = spark.createDataFrame([(i if i > 2 else None, t) for i, t in enumerate(texts)], "id long, text string")
+    found = shingle_join.similar_documents(docs, "id", "text", length=3, percent=90, block_sets=20).collect()
+    assert len(found) == 150
+    assert {r.id: r.component_id for r in found if r.id is not None} == expected
