@@ -96,8 +96,9 @@ def parse_record(data: bytes) -> tuple:
 def _open_storage(path: str) -> tuple[fs.FileSystem, str]:
     """The file system and the path in it; Spark and the file library name some storage differently."""
     scheme, mark, rest = path.partition("://")
-    names = {"s3a": "s3", "s3n": "s3", "wasbs": "abfss", "wasb": "abfs"}
-    return fs.FileSystem.from_uri(names.get(scheme, scheme) + mark + rest)
+    if scheme in ("wasb", "wasbs"):
+        scheme, rest = scheme.replace("wasb", "abfs"), rest.replace(".blob.", ".dfs.", 1)
+    return fs.FileSystem.from_uri({"s3a": "s3", "s3n": "s3"}.get(scheme, scheme) + mark + rest)
 
 
 class _Window:
