@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from roost.functions import money_to_decimal
 
+COPIES, CHOSEN = "_copies", "_chosen"
+
 
 def version_order(df: DataFrame, key: str, order: Sequence[str]) -> list[str]:
     """Ordering columns then every further column in table order (key excluded)."""
@@ -38,6 +40,17 @@ def latest_versions(df: DataFrame, key: str = "id", order: Sequence[str] = ("upd
     return chosen.select(*[F.col(key) if c == key else F.col(f"_v.{c}").alias(c) for c in df.columns])
 
 
+def marked_versions(df: DataFrame, key: str = "id", order: Sequence[str] = ("updated_at", "created_at")) -> DataFrame:
+    """Every distinct row once, with its number of ``_copies`` and whether it is the ``_chosen`` version of its key.
+
+    Chosen are the rows of ``latest_versions``; none has a NULL key.  They meet the other rows in
+    one grouping by all columns, which counts repeats before the shuffle and has no hot key.
+    """
+    chosen = latest_versions(df, key, order).withColumns({COPIES: F.lit(0), CHOSEN: F.lit(True)})
+    rows = df.withColumns({COPIES: F.lit(1), CHOSEN: F.lit(False)})
+    return rows.unionByName(chosen).groupBy(*df.columns).agg(F.sum(COPIES).alias(COPIES), F.bool_or(CHOSEN).alias(CHOSEN))
+
+
 def next_in_key(
     df: DataFrame, key: str, order: str, following: Mapping[str, str], slice_unit: str = "day"
 ) -> DataFrame:

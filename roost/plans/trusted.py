@@ -1,7 +1,7 @@
 """A warehouse built only from rows that pass the declared checks.
 
 The tables are named ``trusted_<model>``; rejected rows stand in ``trusted_quarantine`` with
-their table, the check they fail and the row as JSON.
+their table, the check they fail, the row as JSON and the number of its rejected copies.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ def trusted_gold_refresh(spark: SparkSession, data_dir: str, as_of: AsOf = SNAPS
     fails, an error names it and the earlier tables stay as they are.
     """
 
-    def kept(rows: DataFrame, name: str) -> DataFrame:
+    def stored(rows: DataFrame, name: str) -> DataFrame:
         return write_parquet(rows, fresh_work_path(spark, f"trusted-{name}"))
 
     tables, written = {}, {}
@@ -43,14 +43,14 @@ def trusted_gold_refresh(spark: SparkSession, data_dir: str, as_of: AsOf = SNAPS
         tables[name] = spark.read.parquet(written[name])
         return tables[name]
 
-    hosts, failed_hosts = quarantine.trusted_hosts(read_hosts(spark, data_dir))
-    hosts = tables["stage_hosts"] = kept(hosts, "hosts")
-    listings, failed_listings = quarantine.trusted_listings(read_listings(spark, data_dir), hosts)
-    listings = tables["stage_listings"] = kept(listings, "listings")
+    hosts, failed_hosts = quarantine.trusted_hosts(read_hosts(spark, data_dir), stored)
+    tables["stage_hosts"] = hosts
+    listings, failed_listings = quarantine.trusted_listings(read_listings(spark, data_dir), hosts, stored)
+    tables["stage_listings"] = listings
     reviews, failed_reviews = quarantine.trusted_reviews(
-        read_rated_reviews(spark, data_dir), listings, (*SENTIMENT_LABELS, "")
+        read_rated_reviews(spark, data_dir), listings, (*SENTIMENT_LABELS, ""), stored
     )
-    reviews = tables["stage_reviews"] = kept(reviews, "reviews")
+    tables["stage_reviews"] = reviews
     publish_table(failed_hosts.unionAll(failed_listings).unionAll(failed_reviews), "trusted_quarantine")
 
     hosts_dim = model(marts.host_dimension(hosts, as_of), "host_dimension")

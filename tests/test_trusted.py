@@ -43,7 +43,7 @@ def test_rejected_rows_are_named_and_do_not_count(spark):
     assert {("accepted_values", "Bob"), ("not_null", "Cid"), ("relationships", "Dee"), ("not_null", "Eve"), ("unique", "Ann")} <= named
     assert {("at-least-zero", "B"), ("relationships", "C"), ("not_null", "E")} <= named
     # Every source row is either kept or quarantined.
-    assert len(failed) == len(HOSTS) - 2 + len(LISTINGS) - 2 + len(REVIEWS) - 2
+    assert sum(r.copies for r in failed) == len(HOSTS) - 2 + len(LISTINGS) - 2 + len(REVIEWS) - 2
 
 
 def test_repeated_source_rows_change_nothing(spark):
