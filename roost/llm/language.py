@@ -27,18 +27,27 @@ TRAINING_TEXTS = 500
 FEATURES = 4096
 # A text too short to tell counts as if so many usual letter triples followed it.
 USUAL_TRIPLES = 20
+# Texts whose triples are counted side by side; the counts take 8 bytes per text and feature.
+COUNTED_TEXTS = 256
 # Brings the shares of single letter triples near 1, where the machines' steps are well-sized.
 _SCALE = 30.0
 
+_SPACE = np.uint32(0x20)
 _FOLDED = np.arange(256, dtype=np.uint32)
 _FOLDED[0x41:0x5B] += 0x20
-_FOLDED[[b for b in range(128) if not chr(b).isalpha()]] = 0x20
+_FOLDED[[b for b in range(128) if not chr(b).isalpha()]] = _SPACE
 
 
-def letter_triples(data: np.ndarray) -> np.ndarray:
-    """A feature number for each byte and the two behind it, in lower case, all but letters as spaces."""
-    folded = np.append(_FOLDED[data], [0x20, 0x20]).astype(np.uint32)
-    triples = folded[:-2] | (folded[1:-1] << np.uint32(8)) | (folded[2:] << np.uint32(16))
+def letter_triples(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A feature number for each byte and the two behind it, in lower case, all but letters as spaces.
+
+    Texts lie end to end, with ``starts`` as ``utf8_bytes`` gives them; behind each one stand spaces.
+    """
+    first = _FOLDED[data]
+    second, third = np.append(first[1:], _SPACE), np.append(first[2:], [_SPACE, _SPACE])[: len(first)]
+    last = starts[1:][starts[1:] > 0] - 1
+    second[last] = third[last] = third[np.maximum(last - 1, 0)] = _SPACE
+    triples = first | (second << np.uint32(8)) | (third << np.uint32(16))
     return (triples * np.uint32(0x9E3779B1)) >> np.uint32(20)
 
 
@@ -129,7 +138,7 @@ def train_language_model(texts: pa.Array, languages: list[str]) -> LanguageModel
     family_of = {code: family for family, codes in FAMILIES.items() for code in codes}
     rows = np.zeros((len(texts), FEATURES), np.float32)
     for i in range(len(texts)):
-        triples = letter_triples(utf8_bytes(texts.slice(i, 1))[0])
+        triples = letter_triples(*utf8_bytes(texts.slice(i, 1)))
         rows[i] = np.bincount(triples, minlength=FEATURES) * (_SCALE / max(1, len(triples)))
     labels = np.array(languages, dtype=object)
     families = np.array([family_of.get(code, code) for code in languages], dtype=object)
@@ -138,18 +147,21 @@ def train_language_model(texts: pa.Array, languages: list[str]) -> LanguageModel
 
 
 def _mean_weights(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
-    """Per text the mean, over its letter triples, of their rows in ``weights``."""
+    """Per text the mean, over its letter triples, of their rows in ``weights``.
+
+    Triples are counted once, whatever the number of columns; a matrix product does the rest.
+    """
     out = np.zeros((len(texts), weights.shape[1]))
     for first, part in chunks(texts):
         data, starts = utf8_bytes(part)
-        sizes = np.diff(starts)
-        full = np.flatnonzero(sizes)
-        if not len(full):
-            continue
-        triples = letter_triples(data)
-        for i in range(weights.shape[1]):
-            sums = np.add.reduceat(weights[:, i][triples], starts[:-1][full])
-            out[first + full, i] = sums / sizes[full]
+        triples = letter_triples(data, starts)
+        for low in range(0, len(part), COUNTED_TEXTS):
+            ends = starts[low : low + COUNTED_TEXTS + 1]
+            sizes = np.diff(ends)
+            places = np.repeat(np.arange(len(sizes)) * FEATURES, sizes) + triples[ends[0] : ends[-1]]
+            counts = np.bincount(places, minlength=len(sizes) * FEATURES).reshape(-1, FEATURES)
+            shares = counts / np.maximum(sizes, 1)[:, None].astype(np.float32)
+            out[first + low : first + low + len(sizes)] = shares.astype(np.float32) @ weights
     return out
 
 

@@ -185,6 +185,16 @@ def test_texts_in_no_learnt_language_are_dropped(spark):
     assert _keys(kept) == _keys(docs)
 
 
+def test_letter_triples_are_counted_for_every_text():
+    texts = ["", None, "ab", "the cat, the hat " * 30, "日本語"] * 130 + ["z" * (3 << 20), "end"]
+    weights = np.random.default_rng(1).normal(size=(language.FEATURES, 3)).astype(np.float32)
+    found = language._mean_weights(pa.array(texts), weights)
+    for text, row in zip(texts[-7:] + texts[:5], np.vstack([found[-7:], found[:5]]), strict=True):
+        data = np.frombuffer((text or "").encode(), np.uint8)
+        triples = language.letter_triples(data, np.array([0, len(data)]))
+        assert np.allclose(row, weights[triples].astype(float).mean(0) if text else 0, atol=1e-5)
+
+
 def _toxicity_of(texts, labels, new):
     model = toxicity.train_toxicity(pa.array(texts), np.array(labels))
     return model.evidence(pa.array(new)) / model.half
