@@ -8,7 +8,7 @@ from roost.operators import drift, references
 from roost.operators.staging import stage_hosts, stage_listings, stage_reviews
 from roost.plans.models import warehouse_ctes_sql
 from roost.schemas import SCHEMAS
-from roost.sources import fresh_work_path, read_table, write_parquet
+from roost.sources import fresh_work_path, read_table, write_intermediate, write_parquet
 
 SEARCHED_TABLES = ("hosts", "listings", "reviews", "rated_reviews", "availability", "listing_scores")
 
@@ -21,7 +21,7 @@ def reference_discovery(
 ) -> DataFrame:
     """Which text columns of the source tables refer to another table's key, judged by their values."""
     values = references.column_values({t: read_table(spark, data_dir, t) for t in SEARCHED_TABLES})
-    values = write_parquet(values, fresh_work_path(spark, "column-values"))
+    values = write_intermediate(values, "column-values")
     return references.discover_references(values, least_distinct=least_distinct, least_found=least_found)
 
 

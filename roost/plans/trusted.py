@@ -15,13 +15,12 @@ from roost.operators import marts, quality, quarantine
 from roost.plans.checks import DECLARED_CHECKS, PUBLISHED_TABLES
 from roost.plans.models import SNAPSHOT_AS_OF
 from roost.sources import (
-    fresh_work_path,
     point_table,
     publish_table,
     read_hosts,
     read_listings,
     read_rated_reviews,
-    write_parquet,
+    write_intermediate,
     write_version,
 )
 
@@ -34,7 +33,7 @@ def trusted_gold_refresh(spark: SparkSession, data_dir: str, as_of: AsOf = SNAPS
     """
 
     def stored(rows: DataFrame, name: str) -> DataFrame:
-        return write_parquet(rows, fresh_work_path(spark, f"trusted-{name}"))
+        return write_intermediate(rows, f"trusted-{name}")
 
     tables, written = {}, {}
 

@@ -1,5 +1,6 @@
 """Reading tables and publishing results."""
 
+from roost.sources.intermediate import remove_intermediate, write_intermediate
 from roost.sources.landing import (
     read_availability,
     read_hosts,
@@ -39,9 +40,11 @@ __all__ = [
     "point_table",
     "publish_table",
     "publish_view",
+    "remove_intermediate",
     "work_path",
     "work_root",
     "write_connector",
+    "write_intermediate",
     "write_parquet",
     "write_version",
 ]

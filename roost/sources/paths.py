@@ -23,3 +23,9 @@ def complete_folders(spark: SparkSession, path: str) -> list[str]:
         return []
     marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path + "/*/_SUCCESS")
     return sorted(status.getPath().getParent().getName() for status in fs.globStatus(marker))
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder and all it holds; nothing happens if it does not exist.  Only for folders that the caller made."""
+    hadoop_path, fs = _filesystem(spark, path)
+    fs.delete(hadoop_path, True)

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from conftest import assert_same_rows, data_dir
 from roost.operators.cleaning import clean_hosts
 from roost.schemas import LANDING_HOSTS
-from roost.sources import publish_table, publish_view, read_hosts, read_parquet, write_connector, write_parquet
+from roost.sources import (
+    publish_table, publish_view, read_hosts, read_parquet, remove_intermediate, write_connector, write_intermediate, write_parquet
+)
 
 
 def test_scan_uses_the_declared_schema_and_reads_missing_columns_as_null(spark):
@@ -82,3 +84,13 @@ def test_an_earlier_result_stays_readable_after_a_replacement(spark):
     publish_table(spark.range(7), "replaced_table")
     assert first.count() == 3
     assert spark.table("replaced_table").count() == 7
+
+
+def test_only_unneeded_intermediate_tables_are_removed(spark):
+    needed, unneeded = (write_intermediate(spark.range(n), f"io-{n}") for n in (3, 4))
+    published = publish_table(unneeded, "io_numbers")
+    folder = os.path.dirname(unneeded.inputFiles()[0]).removeprefix("file://")
+    result = needed.where("id > 0")
+    assert os.path.isdir(folder) and remove_intermediate(spark, result) >= 1
+    assert not os.path.exists(folder) and result.count() == 2 and published.count() == 4
+    assert remove_intermediate(spark, result) == 0 and remove_intermediate(spark) == 1
