@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roost.llm.tables import add_columns, unused_name
+from roost.llm.tables import add_columns, stored, unused_name
 from roost.llm.words import LETTERS_AND_DIGITS, WordHasher, chunks
 
 WINDOW_WORDS = 10
@@ -157,7 +157,8 @@ def benchmark_matches(
     structs ``item_id``, ``first_word`` (in the document), ``item_word`` and ``n_words``.
 
     The benchmark is searched in blocks of about ``block_bytes``, each broadcast to one
-    pass over the documents, so its size is not limited by a task's memory.
+    pass over the documents.  Passes are parted by a written table, as passes of one stage
+    would hold all blocks in memory at once.
     """
     spark = docs.sparkSession
     benchmark = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), "text")
@@ -173,7 +174,9 @@ def benchmark_matches(
         suffixes = benchmark_suffixes(items.column("item_id").to_pylist(), texts, window)
         passes.append(f"{found}_{block}")
         fields = f"{count} long, {passes[-1]} array<struct<{MATCH_FIELDS.replace(' string', ':string').replace(' int', ':int')}>>"
-        docs = add_columns(docs.drop(count), text, fields, _matcher(spark.sparkContext.broadcast(suffixes), window))
+        if block:
+            docs = stored(docs.drop(count), "benchmark-matches")
+        docs = add_columns(docs, text, fields, _matcher(spark.sparkContext.broadcast(suffixes), window))
     return docs.select(*kept, count, F.concat(*passes).alias(found)), count, found
 
 

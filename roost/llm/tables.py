@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 import roost
-from roost.sources import fresh_work_path, read_parquet, table_path, write_parquet
+from roost.sources import read_parquet, table_path, write_intermediate
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -32,7 +32,7 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write rows once to the cluster's shared work folder and read them back: lost executors cost no recomputation."""
-    return write_parquet(df, fresh_work_path(df.sparkSession, name))
+    return write_intermediate(df, name)
 
 
 def unused_name(df: DataFrame, wanted: str) -> str:
