@@ -13,6 +13,7 @@ from roost.sources.landing import (
     table_path,
 )
 from roost.sources.sinks import (
+    ROWS_PER_WRITER,
     fresh_work_path,
     job_path,
     point_table,
@@ -23,9 +24,11 @@ from roost.sources.sinks import (
     write_connector,
     write_parquet,
     write_version,
+    writer_tasks,
 )
 
 __all__ = [
+    "ROWS_PER_WRITER",
     "read_availability",
     "read_hosts",
     "read_listing_scores",
@@ -47,4 +50,5 @@ __all__ = [
     "write_intermediate",
     "write_parquet",
     "write_version",
+    "writer_tasks",
 ]

@@ -13,7 +13,7 @@ from conftest import assert_same_rows, data_dir
 from roost.operators.cleaning import clean_hosts
 from roost.schemas import LANDING_HOSTS
 from roost.sources import (
-    publish_table, publish_view, read_hosts, read_parquet, remove_intermediate, write_connector, write_intermediate, write_parquet
+    ROWS_PER_WRITER, publish_table, publish_view, read_hosts, read_parquet, remove_intermediate, write_connector, write_intermediate, write_parquet
 )
 
 
@@ -61,6 +61,21 @@ def test_jdbc_connector_round_trip_with_embedded_database(spark):
     assert_same_rows(back.collect(), hosts.collect())
 
 
+def test_connector_gives_a_large_table_more_writers(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = spark.range(4 * ROWS_PER_WRITER + 100_000)
+
+    def rows_per_file(name: str, **settings) -> list[int]:
+        write_connector(rows, "orc", {"path": f"{folder}/{name}"}, **settings)
+        back = spark.read.orc(f"{folder}/{name}")
+        assert back.agg(F.count_distinct("id")).first()[0] == rows.count()
+        return [r["count"] for r in back.groupBy(F.input_file_name()).count().collect()]
+
+    shares = rows_per_file("bounded")
+    assert len(shares) == 5 and max(shares) <= ROWS_PER_WRITER
+    assert len(rows_per_file("fixed", rows_per_writer=None)) == 4
+
+
 REPUBLISH = """
 import sys
 from roost.session import build_session
