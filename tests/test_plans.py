@@ -9,7 +9,7 @@ from conftest import assert_same_rows, data_dir
 from roost.operators import cleaning as clean_ops
 from roost.operators.versions import latest_versions
 from roost.plans import approval, calendar, checks, cleaning, warehouse
-from roost.sources import read_hosts, read_listings
+from roost.sources import ROWS_PER_WRITER, read_hosts, read_listings
 from roost.sources.keyed import KeyedTable
 from roost.sources.sinks import fresh_work_path
 
@@ -65,6 +65,16 @@ def test_silver_refresh_twice_gives_same_tables(spark):
     assert_same_rows(spark.table("cleaned_reviews").collect(), snapshot)
 
 
+def test_silver_refresh_gives_a_large_table_more_writers(spark, tmp_path):
+    rows = 4 * ROWS_PER_WRITER + 100_000
+    for table, n in (("hosts", rows), ("listings", 3), ("reviews", 3)):
+        spark.range(n).select(F.col("id").cast("string")).write.parquet(f"{tmp_path}/{table}.parquet")
+    written = {r.table_name: r.rows_written for r in cleaning.silver_refresh(spark, str(tmp_path)).collect()}
+    assert written == {"hosts": rows, "listings": 3, "reviews": 3}
+    shares = spark.table("cleaned_hosts").groupBy(F.input_file_name()).count().collect()
+    assert len(shares) == 5 and max(r["count"] for r in shares) <= ROWS_PER_WRITER
+
+
 def test_keys_do_not_depend_on_partitioning(spark):
     path = data_dir("odd")
     a = warehouse.stage_reviews(spark, path).select("review_id").collect()
