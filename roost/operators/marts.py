@@ -3,8 +3,8 @@
 Aggregates are computed per host *before* they are joined to hosts, so reviews
 never multiply listings.  Joins are plain equi-joins: Spark's adaptive
 execution picks broadcast or sort-merge at run time from measured sizes and
-splits skewed partitions (a hot host or listing), so nothing here forces a
-broadcast of a table that grows with the data.
+splits skewed partitions, so nothing here forces a broadcast of a table that grows
+with the data.  Only the short list of hot listings is broadcast.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ HOST_REVIEW_METRICS = (
     "total_negative_reviews",
     "total_neutral_reviews",
 )
+# Reviews of one listing that meet it in one place; a listing with more is joined in several.
+REVIEWS_PER_SHARE = 100_000
 # Metrics that read as zero, not NULL, for a host without activity.
 ZERO_FILLED = (
     "total_listings",
@@ -73,10 +75,27 @@ def review_facts(staged_reviews: DataFrame, listings_dim: DataFrame) -> DataFram
     """Staged reviews of known listings with the listing's host and a numeric score.
 
     Inner join on listing id: reviews of unknown listings drop out, and a
-    listing with several dimension rows repeats its reviews.
+    listing with several dimension rows repeats its reviews.  The reviews of a hot
+    listing are dealt into shares, each of which meets its own copy of the listing, so
+    that no task has to read them all.
     """
-    listings = listings_dim.select(F.col("listing_id").alias("_dim_listing_id"), F.col("host_id"))
-    joined = staged_reviews.join(listings, F.col("listing_id") == F.col("_dim_listing_id"), "inner")
+    hot = F.broadcast(
+        staged_reviews.groupBy("listing_id")
+        .agg(F.ceil(F.count("*") / REVIEWS_PER_SHARE).alias("_shares"))
+        .where("_shares > 1")
+        .withColumnRenamed("listing_id", "_hot_listing_id")
+    )
+    reviews = staged_reviews.join(hot, F.col("listing_id") == F.col("_hot_listing_id"), "left").withColumn(
+        "_share", F.coalesce(F.pmod(F.xxhash64("review_id"), "_shares"), F.lit(0))
+    )
+    every_share = F.sequence(F.lit(0), F.coalesce("_shares", F.lit(1)) - 1)
+    listings = (
+        listings_dim.select(F.col("listing_id").alias("_dim_listing_id"), F.col("host_id"))
+        .join(hot, F.col("_dim_listing_id") == F.col("_hot_listing_id"), "left")
+        .select("_dim_listing_id", "host_id", F.explode(every_share).alias("_dim_share"))
+    )
+    same_listing = (F.col("listing_id") == F.col("_dim_listing_id")) & (F.col("_share") == F.col("_dim_share"))
+    joined = reviews.join(listings, same_listing, "inner")
     return joined.select(
         "review_id",
         "listing_id",

@@ -7,6 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from roost.operators import marts
 from roost.plans.models import models_from_tables
 from roost.schemas import LANDING_HOSTS, LANDING_LISTINGS, SOURCE_REVIEWS
 
@@ -101,3 +102,33 @@ def test_repeated_host_ids_multiply_listing_rows(spark):
     # Repeated dimension rows repeat facts too; the distinct key total stays 4.
     assert {r.total_reviews_on_listings for r in summary} == {4}
     assert {r.total_positive_reviews for r in summary} == {6}
+
+
+def test_reviews_of_a_hot_listing_are_joined_in_several_tasks(spark):
+    rows = 800_000
+    reviews = spark.range(rows).select(
+        F.col("id").cast("string").alias("review_id"),
+        F.when(F.col("id") % 1000 == 0, "rare").when(F.col("id") % 1000 == 1, None).otherwise("hot").alias("listing_id"),
+        *[F.lit(None).cast("string").alias(c) for c in ("review_date", "reviewer_name", "review_comment", "review_sentiment")],
+    )
+    # The hot listing has two dimension rows, so its reviews come twice.
+    listings = spark.createDataFrame([("hot", "h1"), ("hot", "h2"), ("rare", "h1"), (None, "h1")], "listing_id string, host_id string")
+    settings = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "16",
+    }
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        facts = marts.review_facts(reviews, listings)
+        found = facts.groupBy("listing_id", "host_id", F.spark_partition_id().alias("task")).count().collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    total = {}
+    for r in found:
+        total[r.listing_id, r.host_id] = total.get((r.listing_id, r.host_id), 0) + r["count"]
+    assert total == {("hot", "h1"): rows * 998 // 1000, ("hot", "h2"): rows * 998 // 1000, ("rare", "h1"): rows // 1000}
+    assert max(r["count"] for r in found) < rows // 2
