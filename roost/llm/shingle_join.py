@@ -174,7 +174,8 @@ def _block_links(members: DataFrame, sets: DataFrame, percent: int, block_sets:
     if not large.head(1):
         return links
 
-    labels = component_labels(links, "a", "b").select(F.col("node").alias("set_id"), F.col("smaller").alias("label"))
+    stars = component_labels(links, "a", "b")
+    labels = stars.select(F.col("node").alias("set_id"), F.col("smaller").alias("label"))
     known = large.join(labels, "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
     counted = known.groupBy("leader", "label").agg(F.count(F.lit(1)).alias("sets"))
     largest = counted.groupBy("leader").agg(F.max_by("label", F.struct("sets", "label")).alias("largest"))
@@ -186,7 +187,8 @@ def _block_links(members: DataFrame, sets: DataFrame, percent: int, block_sets:
     waiting = large.join(turns, "leader").select(
         "leader", "set_id", F.explode(F.sequence(F.lit(0), F.col("turns") - 1)).alias("turn"), "own"
     )
-    return links.union(compare(moving.union(waiting), "turn", "own"))
+    # The stars connect what the links did, so labelling need not start anew.
+    return stars.union(compare(moving.union(waiting), "turn", "own")).toDF("a", "b")
 
 
 def similar_documents(

@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roost.llm import (
-    decontamination, inner_product, language, mixing, quality, sharding, shingle_join, site_lines, toxicity, web_archive
+    components, decontamination, inner_product, language, mixing, quality, sharding, shingle_join, site_lines, toxicity, web_archive
 )
 
 DOCS = "doc_id long, text string, source string, size long, shard int, _words long"
@@ -59,6 +59,23 @@ def test_similar_groups_match_all_pairs(docs, rows, length, percent, block):
     assert {tuple(r) for r in found.collect()} == {(i, len(sets[i]), component[i]) for i in sets}
 
 
+def test_labels_of_components_take_no_further_round(spark, monkeypatch):
+    draw = random.Random(5)
+    chain, wheel = [(i, i + 1) for i in range(40)], [(100, i) for i in range(101, 140)]
+    pairs = [*chain, *wheel, (7, 7), (3, 2), *((draw.randint(200, 300), draw.randint(200, 300)) for _ in range(70))]
+    least = {i: i for pair in pairs for i in pair}
+    for a, b in pairs:
+        old, new = max(least[a], least[b]), min(least[a], least[b])
+        least = {i: new if c == old else c for i, c in least.items()}
+    label = lambda rows: sorted(tuple(r) for r in components.component_labels(spark.createDataFrame(rows, "a long, b long"), "a", "b").collect())
+    found = label(pairs)
+    assert found == sorted((i, c) for i, c in least.items() if i != c)
+
+    written, store = [], components.stored
+    monkeypatch.setattr(components, "stored", lambda df, name: written.append(name) or store(df, name))
+    assert label(found) == found and len(written) == 1
+
+
 def test_one_document_of_each_group_stays(docs):
     kept = shingle_join.one_per_group(docs, "doc_id", "text")
     assert kept.columns == docs.columns
