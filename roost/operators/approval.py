listing_approval_replay: cut only hot listings into slices of time

Symptom: listing_approval_replay wrote 192 MB of shuffle data and read 206 MB for 14 MB of tables (829,000 snapshots, 157,000 listing rows).
Evidence: The as-of join cut every listing's stream into days, so nearly each snapshot was a slice of its own. Looking up what the slices inherit took 95 of the 192 MB, most of it whole listing rows repeated per slice.
Fix: Only a key with over 100,000 rows is cut into slices; the stream of any other is shuffled once. The join carries just the listing columns that the policy reads.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 476 -> 383 s, shuffle 2.11 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.23 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 302 -> 243 MB; at 6 GB of input CPU 1669 -> 1184 s, shuffle 12.85 -> 5.72 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 1.38 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 493 -> 401 s, shuffle 1.89 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.23 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 336 -> 236 MB.

@@ -44,8 +44,9 @@ def with_review_stats(listings_dim: DataFrame, review_stats: DataFrame) -> DataF
     )
 
 
-# Columns that the policies read, in the order of ``approval_criteria``.
-_JUDGED = ("listing_name", "room_type", "price_usd", "minimum_nights", "_n", "_s")
+# Columns that the policies read, in the order of ``approval_criteria``: the listing's own, then its statistics.
+_OF_LISTING = ("listing_name", "room_type", "price_usd", "minimum_nights")
+_JUDGED = (*_OF_LISTING, "_n", "_s")
 
 
 def _flag(policy: ApprovalPolicy) -> F.Column:
@@ -143,7 +144,7 @@ def approval_replay(snapshots: DataFrame, listings: DataFrame, market: str | App
     totals = F.max(F.struct(F.col("number_of_reviews").alias("_n"), F.col("review_scores_rating").alias("_s")))
     taken = snapshots.dropna(subset=["listing_id", "scraped_at"]).groupBy("listing_id", "scraped_at")
     taken = taken.agg(totals.alias("totals")).select("listing_id", "scraped_at", "totals.*")
-    versions = stage_listings(distinct_versions(listings))
+    versions = stage_listings(distinct_versions(listings)).select("listing_id", "listing_updated_at", *_OF_LISTING)
     in_force = as_of_join(taken, versions, "listing_id", "scraped_at", "listing_updated_at")
     judged = in_force.select("listing_id", "scraped_at", _flag(policy_for(market)).alias("is_quality_approved"))
     # A listing has a few snapshots a year, so its window is small.

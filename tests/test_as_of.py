@@ -26,8 +26,9 @@ def _in_force(row, versions):
     return max(known, key=rank)[1:] if known else None
 
 
-@pytest.mark.parametrize("slice_unit", ["day", "hour", "year"])
-def test_rows_meet_the_last_version_begun_by_then(spark, slice_unit):
+# All keys are cut into slices, only the hot one, or none.
+@pytest.mark.parametrize("slice_unit, rows_per_stream", [("day", 0), ("hour", 0), ("year", 0), ("day", 100), ("day", 1000)])
+def test_rows_meet_the_last_version_begun_by_then(spark, slice_unit, rows_per_stream):
     draw = random.Random(1)
     hours = lambda: draw.choice([None, *range(0, 200, 3)])
     # Key "hot" holds most rows.
@@ -37,10 +38,11 @@ def test_rows_meet_the_last_version_begun_by_then(spark, slice_unit):
     left = spark.createDataFrame(rows, "id string, at timestamp, n int")
     right = spark.createDataFrame(versions, "id string, since timestamp, label string")
     expected = [(*r, *(_in_force(r, versions) or (None, None))) for r in rows]
-    joined = as_of_join(left, right, "id", "at", "since", how="left", slice_unit=slice_unit)
+    cut = {"slice_unit": slice_unit, "rows_per_stream": rows_per_stream}
+    joined = as_of_join(left, right, "id", "at", "since", how="left", **cut)
     assert joined.columns == ["id", "at", "n", "since", "label"]
     assert_same_rows(joined.collect(), expected)
-    inner = as_of_join(left, right, "id", "at", "since", slice_unit=slice_unit)
+    inner = as_of_join(left, right, "id", "at", "since", **cut)
     assert_same_rows(inner.collect(), [r for r in expected if r[3]])
 
 
@@ -52,6 +54,16 @@ def test_as_of_join_of_empty_tables(spark):
     assert as_of_join(left.limit(0), right, "id", "at", "since", how="left").count() == 0
 
 
+def test_quiet_keys_are_dealt_out_once(spark):
+    """Without a hot key nothing is looked up by slice: rows and versions are shuffled together, once."""
+    left = spark.createDataFrame([("a", _moment(1), "x"), ("b", _moment(30), None)], "id string, at timestamp, note string")
+    right = spark.createDataFrame([("a", _moment(0), "y")], "id string, since timestamp, label string")
+    joined = as_of_join(left, right, "id", "at", "since")
+    assert joined.collect() == [("a", _moment(1), "x", _moment(0), "y")]
+    final = joined._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert final.count("Exchange hashpartitioning(_key") == 1 and "Join" not in final
+
+
 def test_whole_numbers_with_trailing_line_breaks(spark):
     texts = spark.createDataFrame([("2.5\n\n",), ("\n7.9 \n",), ("3\n4",)], "t string")
     assert [r[0] for r in texts.select(truncated_int("t")).collect()] == [2, 7, None]

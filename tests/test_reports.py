@@ -86,6 +86,20 @@ def test_replay_judges_the_version_in_force(spark):
     ])
 
 
+def test_replay_takes_one_of_several_snapshots_of_one_time(spark):
+    at, later = day("2024-02-01"), day("2024-03-01")
+    rows = [
+        ("a", 9, 4.5, at), ("a", 9, 4.5, at), ("a", 9, None, at), ("a", None, 5.0, at), ("a", 9, None, later), ("a", None, 5.0, later),
+        ("b", None, None, at), (None, 9, 4.5, at), ("c", 9, 4.5, at),
+    ]
+    # Version "a" comes twice, once without a room type, which counts as the lower one.
+    versions = [listing("a", "h"), (*listing("a", "h")[:3], None, *listing("a", "h")[4:]), listing("b", None, name=None), listing(None, "h")]
+    found = approval.approval_replay(spark.createDataFrame(rows, LISTING_SCORES), spark.createDataFrame(versions, LANDING_LISTINGS))
+    assert_same_rows(found.collect(), [("a", at, True, "first"), ("a", later, False, "lost"), ("b", at, False, "first")])
+    none = approval.approval_replay(spark.createDataFrame([], LISTING_SCORES), spark.createDataFrame(versions, LANDING_LISTINGS))
+    assert none.count() == 0
+
+
 def test_blockers_add_up_to_the_rejected_listings(spark):
     found = approval_jobs.approval_blockers(spark, data_dir("odd")).collect()
     assert len(found) == 25
