@@ -14,6 +14,7 @@ from roost.sources.landing import (
 )
 from roost.sources.sinks import (
     ROWS_PER_WRITER,
+    for_writers,
     fresh_work_path,
     job_path,
     point_table,
@@ -38,6 +39,7 @@ __all__ = [
     "read_reviews",
     "read_table",
     "table_path",
+    "for_writers",
     "fresh_work_path",
     "job_path",
     "point_table",

@@ -9,7 +9,8 @@ from conftest import assert_same_rows, data_dir
 from roost.operators import cleaning as clean_ops
 from roost.operators.versions import latest_versions
 from roost.plans import approval, calendar, checks, cleaning, warehouse
-from roost.sources import ROWS_PER_WRITER, read_hosts, read_listings
+from roost.schemas import LANDING_HOSTS, LANDING_LISTINGS, LANDING_REVIEWS
+from roost.sources import ROWS_PER_WRITER, for_writers, read_hosts, read_listings, read_reviews
 from roost.sources.keyed import KeyedTable
 from roost.sources.sinks import fresh_work_path
 
@@ -75,6 +76,31 @@ def test_silver_refresh_gives_a_large_table_more_writers(spark, tmp_path):
     assert len(shares) == 5 and max(r["count"] for r in shares) <= ROWS_PER_WRITER
 
 
+def test_writers_take_partitions_as_they_are_if_those_suffice(spark):
+    rows = spark.range(80, numPartitions=8)
+    shares = lambda df: sorted(r["count"] for r in df.groupBy(F.spark_partition_id()).count().collect())
+    for bound, expected in ((25, [20] * 4), (15, [10] * 8)):
+        unmoved = for_writers(rows, 4, bound)
+        assert shares(unmoved) == expected and "Exchange" not in _plan(unmoved)
+    # Partitions that are too large or too few are dealt out evenly.
+    uneven = rows.union(spark.range(30, numPartitions=1))
+    for dealt, tasks in ((for_writers(rows, 4, 8), 10), (for_writers(rows, 4, None), 4), (for_writers(uneven, 4, 28), 4), (for_writers(spark.range(80, numPartitions=1), 4), 4)):
+        assert len(shares(dealt)) == tasks and "RoundRobinPartitioning" in _plan(dealt)
+    assert for_writers(rows.limit(0), 4).count() == 0
+    assert for_writers(rows, None) is rows
+
+
+def test_silver_refresh_writes_every_row_of_odd_tables(spark, tmp_path):
+    # Made-up reviews with gaps and repeats, in more files than writers.
+    texts = [("1", "a", "2024-05-01", "Ann", "Great place"), ("1", "a", "2024-05-01", "Ann", "Great place"), (None, None, "soon", None, None), ("2", "", None, "", "")]
+    for table, schema in (("hosts", LANDING_HOSTS), ("listings", LANDING_LISTINGS)):
+        spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/{table}.parquet")
+    spark.createDataFrame(texts * 4, LANDING_REVIEWS).repartition(8).write.parquet(f"{tmp_path}/reviews.parquet")
+    written = {r.table_name: r.rows_written for r in cleaning.silver_refresh(spark, str(tmp_path)).collect()}
+    assert written == {"hosts": 0, "listings": 0, "reviews": 16}
+    assert_same_rows(spark.table("cleaned_reviews").collect(), clean_ops.clean_reviews(read_reviews(spark, str(tmp_path))).collect())
+
+
 def test_keys_do_not_depend_on_partitioning(spark):
     path = data_dir("odd")
     a = warehouse.stage_reviews(spark, path).select("review_id").collect()
