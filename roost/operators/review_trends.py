host_recent_reviews: shuffle days instead of their month ends

Symptom: host_recent_reviews wrote and read 98 MB of shuffle data for 22 MB of tables.
Evidence: Each day of a host counts at a dozen month ends. These 3 million rows were shuffled after they had been made, 46 of the 98 MB.
Fix: The days are shuffled by host and year and get their month ends after that, so these are summed up where they are made. A busy host is still split by year.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 346 -> 395 s, shuffle 1.15 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 453 -> 172 MB; at 6 GB of input CPU 1598 -> 1099 s, shuffle 6.55 -> 4.04 GB, spill 2.29 -> 0.00 GB, read 1.12 -> 1.12 GB, longest task 63 -> 8 s, peak JVM execution memory of a task 1510 -> 419 MB; with hot keys, at 1 GB of input CPU 320 -> 282 s, shuffle 0.94 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 310 -> 172 MB.

@@ -24,10 +24,17 @@ def host_recent_reviews(facts: DataFrame, as_of: AsOf = None, days: Sequence[int
     """
     daily = facts.where("host_id IS NOT NULL").groupBy("host_id", "review_date").agg(F.count_distinct("review_id").alias("reviews"))
     last = F.date_add("review_date", max(days) - 1)
-    months = F.sequence(F.trunc("review_date", "month"), F.trunc(last, "month"), F.expr("INTERVAL 1 MONTH"))
-    ends = daily.withColumn("month_end", F.explode(F.transform(months, F.last_day))).where((F.col("month_end") <= last) & (F.col("month_end") < as_of_date(as_of)))
+    # A day counts at a dozen month ends, but those lie in two years: so days are shuffled by host and year and
+    # get their month ends after that.  Spark does not foresee that growth, so it must not merge partitions.
+    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    yearly = daily.withColumn("_year", F.explode(F.sequence(F.year("review_date"), F.year(last)))).repartition(partitions, "host_id", "_year")
+    first_month = F.greatest(F.trunc("review_date", "month"), F.make_date("_year", F.lit(1), F.lit(1)))
+    last_month = F.least(F.trunc(last, "month"), F.make_date("_year", F.lit(12), F.lit(1)))
+    months = F.sequence(first_month, last_month, F.expr("INTERVAL 1 MONTH"))
+    ends = yearly.withColumn("month_end", F.explode(F.transform(months, F.last_day))).where((F.col("month_end") <= last) & (F.col("month_end") < as_of_date(as_of)))
     age = F.datediff("month_end", "review_date")
-    return ends.groupBy("host_id", "month_end").agg(*[F.coalesce(F.sum(F.when(age < n, F.col("reviews"))), F.lit(0)).alias(f"reviews_{n}d") for n in days])
+    counts = [F.coalesce(F.sum(F.when(age < n, F.col("reviews"))), F.lit(0)).alias(f"reviews_{n}d") for n in days]
+    return ends.groupBy("host_id", "_year", "month_end").agg(*counts).drop("_year")
 
 
 def sentiment_terms(staged_reviews: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, data_dir
-from roost.operators import approval, aspects, calendar
+from roost.operators import approval, aspects, calendar, review_trends
 from roost.operators.rules import MARKETS
 from roost.operators.staging import stage_availability, stage_listings
 from roost.plans import approval as approval_jobs
@@ -100,6 +100,25 @@ def test_replay_takes_one_of_several_snapshots_of_one_time(spark):
     assert none.count() == 0
 
 
+def test_recent_reviews_are_summed_up_where_a_host_has_its_days(spark):
+    rows = [
+        ("h", dt.date(2024, 1, 31), "r1"), ("h", dt.date(2024, 1, 31), "r1"), ("h", dt.date(2024, 1, 31), "r2"), ("h", dt.date(2024, 3, 2), "r3"),
+        ("i", dt.date(2023, 3, 1), "r4"), ("i", dt.date(2023, 5, 31), None), ("h", None, "r5"), (None, dt.date(2024, 3, 1), "r6"), ("j", dt.date(2024, 5, 1), "r7"),
+    ]
+    facts = spark.createDataFrame(rows, "host_id string, review_date date, review_id string")
+    found = review_trends.host_recent_reviews(facts, "2024-05-15")
+    ends = [dt.date(y, m, 1) - dt.timedelta(1) for y, m in [(2023, m) for m in range(4, 13)] + [(2024, m) for m in range(1, 6)]]
+    expected = []
+    for host in ("h", "i", "j"):
+        for end in ends:
+            recent = lambda n: {(d, r) for h, d, r in rows if h == host and d and 0 <= (end - d).days < n}
+            if recent(365):
+                expected.append((host, end, *[len({r for _, r in recent(n) if r}) for n in (30, 90, 365)]))
+    assert_same_rows(found.collect(), expected)
+    exchanges = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange" in line]
+    assert exchanges and not [line for line in exchanges if "month_end" in line]
+
+
 def test_blockers_add_up_to_the_rejected_listings(spark):
     found = approval_jobs.approval_blockers(spark, data_dir("odd")).collect()
     assert len(found) == 25
